@@ -275,7 +275,26 @@ SELECT d.seq, CASE WHEN EXISTS (SELECT 1 FROM control_words c WHERE c.value = d.
                    THEN 'controlled: ' || d.value ELSE 'accepted ' || d.value END
 FROM data_words d"""
 
+RIDE_EVENT_ARCHIVE = """
+SELECT *, CAST(timezone('UTC', CASE WHEN is_start THEN start_time ELSE end_time END) AS DATE) AS event_date
+FROM ride_events"""
+
+POPULAR_PLACES_INDEX_EXPORT = f"""
+SELECT '{{"index":{{"_index":"nyc-places","_type":"popular-locations"}}}}' AS action, doc
+FROM ({POPULAR_PLACE_DOCUMENTS})"""
+
+POPULAR_PLACES_INDEX_UPSERT = f"""
+SELECT {_float_text('lat')} || ',' || {_float_text('lon')} || '_' || window_end_ms::VARCHAR || '_'
+  || CASE WHEN is_start THEN 'start' ELSE 'end' END AS doc_id, doc
+FROM ({POPULAR_PLACE_DOCUMENTS})"""
+
+POPULAR_PLACES_FROM_TOPIC = POPULAR_PLACES
+
 BY_QUERY = {
+    "ride_event_archive": RIDE_EVENT_ARCHIVE,
+    "popular_places_index_export": POPULAR_PLACES_INDEX_EXPORT,
+    "popular_places_index_upsert": POPULAR_PLACES_INDEX_UPSERT,
+    "popular_places_from_topic": POPULAR_PLACES_FROM_TOPIC,
     "ride_cleansing": RIDE_CLEANSING,
     "ride_event_cells": RIDE_EVENT_CELLS,
     "cell_window_counts": CELL_WINDOW_COUNTS,

@@ -33,6 +33,8 @@ def _cell(v, is_float: bool):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return int(ts.value // 1000)
+    if isinstance(v, dt.date):
+        return int(pd.Timestamp(v).value // 1000)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.bool_,)):

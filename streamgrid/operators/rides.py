@@ -41,8 +41,10 @@ def event_cells(cleansed: DataFrame, grid: Grid = DEFAULT_GRID, keep: tuple[str,
     rows; rows without an event time are left out.
     """
     cell = geo.cell_id(geo.event_lon(), geo.event_lat(), grid)
+    if "event_time" not in cleansed.columns:
+        # A stream adds it earlier, to carry its watermark.
+        cleansed = cleansed.withColumn("event_time", geo.event_time())
     return (cleansed
-            .withColumn("event_time", geo.event_time())
             .where(F.col("event_time").isNotNull())
             .select("ride_id", "is_start", *keep, "event_time", cell.alias("cell"))
             .withColumn("centre_lon", geo.cell_center_lon("cell", grid))

@@ -162,33 +162,46 @@ QUERY_POINT_REJECTS = f"""
 SELECT query_id, registered_at, line FROM ({_QUERY_FIELDS})
 WHERE NOT (len(parts) >= 2 AND lon IS NOT NULL AND lat IS NOT NULL)"""
 
-QUERY_RIDE_DISTANCES = f"""
+def pairs_sql(time_col: str) -> str:
+    """Every accepted query with every END row whose ``time_col`` is at or after its registration."""
+    return f"""
 SELECT * FROM (
-  SELECT q.query_id, r.ride_id, r.taxi_id, r.end_time,
+  SELECT q.query_id, r.ride_id, r.taxi_id, r.{time_col},
     (111.195 * sqrt(pow((r.end_lon::DOUBLE - q.lon::DOUBLE) * cos(radians(q.lat::DOUBLE)), 2)
                     + pow(r.end_lat::DOUBLE - q.lat::DOUBLE, 2)))::FLOAT AS km
-  FROM ride_events r JOIN ({QUERY_POINT_PARSE}) q ON r.end_time >= q.registered_at
+  FROM ride_events r JOIN ({QUERY_POINT_PARSE}) q ON r.{time_col} >= q.registered_at
   WHERE NOT r.is_start)
 WHERE km IS NOT NULL AND NOT isnan(km)"""
 
-NEAREST_TAXI_REPORTS = f"""
-SELECT query_id, ride_id, taxi_id, end_time, km FROM (
-  SELECT *, min(km) OVER (PARTITION BY query_id ORDER BY end_time, ride_id
+
+def reports_sql(time_col: str) -> str:
+    """Pairs strictly closer than every earlier pair of their query, in ``(time_col, ride_id)`` order."""
+    return f"""
+SELECT query_id, ride_id, taxi_id, {time_col}, km FROM (
+  SELECT *, min(km) OVER (PARTITION BY query_id ORDER BY {time_col}, ride_id
                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
-  FROM (SELECT DISTINCT * FROM ({QUERY_RIDE_DISTANCES})))
+  FROM (SELECT DISTINCT * FROM ({pairs_sql(time_col)})))
 WHERE prev IS NULL OR km < prev"""
 
-NEAREST_TAXI_FINAL = f"""
-SELECT query_id, ride_id, taxi_id, end_time, km FROM (
-  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY km, end_time, ride_id) AS rn
-  FROM ({QUERY_RIDE_DISTANCES}))
+
+def final_sql(time_col: str) -> str:
+    """The closest pair of each query, the earliest on ties."""
+    return f"""
+SELECT query_id, ride_id, taxi_id, {time_col}, km FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY km, {time_col}, ride_id) AS rn
+  FROM ({pairs_sql(time_col)}))
 WHERE rn = 1"""
 
+
+QUERY_RIDE_DISTANCES = pairs_sql("end_time")
+NEAREST_TAXI_REPORTS = reports_sql("end_time")
+NEAREST_TAXI_FINAL = final_sql("end_time")
+
 # Features with the drop-off as anchor: distance, compass bearing to the pickup,
 # its 45-degree sector, the drop-off cell and (on END rows) travel minutes.
 _FEATURES = f"""
 SELECT ride_id, is_start, (gx + 288 * gy)::INTEGER AS cell, (direction // 45)::INTEGER AS sector,
-  direction, km, minutes, event_time
+  direction, km, minutes, event_time, ingest_time
 FROM (
   SELECT *, ((floor(degrees(atan2(dx, dy)) + 1e-9)::BIGINT % 360 + 360) % 360)::INTEGER AS direction,
     111.195 * sqrt(dx * dx + dy * dy) AS km,
@@ -210,8 +223,10 @@ SELECT cell, sector, count(*) AS n,
 FROM ({_FEATURES}) WHERE NOT is_start AND minutes IS NOT NULL
 GROUP BY cell, sector"""
 
-_START_PREDICTIONS = f"""
-  SELECT ride_id, cell, sector,
+def start_predictions_sql(time_col: str) -> str:
+    """One prediction per START row from the END samples before it, ordered by ``time_col``."""
+    return f"""
+  SELECT ride_id, cell, sector, {time_col},
     CASE WHEN n >= 2 AND vx >= 1e-9 THEN floor(greatest(0, a + b * km) + 1e-6)::INTEGER ELSE -1 END
       AS predicted_minutes
   FROM (
@@ -222,10 +237,13 @@ _START_PREDICTIONS = f"""
       SELECT *, CASE WHEN NOT is_start AND minutes IS NOT NULL THEN km END AS sx,
         CASE WHEN NOT is_start AND minutes IS NOT NULL THEN minutes END AS sy
       FROM ({_FEATURES}))
-    WINDOW w AS (PARTITION BY cell, sector ORDER BY event_time, is_start, ride_id
+    WINDOW w AS (PARTITION BY cell, sector ORDER BY {time_col}, is_start, ride_id
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
   WHERE is_start"""
 
+
+_START_PREDICTIONS = start_predictions_sql("event_time")
+
 TRAVEL_TIME_PREDICTIONS = f"""
 SELECT DISTINCT ride_id, predicted_minutes FROM ({_START_PREDICTIONS})"""
 

@@ -36,27 +36,33 @@ def build_session(app_name: str = "streamgrid", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _configured_dir(spark: SparkSession) -> str | None:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    return root or None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
     The setting is read from the session; a job fails rather than falling
     back to a local folder that other executors cannot see.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = _configured_dir(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, setting ``fallback`` only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Use the session's checkpoint folder; set ``fallback`` on the context only when none is set."""
+    root = _configured_dir(spark)
     if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        root = fallback
-    spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(fallback)
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 

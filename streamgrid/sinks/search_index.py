@@ -10,7 +10,9 @@ that accepts one bulk body.
 
 from __future__ import annotations
 
+import os
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -65,3 +67,22 @@ def send_bulk(bulk: DataFrame, transport_factory: Callable[[], Callable[[str], N
 def write_bulk_files(bulk: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write newline-delimited bulk files: each action line directly followed by its document."""
     bulk_lines(bulk).write.mode(mode).text(folder)
+
+
+def folder_transport(folder: str) -> Callable[[], Callable[[str], None]]:
+    """A transport factory that records each bulk request as one file in ``folder``.
+
+    For dry runs on a folder every executor can write to (a shared mount);
+    each request becomes its own ``.ndjson`` file, so retries never mix
+    bodies.
+    """
+
+    def factory() -> Callable[[str], None]:
+        def send(body: str) -> None:
+            os.makedirs(folder, exist_ok=True)
+            with open(os.path.join(folder, f"request-{uuid.uuid4().hex}.ndjson"), "w",
+                      encoding="utf-8") as out:
+                out.write(body)
+        return send
+
+    return factory

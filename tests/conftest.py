@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from streamgrid.session import ensure_checkpoint_dir
+
 
 def data_root() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
@@ -16,13 +18,11 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="streamgrid-tests-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="streamgrid-tests-", dir="/tmp"))
     yield session
     session.stop()
 

@@ -92,7 +92,8 @@ def online_predictions(features: DataFrame, time_col: str = "event_time",
     rows = features.withColumn("_s", is_sample)
     centre = (rows.where("_s").groupBy(*GROUP)
               .agg(F.avg("km").alias("_cx"), F.avg("minutes").alias("_cy")))
-    rows = (rows.join(centre, GROUP, "left")
+    # One row per (cell, sector): bounded by the grid, so always broadcast.
+    rows = (rows.join(F.broadcast(centre), GROUP, "left")
             .withColumn("_bucket", time_bucket(time_col, bucket_seconds)))
     dx = F.when(F.col("_s"), F.col("km") - F.col("_cx")).otherwise(F.lit(0.0))
     dy = F.when(F.col("_s"), F.col("minutes") - F.col("_cy")).otherwise(F.lit(0.0))

@@ -120,9 +120,10 @@ TAG_STATE = T.StructType([
 def _tag(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     value = key[0]
     listed_at, pending = (state.get[0], list(state.get[1] or [])) if state.exists else (None, [])
-    # The watermark is the smallest of the two streams' largest sequence numbers
-    # read so far: every control row before it has been seen.
-    passed = max(state.getCurrentWatermarkMs(), 0)
+    # The watermark is the smallest of the two streams' largest positions read so
+    # far (position = seq + 1 ms): every control row up to ``passed`` has been seen.
+    mark = state.getCurrentWatermarkMs()
+    passed = mark - 1 if mark > 0 else None
     if state.hasTimedOut:
         new = pd.DataFrame({"seq": pd.Series([], dtype="int64"), "is_control": pd.Series([], dtype=bool)})
     else:
@@ -139,20 +140,23 @@ def _tag(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Itera
         elif listed_at is not None and listed_at < seq:
             out_seq.append(seq)
             out_msg.append(pat.CONTROLLED_PREFIX + value)
-        elif 0 < passed and seq <= passed:
+        elif passed is not None and seq <= passed:
             out_seq.append(seq)
             out_msg.append(pat.ACCEPTED_PREFIX + value)
         else:
             still.append(seq)
     state.update((listed_at, still))
     if still:
-        state.setTimeoutTimestamp(max(min(still) - 1, passed, 1))
+        state.setTimeoutTimestamp(max(min(still), mark, 1))
     if out_seq:
         yield pd.DataFrame({"seq": out_seq, "message": out_msg})
 
 
 def _as_sequence_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("_pos", F.timestamp_millis("seq")).withWatermark("_pos", "0 seconds")
+    """Sequence numbers as event time, one millisecond each, shifted by one so that
+    position 0 lies after the initial watermark (stateful operators drop rows at or
+    before the watermark)."""
+    return df.withColumn("_pos", F.timestamp_millis(F.col("seq") + 1)).withWatermark("_pos", "0 seconds")
 
 
 def control_tagging_stream(spark: SparkSession, control_source: str, data_source: str, output_path: str,

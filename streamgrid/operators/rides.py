@@ -81,3 +81,25 @@ def popular_places(rides: DataFrame, window: str = WINDOW, slide: str = SLIDE,
 def with_event_date(rides: DataFrame) -> DataFrame:
     """Attach ``event_date``, the UTC date of the event time (null when it is null)."""
     return rides.withColumn("event_date", geo.utc_date(geo.event_time()))
+
+
+def trips(rides: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """One row per trip from its START and END events, copies and re-sent rows collapsed.
+
+    ``has_start`` / ``has_end`` say which events the table holds (trips at the
+    edges of the covered period have only one); ``minutes`` is set when the
+    drop-off time is known; ``in_city`` holds when every event row of the
+    trip lies in the box at both ends. One partial aggregate on ``ride_id``.
+    """
+    inside = geo.ride_in_box(grid)
+    agg = rides.groupBy("ride_id").agg(
+        F.min("taxi_id").alias("taxi_id"),
+        F.min("start_time").alias("start_time"),
+        F.max(F.when(~F.col("is_start"), F.col("end_time"))).alias("end_time"),
+        F.max(F.col("is_start").cast("int")).cast("boolean").alias("has_start"),
+        F.max((~F.col("is_start")).cast("int")).cast("boolean").alias("has_end"),
+        F.count(F.lit(1)).alias("event_rows"),
+        F.min(inside.cast("int")).cast("boolean").alias("in_city"))
+    minutes = (F.unix_millis("end_time") - F.unix_millis("start_time")) / F.lit(60000.0)
+    return agg.select("ride_id", "taxi_id", "start_time", "end_time", "has_start", "has_end",
+                      "event_rows", minutes.alias("minutes"), "in_city")

@@ -204,3 +204,8 @@ def control_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data values tagged by whether the control stream listed them before."""
     return patterns.control_tagging(read_table(spark, data_dir, "control_words"),
                                     read_table(spark, data_dir, "data_words"))
+
+
+def ride_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per trip, joining its pickup and drop-off events."""
+    return ride_ops.trips(_rides(spark, data_dir))

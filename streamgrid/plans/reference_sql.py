@@ -308,7 +308,16 @@ FROM ({POPULAR_PLACE_DOCUMENTS})"""
 
 POPULAR_PLACES_FROM_TOPIC = POPULAR_PLACES
 
+RIDE_TRIPS = f"""
+SELECT ride_id, min(taxi_id) AS taxi_id, min(start_time) AS start_time,
+  max(CASE WHEN NOT is_start THEN end_time END) AS end_time,
+  bool_or(is_start) AS has_start, bool_or(NOT is_start) AS has_end, count(*) AS event_rows,
+  (epoch_ms(max(CASE WHEN NOT is_start THEN end_time END)) - epoch_ms(min(start_time))) / 60000.0 AS minutes,
+  bool_and(coalesce({_CLEANSED_WHERE}, false)) AS in_city
+FROM ride_events GROUP BY ride_id"""
+
 BY_QUERY = {
+    "ride_trips": RIDE_TRIPS,
     "ride_event_archive": RIDE_EVENT_ARCHIVE,
     "popular_places_index_export": POPULAR_PLACES_INDEX_EXPORT,
     "popular_places_index_upsert": POPULAR_PLACES_INDEX_UPSERT,

@@ -44,5 +44,6 @@ def popular_places_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 def popular_places_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popular places after publishing cleansed rides to a topic and reading it back."""
     topic = new_run_dir(spark, "topic-cleansedRides")
-    jobs.publish_cleansed_job(spark, read_table(spark, data_dir, "ride_events"), export_path=topic)
+    jobs.publish_cleansed_job(spark, read_table(spark, data_dir, "ride_events"), export_path=topic,
+                              unpublishable_path=new_run_dir(spark, "unpublishable-rides"))
     return jobs.popular_places_from_topic(spark, export_path=topic)

@@ -8,7 +8,9 @@ in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +71,41 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def _local_path(root: str) -> str | None:
+    if root.startswith("file:"):
+        return "/" + root[len("file:"):].lstrip("/")
+    return None if "://" in root else root
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by the executors' Python workers, once per application.
+
+    Stream state functions and bulk senders run in Python on the executors.
+    When the package is not installed there (or passed with ``--py-files``),
+    a zip of it is written to the shared checkpoint folder and added with
+    ``addPyFile``. Checkpoint folders on remote file systems are skipped:
+    such deployments ship the package themselves.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    local = _local_path(checkpoint_root(spark))
+    if local is None:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = os.path.join(local, "_packages")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"streamgrid-{app}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.join("streamgrid", os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(target)

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 
 from streamgrid.operators.documents import bulk_lines
+from streamgrid.session import ship_package
 
 
 def http_transport(url: str, timeout: float = 30.0) -> Callable[[str], None]:
@@ -61,6 +62,7 @@ def send_bulk(bulk: DataFrame, transport_factory: Callable[[], Callable[[str], N
         for body in bulk_bodies(((r["action"], r["doc"]) for r in rows), batch_size):
             send(body)
 
+    ship_package(bulk.sparkSession)
     bulk.select("action", "doc").foreachPartition(per_partition)
 
 

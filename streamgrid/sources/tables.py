@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamgrid import schemas
+from streamgrid.session import ship_package
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,6 +28,9 @@ def read_stream_table(spark: SparkSession, path: str, name: str,
     Files are taken in modification-time order; ``max_files_per_trigger``
     bounds the size of each micro-batch.
     """
+    # Stream jobs run Python state functions on the executors; the package must be
+    # shipped before they are defined, since each captures the session's Python files.
+    ship_package(spark)
     reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from streamgrid.session import ship_package
+
 BATCH = "_batch"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,
           name: str | None = None) -> StreamingQuery:
     """Start a stream; with ``trigger=None`` run to the end of the available input and wait."""
+    ship_package(SparkSession.getActiveSession())
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)

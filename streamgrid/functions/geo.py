@@ -49,17 +49,31 @@ def _d(c) -> Column:
     return c.cast("double")
 
 
+def box_test(lon, lat, grid: Grid = DEFAULT_GRID) -> Column:
+    """The point lies in the box, as plain range conjuncts (null for a null coordinate).
+
+    Written as separate comparisons so a filter on it reaches the Parquet
+    scan as pushed range predicates (the float-to-double widening is
+    unwrapped by the optimizer); NaN compares above every bound.
+    """
+    x, y = _d(lon), _d(lat)
+    return ((x >= grid.west) & (x <= grid.east) & (y >= grid.south) & (y <= grid.north)
+            & ~F.isnan(x) & ~F.isnan(y))
+
+
 def in_box(lon, lat, grid: Grid = DEFAULT_GRID) -> Column:
     """True when the point lies in the box; null and NaN coordinates are outside (never null)."""
-    x, y = _d(lon), _d(lat)
-    inside = (x.between(grid.west, grid.east) & y.between(grid.south, grid.north)
-              & ~F.isnan(x) & ~F.isnan(y))
-    return F.coalesce(inside, F.lit(False))
+    return F.coalesce(box_test(lon, lat, grid), F.lit(False))
+
+
+def ride_box_test(grid: Grid = DEFAULT_GRID) -> Column:
+    """Both endpoints in the box, null when a coordinate is null; for filters."""
+    return box_test("start_lon", "start_lat", grid) & box_test("end_lon", "end_lat", grid)
 
 
 def ride_in_box(grid: Grid = DEFAULT_GRID) -> Column:
-    """Both the pickup and the drop-off point lie in the box."""
-    return in_box("start_lon", "start_lat", grid) & in_box("end_lon", "end_lat", grid)
+    """Both the pickup and the drop-off point lie in the box (never null)."""
+    return F.coalesce(ride_box_test(grid), F.lit(False))
 
 
 def cell_col(lon, grid: Grid = DEFAULT_GRID) -> Column:

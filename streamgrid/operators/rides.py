@@ -22,7 +22,7 @@ POPULAR_THRESHOLD = 20
 
 def cleanse(rides: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Keep rides whose pickup and drop-off both lie in the city box; columns unchanged."""
-    return rides.where(geo.ride_in_box(grid))
+    return rides.where(geo.ride_box_test(grid))
 
 
 def cleanse_rejects(rides: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:

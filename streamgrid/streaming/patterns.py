@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,45 +112,60 @@ TAG_OUT = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("message", T.StringType()),
 ])
+# One state row per shard: the first listing of each control value seen, and the
+# data rows still waiting for the control stream.
 TAG_STATE = T.StructType([
-    T.StructField("listed_at", T.LongType()),
-    T.StructField("pending", T.ArrayType(T.LongType())),
+    T.StructField("listed_value", T.ArrayType(T.StringType())),
+    T.StructField("listed_at", T.ArrayType(T.LongType())),
+    T.StructField("pending_value", T.ArrayType(T.StringType())),
+    T.StructField("pending_seq", T.ArrayType(T.LongType())),
 ])
+TAG_SHARDS = 16
 
 
-def _tag(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    value = key[0]
-    listed_at, pending = (state.get[0], list(state.get[1] or [])) if state.exists else (None, [])
-    # The watermark is the smallest of the two streams' largest positions read so
-    # far (position = seq + 1 ms): every control row up to ``passed`` has been seen.
-    mark = state.getCurrentWatermarkMs()
-    passed = mark - 1 if mark > 0 else None
+def _tag_shard(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Tag a shard's rows: control rows at once, data rows once the control stream has passed them.
+
+    A data row is ``controlled`` as soon as any control row with its value and
+    a smaller seq is known; it is ``accepted`` only when no such row is known
+    and the control stream has read past its seq, so none can still come.
+    """
+    if state.exists:
+        lv, la, pv, ps = (list(x or []) for x in state.get)
+    else:
+        lv, la, pv, ps = [], [], [], []
+    listed = pd.Series(la, index=pd.Index(lv, dtype="object"), dtype="int64")
     if state.hasTimedOut:
-        new = pd.DataFrame({"seq": pd.Series([], dtype="int64"), "is_control": pd.Series([], dtype=bool)})
+        new = pd.DataFrame({"value": pd.Series([], dtype="object"), "seq": pd.Series([], dtype="int64"),
+                            "is_control": pd.Series([], dtype=bool)})
     else:
-        new = pd.concat(list(chunks), ignore_index=True)[["seq", "is_control"]]
-    rows = pd.concat([new, pd.DataFrame({"seq": pd.Series(pending, dtype="int64"), "is_control": False})],
-                     ignore_index=True).sort_values("seq", kind="mergesort")
-    out_seq, out_msg, still = [], [], []
-    for seq, is_control in zip(rows["seq"].tolist(), rows["is_control"].tolist()):
-        if is_control:
-            if listed_at is None or seq < listed_at:
-                listed_at = seq
-            out_seq.append(seq)
-            out_msg.append(pat.LISTED_PREFIX + value)
-        elif listed_at is not None and listed_at < seq:
-            out_seq.append(seq)
-            out_msg.append(pat.CONTROLLED_PREFIX + value)
-        elif passed is not None and seq <= passed:
-            out_seq.append(seq)
-            out_msg.append(pat.ACCEPTED_PREFIX + value)
-        else:
-            still.append(seq)
-    state.update((listed_at, still))
-    if still:
-        state.setTimeoutTimestamp(max(min(still), mark, 1))
-    if out_seq:
-        yield pd.DataFrame({"seq": out_seq, "message": out_msg})
+        new = pd.concat(list(chunks), ignore_index=True)[["value", "seq", "is_control"]]
+    control = new[new["is_control"]]
+    if len(control):
+        listed = pd.concat([listed, control.groupby("value")["seq"].min()]).groupby(level=0).min()
+    waiting_rows = pd.DataFrame({"value": pd.Series(pv, dtype="object"), "seq": pd.Series(ps, dtype="int64")})
+    data = pd.concat([new.loc[~new["is_control"], ["value", "seq"]], waiting_rows], ignore_index=True)
+    # The watermark is the smaller of the two streams' largest positions read so
+    # far (position = seq + 1 ms): every control row up to ``mark - 1`` has been seen.
+    mark = state.getCurrentWatermarkMs()
+    seqs = data["seq"].to_numpy("int64")
+    first = data["value"].map(listed).to_numpy(dtype="float64")
+    controlled = first < seqs
+    accepted = ~controlled & (seqs <= mark - 1) if mark > 0 else np.zeros(len(data), dtype=bool)
+    waiting = ~controlled & ~accepted
+    values = data["value"].to_numpy(dtype=object)
+    out = pd.DataFrame({
+        "seq": np.concatenate([control["seq"].to_numpy("int64"), seqs[controlled], seqs[accepted]]),
+        "message": np.concatenate([
+            (pat.LISTED_PREFIX + control["value"]).to_numpy(dtype=object),
+            np.array([pat.CONTROLLED_PREFIX + v for v in values[controlled]], dtype=object),
+            np.array([pat.ACCEPTED_PREFIX + v for v in values[accepted]], dtype=object)])})
+    state.update((listed.index.tolist(), [int(v) for v in listed.tolist()],
+                  values[waiting].tolist(), [int(v) for v in seqs[waiting]]))
+    if waiting.any():
+        state.setTimeoutTimestamp(max(int(seqs[waiting].min()), mark, 1))
+    if len(out):
+        yield out
 
 
 def _as_sequence_time(df: DataFrame) -> DataFrame:
@@ -173,8 +189,10 @@ def control_tagging_stream(spark: SparkSession, control_source: str, data_source
                                                   max_files_per_trigger)).withColumn("is_control", F.lit(True))
     data = _as_sequence_time(read_stream_table(spark, data_source, "data_words",
                                                max_files_per_trigger)).withColumn("is_control", F.lit(False))
-    tagged = control.unionByName(data).groupBy("value").applyInPandasWithState(
-        _tag, TAG_OUT, TAG_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    shard = F.pmod(F.xxhash64("value"), F.lit(TAG_SHARDS)).cast("int").alias("shard")
+    tagged = (control.unionByName(data).select(shard, "value", "seq", "is_control", "_pos")
+              .groupBy("shard").applyInPandasWithState(
+                  _tag_shard, TAG_OUT, TAG_STATE, "append", GroupStateTimeout.EventTimeTimeout))
     writer = tagged.writeStream.outputMode("append").foreachBatch(runner.batch_writer(output_path))
     return runner.start(writer, checkpoint, trigger)
 

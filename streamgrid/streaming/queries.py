@@ -29,7 +29,7 @@ from streamgrid.sinks.keyed import KeyedTable
 from streamgrid.sources.tables import read_stream_table
 from streamgrid.streaming import runner
 
-DEFAULT_SHARDS = 8
+DEFAULT_SHARDS = 4
 COMPLETION_BATCH = -1
 # Table version of the completion upsert: above every micro-batch id.
 FINAL_VERSION = 1 << 40
@@ -205,27 +205,58 @@ def nearest_taxi_stream(spark: SparkSession, rides_source: str, lines_source: st
     return runner.start(reports.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
 
 
-def _batch_pairs(spark: SparkSession, rides_source: str, lines_source: str) -> DataFrame:
+def _batch_pairs(spark: SparkSession, rides_source: str, lines_source: str,
+                 after_ms: int | None = None) -> DataFrame:
+    """Arrival-order pairs in batch; with ``after_ms`` only drop-offs that arrived after it."""
     rides = spark.read.schema(schemas.RIDE_EVENT).parquet(rides_source)
+    if after_ms is not None:
+        rides = rides.where(F.col("ingest_time") > F.timestamp_millis(F.lit(after_ms)))
     lines = spark.read.schema(REJECT_SCHEMA).parquet(lines_source)
     ends = proximity.drop_offs(rides, "ingest_time")
     return proximity.pair_queries(ends, proximity.query_points(lines), "ingest_time")
 
 
+def _undecided_after(watermark_ms: int | None) -> int | None:
+    """Drop-offs at or before the final watermark were all released by the stream; a
+    margin of one minute keeps the completion safe, and the anti-join removes overlap."""
+    return None if watermark_ms is None else watermark_ms - 60_000
+
+
 def complete_query_ride_distances(spark: SparkSession, rides_source: str, lines_source: str,
-                                  output_path: str) -> None:
-    """At the end of a bounded replay, pair the drop-offs still waiting for the query stream."""
+                                  output_path: str, watermark_ms: int | None = None) -> None:
+    """At the end of a bounded replay, pair the drop-offs still waiting for the query stream.
+
+    Only drop-offs that arrived after the final watermark (less a margin) are
+    paired again; those already emitted are removed by an anti-join.
+    """
+    after = _undecided_after(watermark_ms)
     emitted = runner.read_batches(spark, output_path, PAIR_OUT).select("query_id", "ride_id", "ingest_time")
-    rest = _batch_pairs(spark, rides_source, lines_source).join(
+    if after is not None:
+        emitted = emitted.where(F.col("ingest_time") > F.timestamp_millis(F.lit(after)))
+    rest = _batch_pairs(spark, rides_source, lines_source, after).join(
         emitted.distinct(), ["query_id", "ride_id", "ingest_time"], "left_anti")
     runner.write_batch(rest.select(*PAIR_OUT.names), output_path, COMPLETION_BATCH)
 
 
 def complete_nearest_taxi(spark: SparkSession, rides_source: str, lines_source: str, output_path: str,
-                          table: KeyedTable | None = None) -> None:
-    """At the end of a bounded replay, report from the drop-offs still waiting for the query stream."""
+                          table: KeyedTable | None = None, watermark_ms: int | None = None) -> None:
+    """At the end of a bounded replay, report from the drop-offs still waiting for the query stream.
+
+    The undecided drop-offs are scanned for record lows starting from each
+    query's best distance so far (its smallest emitted report), so earlier
+    drop-offs are never paired again.
+    """
+    after = _undecided_after(watermark_ms)
     emitted = runner.read_batches(spark, output_path, PAIR_OUT)
-    reports = proximity.nearest_reports(_batch_pairs(spark, rides_source, lines_source), "ingest_time")
+    pairs = _batch_pairs(spark, rides_source, lines_source, after)
+    if after is not None:
+        before = emitted.where(F.col("ingest_time") <= F.timestamp_millis(F.lit(after)))
+        seeds = (before.groupBy("query_id").agg(F.min("km").alias("km"))
+                 .select("query_id", F.lit(None).cast("long").alias("ride_id"),
+                         F.lit(None).cast("long").alias("taxi_id"),
+                         F.timestamp_millis(F.lit(after)).alias("ingest_time"), "km"))
+        pairs = pairs.unionByName(seeds)
+    reports = proximity.nearest_reports(pairs, "ingest_time").where(F.col("ride_id").isNotNull())
     rest = reports.join(emitted.select("query_id", "ride_id"), ["query_id", "ride_id"], "left_anti")
     runner.write_batch(rest.select(*PAIR_OUT.names), output_path, COMPLETION_BATCH)
     if table is not None:

@@ -2,9 +2,11 @@
 
 Rides arrive in ingest order. Per ``(cell, sector)`` the state holds the
 regression's sufficient statistics (count, means, centred second moments),
-updated with Chan's merge so they stay accurate over long streams. Within a
-micro-batch a group's rows are ordered by (ingest time, END before START,
-ride id); every START row is predicted from the samples strictly before it.
+updated with Chan's merge so they stay accurate over long streams; groups
+are spread over a fixed number of state shards and handled together with
+grouped cumulative sums. Within a micro-batch a group's rows are ordered by
+(ingest time, END before START, ride id); every START row is predicted from
+the samples strictly before it.
 """
 
 from __future__ import annotations
@@ -29,13 +31,18 @@ PREDICTION_OUT = T.StructType([
     T.StructField("ingest_time", T.TimestampType()),
     T.StructField("predicted_minutes", T.IntegerType()),
 ])
-MODEL_STATE = T.StructType([
-    T.StructField("n", T.LongType()),
-    T.StructField("mean_x", T.DoubleType()),
-    T.StructField("mean_y", T.DoubleType()),
-    T.StructField("m2_x", T.DoubleType()),
-    T.StructField("c_xy", T.DoubleType()),
+# One state row per shard: the sufficient statistics of every (cell, sector) in it.
+SHARD_MODEL_STATE = T.StructType([
+    T.StructField("cell", T.ArrayType(T.IntegerType())),
+    T.StructField("sector", T.ArrayType(T.IntegerType())),
+    T.StructField("n", T.ArrayType(T.LongType())),
+    T.StructField("mean_x", T.ArrayType(T.DoubleType())),
+    T.StructField("mean_y", T.ArrayType(T.DoubleType())),
+    T.StructField("m2_x", T.ArrayType(T.DoubleType())),
+    T.StructField("c_xy", T.ArrayType(T.DoubleType())),
 ])
+STATE_FIELDS = ["cell", "sector", "n", "mean_x", "mean_y", "m2_x", "c_xy"]
+DEFAULT_SHARDS = 16
 
 
 def _features_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -43,35 +50,62 @@ def _features_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return tt.trip_features(ride_ops.cleanse(rides), keep=("ingest_time",))
 
 
-def _predict(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _predict_shard(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Predict a shard's START rows and fold its END samples into the per-group statistics.
+
+    All groups of the shard are handled at once with grouped cumulative sums;
+    each group's statistics are centred on its first sample and merged with
+    the state (Chan's formulas), so long streams keep their precision.
+    """
     rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(["ingest_time", "is_start", "ride_id"], kind="mergesort").reset_index(drop=True)
-    n0, mx0, my0, m2x0, cxy0 = state.get if state.exists else (0, 0.0, 0.0, 0.0, 0.0)
+    rows = rows.sort_values(["cell", "sector", "ingest_time", "is_start", "ride_id"],
+                            kind="mergesort").reset_index(drop=True)
+    if state.exists:
+        known = pd.DataFrame({f: list(v) for f, v in zip(STATE_FIELDS, state.get)})
+    else:
+        known = pd.DataFrame({f: pd.Series(dtype="float64") for f in STATE_FIELDS})
+    known = known.astype({"cell": "int64", "sector": "int64", "n": "int64"})
+    rows = rows.astype({"cell": "int64", "sector": "int64"})
+    rows = rows.merge(known, on=["cell", "sector"], how="left", sort=False)
+    rows["n"] = rows["n"].fillna(0).astype("int64")
+    for f in ("mean_x", "mean_y", "m2_x", "c_xy"):
+        rows[f] = rows[f].fillna(0.0)
     sample = (~rows["is_start"].astype(bool) & rows["minutes"].notna()).to_numpy()
     x = rows["km"].to_numpy(dtype=float)
     y = rows["minutes"].fillna(0.0).to_numpy(dtype=float)
-    if n0 == 0 and sample.any():
-        first = int(np.argmax(sample))
-        mx0, my0 = x[first], y[first]
+    keys = [rows["cell"], rows["sector"]]
+    # Groups without history are centred on their first sample of this batch.
+    fresh = (rows["n"].to_numpy() == 0)
+    first_x = pd.Series(np.where(sample, x, np.nan)).groupby(keys).transform("first").to_numpy()
+    first_y = pd.Series(np.where(sample, y, np.nan)).groupby(keys).transform("first").to_numpy()
+    mx0 = np.where(fresh, np.nan_to_num(first_x), rows["mean_x"].to_numpy())
+    my0 = np.where(fresh, np.nan_to_num(first_y), rows["mean_y"].to_numpy())
     dx = np.where(sample, x - mx0, 0.0)
     dy = np.where(sample, y - my0, 0.0)
-    n = n0 + np.cumsum(sample)
-    sx, sy = np.cumsum(dx), np.cumsum(dy)
-    sxx = m2x0 + np.cumsum(dx * dx)
-    sxy = cxy0 + np.cumsum(dx * dy)
+    cum = pd.DataFrame({"s": sample.astype("int64"), "dx": dx, "dy": dy, "dxx": dx * dx,
+                        "dxy": dx * dy}).groupby(keys).cumsum()
+    n = rows["n"].to_numpy() + cum["s"].to_numpy()
+    sx, sy = cum["dx"].to_numpy(), cum["dy"].to_numpy()
+    sxx = rows["m2_x"].to_numpy() + cum["dxx"].to_numpy()
+    sxy = rows["c_xy"].to_numpy() + cum["dxy"].to_numpy()
     with np.errstate(divide="ignore", invalid="ignore"):
         mx, my = sx / n, sy / n
         var_x = sxx / n - mx * mx
         slope = (sxy / n - mx * my) / var_x
         value = (my0 + my) + slope * (x - (mx0 + mx))
         pred = np.floor(np.maximum(0.0, value) + tt.FLOOR_EPSILON)
+        mean_x, mean_y = mx0 + mx, my0 + my
+        m2_x, c_xy = sxx - sx * sx / n, sxy - sx * sy / n
     ok = (n >= 2) & (var_x >= tt.MIN_VARIANCE)
     predicted = np.where(ok, pred, tt.NO_PREDICTION)
-    if sample.any():
-        k = len(rows) - 1
-        nk = int(n[k])
-        state.update((nk, mx0 + sx[k] / nk, my0 + sy[k] / nk,
-                      float(sxx[k] - sx[k] * sx[k] / nk), float(sxy[k] - sx[k] * sy[k] / nk)))
+
+    last = ~pd.Series(list(zip(rows["cell"], rows["sector"]))).duplicated(keep="last").to_numpy() & (n > 0)
+    updated = pd.DataFrame({"cell": rows["cell"].to_numpy()[last], "sector": rows["sector"].to_numpy()[last],
+                            "n": n[last], "mean_x": mean_x[last], "mean_y": mean_y[last],
+                            "m2_x": m2_x[last], "c_xy": c_xy[last]})
+    merged = pd.concat([known, updated], ignore_index=True).drop_duplicates(["cell", "sector"], keep="last")
+    state.update(tuple(merged[f].tolist() for f in STATE_FIELDS))
+
     starts = rows["is_start"].astype(bool).to_numpy()
     if starts.any():
         yield pd.DataFrame({"ride_id": rows["ride_id"][starts].astype("int64").values,
@@ -80,17 +114,21 @@ def _predict(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
 
 
 def travel_time_stream(spark: SparkSession, source: str, output_path: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, trigger: str | None = "1 second"):
+                       max_files_per_trigger: int | None = None, trigger: str | None = "1 second",
+                       shards: int = DEFAULT_SHARDS):
     """Predict every pickup from the drop-offs read before it; append one row per START row.
 
+    ``(cell, sector)`` groups are spread over ``shards`` state keys by hash,
+    so each micro-batch makes one Python call per shard, not per group.
     Model state and source offsets are checkpointed with every micro-batch
     (each second by default); a restarted job resumes from the checkpoint
     and neither loses nor repeats output.
     """
     feats = _features_stream(spark, source, max_files_per_trigger).select(
+        F.pmod(F.xxhash64("cell", "sector"), F.lit(shards)).cast("int").alias("shard"),
         "cell", "sector", "ride_id", "is_start", "ingest_time", "km", "minutes")
-    preds = feats.groupBy(*tt.GROUP).applyInPandasWithState(
-        _predict, PREDICTION_OUT, MODEL_STATE, "append", GroupStateTimeout.NoTimeout)
+    preds = feats.groupBy("shard").applyInPandasWithState(
+        _predict_shard, PREDICTION_OUT, SHARD_MODEL_STATE, "append", GroupStateTimeout.NoTimeout)
     writer = preds.writeStream.outputMode("append").foreachBatch(runner.batch_writer(output_path))
     return runner.start(writer, checkpoint, trigger)
 

@@ -129,6 +129,7 @@ def test_nearest_taxi_stream_equals_arrival_order_batch(spark):
     rnd = random.Random(9)
     lines = [(q, minute(2 * q), f"{-74.0 + rnd.random() * 0.1:.5f}, {40.7 + rnd.random() * 0.1:.5f}") for q in range(1, 6)]
     lines.append((99, minute(3), "not a point"))
+    lines.sort(key=lambda r: r[1])
     rides = []
     for i in range(80):
         t = minute(rnd.randint(0, 30))
@@ -143,9 +144,12 @@ def test_nearest_taxi_stream_equals_arrival_order_batch(spark):
     out, ck = scratch("out") + "/t", scratch("ck")
     table = KeyedTable(scratch("tbl") + "/t", ["query_id"])
     sq.nearest_taxi_stream(spark, r_src.folder, q_src.folder, out, ck, table=table, shards=3, max_files_per_trigger=1)
-    q_src.add(lines[1:])
-    sq.nearest_taxi_stream(spark, r_src.folder, q_src.folder, out, ck, table=table, shards=3, max_files_per_trigger=1)
-    sq.complete_nearest_taxi(spark, r_src.folder, q_src.folder, out, table=table)
+    q_src.add(lines[1:4])
+    q_src.add(lines[4:])
+    q = sq.nearest_taxi_stream(spark, r_src.folder, q_src.folder, out, ck, table=table, shards=3,
+                               max_files_per_trigger=1)
+    sq.complete_nearest_taxi(spark, r_src.folder, q_src.folder, out, table=table,
+                             watermark_ms=runner.final_watermark_ms(q))
     got = sorted(tuple(r) for r in runner.read_batches(spark, out, sq.PAIR_OUT).collect())
     ends = proximity.drop_offs(spark.createDataFrame(rides, schemas.RIDE_EVENT), "ingest_time")
     queries = proximity.query_points(spark.createDataFrame(lines, schemas.QUERY_LINE))

@@ -5,7 +5,7 @@ event time carries a 60-second watermark. Window counts run in append mode,
 so each window is emitted once, when the watermark passes its end; rows
 arriving for an already closed window are dropped (and reported by
 ``streamgrid.operators.lateness``). When a bounded replay has read all of
-its input, :func:`complete_windows` emits the windows that are still open,
+its input, :func:`complete_cell_window_counts` and :func:`complete_popular_places` emit the windows that are still open,
 with their full counts, as a final batch.
 """
 
@@ -135,8 +135,9 @@ def complete_cell_window_counts(spark: SparkSession, source: str, output_path: s
 
 def complete_popular_places(spark: SparkSession, source: str, output_path: str,
                             watermark_ms: int | None, index_folder: str | None = None,
+                            transport_factory: Callable[[], Callable[[str], None]] | None = None,
                             threshold: int = ride_ops.POPULAR_THRESHOLD) -> None:
-    """At the end of a bounded replay, emit the still-open popular windows."""
+    """At the end of a bounded replay, emit the still-open popular windows and index them."""
     emitted = runner.read_batches(spark, output_path, POPULAR_SCHEMA)
     emitted_keys = emitted.select(
         (F.floor((F.col("lon").cast("double") + 74.25) * 512)
@@ -146,3 +147,5 @@ def complete_popular_places(spark: SparkSession, source: str, output_path: str,
     runner.write_batch(rest, output_path, COMPLETION_BATCH)
     if index_folder:
         search_index.write_bulk_files(docs.bulk_rows(rest), f"{index_folder}/batch=final", mode="overwrite")
+    if transport_factory:
+        search_index.send_bulk(docs.bulk_rows(rest), transport_factory, batch_size=1)

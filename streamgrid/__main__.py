@@ -14,6 +14,7 @@ import sys
 from streamgrid.plans import jobs
 from streamgrid.session import build_session
 from streamgrid.sinks.keyed import KeyedTable
+from streamgrid.streaming import messages as sm
 from streamgrid.streaming import patterns as sp
 from streamgrid.streaming import queries as sq
 from streamgrid.streaming import rides as sr
@@ -119,6 +120,17 @@ def _stream_jobs(sub) -> None:
     p.set_defaults(run=lambda s, a: sr.ride_cleansing_stream(
         s, a.input, a.output, a.quarantine, a.checkpoint, a.max_files_per_trigger, a.trigger))
 
+    p = sub.add_parser("decode-topic-stream")
+    p.add_argument("--output", required=True)
+    p.add_argument("--quarantine", required=True)
+    p.add_argument("--topic", default=jobs.RIDES_TOPIC)
+    p.add_argument("--bootstrap-servers")
+    p.add_argument("--topic-export")
+    _stream_common(p)
+    p.set_defaults(run=lambda s, a: sm.decode_topic_stream(
+        s, a.output, a.quarantine, a.checkpoint, topic=a.topic, bootstrap_servers=a.bootstrap_servers,
+        export_path=a.topic_export, max_files_per_trigger=a.max_files_per_trigger, trigger=a.trigger))
+
     p = sub.add_parser("popular-places-stream")
     p.add_argument("--input", required=True)
     p.add_argument("--output", required=True)

@@ -158,3 +158,26 @@ def test_nearest_taxi_stream_equals_arrival_order_batch(spark):
     assert got == expected
     final = sorted(tuple(r) for r in table.read(spark).select(*sq.PAIR_OUT.names).collect())
     assert final == sorted(tuple(r) for r in proximity.nearest_final(pairs, "ingest_time").collect())
+
+
+def test_topic_decoding_resumes_without_loss_or_duplicates(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from streamgrid.sources import messages as msg
+    from streamgrid.streaming import messages as sm
+
+    messages = spark.read.schema(schemas.RIDE_MESSAGE).parquet(f"{sf001}/ride_messages.parquet").collect()
+    src = FileStream(spark, schemas.RIDE_MESSAGE)
+    rides, quarantine, ck = scratch("rides") + "/t", scratch("bad") + "/t", scratch("ck")
+    half = len(messages) // 2
+    src.add(messages[:half])
+    sm.decode_topic_stream(spark, rides, quarantine, ck, export_path=src.folder, max_files_per_trigger=1)
+    src.add(messages[half:])
+    sm.decode_topic_stream(spark, rides, quarantine, ck, export_path=src.folder, max_files_per_trigger=1)
+    table = spark.createDataFrame(messages, schemas.RIDE_MESSAGE)
+    got = runner.read_batches(spark, rides, msg.decoded_rides(table).schema)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, msg.decoded_rides(table).collect()))
+    bad = runner.read_batches(spark, quarantine, msg.rejected_messages(table).schema)
+    assert bad.count() + got.count() == len(messages)
+    assert bad.select("topic_partition", "msg_offset").distinct().count() == bad.count()
+    assert got.where(F.col("ride_id").isNull()).count() == 0

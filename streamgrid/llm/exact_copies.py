@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamgrid.llm.storage import stored
+from streamgrid.llm.storage import rows_named, stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -24,15 +24,16 @@ def text_digest(text: str | Column) -> Column:
 
 
 def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", heavy_share: float = 0.001) -> DataFrame:
-    """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``.
+    """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256, print``.
 
     Of equal texts the row with the smallest id stays. A null text equals an
     empty one, a null id sorts last, and of repeated rows with one id exactly
     one is kept. Other columns of ``docs`` are ignored; an empty table gives
-    an empty result. ``heavy_share`` bounds the broadcast: at most
+    an empty result. ``print`` is ``xxhash64`` of the text as given. ``heavy_share`` bounds the broadcast: at most
     ``1 / heavy_share`` digests can be that frequent.
     """
     rows = stored(docs.select(F.col(doc_id).alias("doc_id"), text_digest(text).alias("text_sha256"),
+                              F.xxhash64(F.col(text)).alias("print"),
                               F.monotonically_increasing_id().alias("row")), "text-digests")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
     size = F.count(F.lit(1))
@@ -48,15 +49,9 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", he
              .withColumns({"first": first.over(same_text), "group_size": size.over(same_text)}))
     return heavy.unionByName(light).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")
+        (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256", "print")
 
 
 def drop_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without its exact copies, columns unchanged (see ``exact_copies`` for the rules)."""
-    # One key for both the join and the window, so that the texts are shuffled once.
-    kept = (exact_copies(docs, doc_id, text).where("kept")
-            .select(F.concat_ws(":", "text_sha256", F.col("doc_id").cast("string")).alias("__key")))
-    return (docs.withColumn("__key", F.concat_ws(":", text_digest(text), F.col(doc_id).cast("string")))
-            .join(kept, "__key", "left_semi")
-            .withColumn("__copy", F.row_number().over(Window.partitionBy("__key").orderBy("__key")))
-            .where("__copy = 1").select(*docs.columns))
+    return rows_named(docs, exact_copies(docs, doc_id, text).where("kept"), doc_id, text)

@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamgrid.llm.exact_copies import exact_copies
+from streamgrid.llm.near_copies import near_copies
 from streamgrid.llm.repeated_passages import drop_repeated_passages
 from streamgrid.llm.storage import table
 
 
 def exact_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
-    return exact_copies(table(spark, data_dir, "documents"))
+    return exact_copies(table(spark, data_dir, "documents")).drop("print")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts and digest of every document once repeated 20-word passages are removed."""
     return (drop_repeated_passages(table(spark, data_dir, "documents"))
             .select("doc_id", "n_words", "n_removed", "kept_sha256"))
+
+
+def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and whether it stays."""
+    return near_copies(table(spark, data_dir, "documents"))

@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 
 CHUNK_BYTES = 2_000_000
+WHITE_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -52,10 +53,13 @@ def chunks(sizes: Sequence[int], limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         yield start, len(sizes)
 
 
-def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of the texts, and the position of each text's first word (one more at the end)."""
+def word_hashes(texts: Sequence[bytes], between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of the texts, and the position of each text's first word (one more at the end).
+
+    ``between`` says for each byte value whether it separates words.
+    """
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
+    space = between[data]
     change = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = change[::2], change[1::2]
     offsets = np.cumsum([1, *(len(t) + 1 for t in texts)])
@@ -75,3 +79,13 @@ def inside(bounds: np.ndarray, length: int, windows: int) -> np.ndarray:
         at = bounds[1:-1] - back
         mask[at[(at >= 0) & (at < windows)]] = False
     return mask
+
+
+def shingles(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every window of ``length`` words; a shorter text is one shingle of all its words."""
+    hashes = window_hashes(words, length)
+    whole = np.flatnonzero(inside(bounds, length, len(hashes)))
+    sizes = np.diff(bounds)
+    short = np.flatnonzero((sizes > 0) & (sizes < length))
+    return (np.concatenate((hashes[whole], _span_hashes(words, bounds[short], bounds[short + 1]))),
+            np.concatenate((np.searchsorted(bounds, whole, "right") - 1, short)))

@@ -6,12 +6,13 @@ registers, and a register keeps the shingle that came first; a shingle stops
 as soon as its next arrival is later than every register's. The share of equal
 registers of two texts estimates their probability Jaccard similarity.
 
-Texts that agree in all registers of a band share a bucket. In each bucket a
-few texts, the heads, are compared with the others by their shingle sets, and
-texts linked so far form one class. Buckets that still hold several classes
-are taken up again with more heads, at last with every member as a head: two
-texts that share a bucket are in one class or were compared, yet a bucket of
-copies of one text never costs more than one comparison for each member.
+Texts that agree in all registers of a band share a bucket. Each bucket's head,
+the text that meets the most others in its buckets, is compared with the other
+members by their shingle sets, and texts linked so far form one class. Where a
+bucket still holds several classes, members of different classes are compared
+too, unless the shingles that hardly any text has rule a link out. So any two
+texts that share a bucket are in one class, or were compared, or can't be alike;
+and a bucket of copies of one text costs one comparison for each member.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from streamgrid.llm.word_hashes import chunks, mix, shingles, word_hashes
 BAND_ROWS = 5
 HASH_BITS = 44  # of a shingle; the text's number within its chunk takes the other bits
 ARRIVALS = 500_000
-MORE_HEADS = 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -111,40 +111,69 @@ def _alike(similarity: float):
     return run
 
 
-def _pairs(slots: DataFrame, heads: int) -> DataFrame:
-    """Pairs of a head and another member of its bucket that aren't in one class yet."""
-    if heads == 1:
-        first = slots.groupBy("bucket").agg(F.min(F.struct("tag", "label")).alias("head")).select("bucket", "head.*")
-    else:
-        first = slots.where(F.pmod(F.xxhash64("tag"), F.col("size")) < heads)
-    first = first.select("bucket", F.col("tag").alias("head"), F.col("label").alias("head_label"))
-    return (slots.join(first, "bucket").where("label != head_label")
-            .select(F.least("tag", "head").alias("a"), F.greatest("tag", "head").alias("b")).distinct())
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each text."""
+    for batch in batches:
+        values = [np.frombuffer(x.as_buffer(), np.int32) for x in batch["shingles"]]
+        tags = batch["tag"].take(pa.array(np.repeat(np.arange(len(values)), [len(v) for v in values])))
+        yield pa.RecordBatch.from_arrays([tags, pa.array(np.concatenate(values))], ["tag", "shingle"])
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` of texts whose shingle sets are similar enough."""
+    texts = (pairs.distinct().join(sets.select(F.col("tag").alias("a"), F.col("shingles").alias("left")), "a")
+             .join(sets.select(F.col("tag").alias("b"), F.col("shingles").alias("right")), "b"))
+    return stored(texts.mapInArrow(_alike(similarity), "a binary, b binary"), "near-links")
+
+
+def _pair(one: str, other: str) -> list:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def _head_pairs(slots: DataFrame) -> DataFrame:
+    """Each member of a bucket with the bucket's head."""
+    meets = slots.groupBy("tag").agg(F.sum("size").alias("meets"))
+    heads = (slots.join(meets, "tag").groupBy("bucket").agg(F.max(F.struct("meets", "tag")).alias("head"))
+             .select("bucket", F.col("head.tag").alias("head")))
+    return slots.join(heads, "bucket").where("tag != head").select(*_pair("tag", "head"))
+
+
+def _open_pairs(slots: DataFrame, sets: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Members of one bucket but different classes that may still be alike."""
+    named = (slots.where("size > 2").join(labels.withColumnRenamed("node", "tag"), "tag", "left")
+             .withColumn("label", F.coalesce("label", "tag")))
+    mixed = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    named = stored(named.join(mixed.select("bucket"), "bucket", "left_semi").select("bucket", "tag", "label"), "open-buckets")
+    texts = sets.join(named.select("tag").distinct(), "tag", "left_semi")
+    rare = stored(texts.mapInArrow(_spread, "tag binary, shingle int").groupBy("shingle")
+                  .agg(F.count(F.lit(1)).alias("texts"), F.min("tag").alias("a"), F.max("tag").alias("b"))
+                  .where("texts <= 2"), "rare-shingles")
+    own = (rare.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("tag"))
+           .groupBy("tag").agg(F.count(F.lit(1)).alias("own")))
+    # Two texts that share such a shingle are compared; no others can have it in common.
+    sharing = rare.where("texts = 2").select("a", "b").distinct()
+    sizes = (texts.select("tag", (F.octet_length("shingles") / 4).alias("all")).join(own, "tag", "left")
+             .select("tag", "all", (F.col("all") - F.coalesce("own", F.lit(0))).alias("common"))
+             .where(F.col("common") >= similarity * F.col("all")))
+    named = stored(named.join(sizes, "tag"), "open-texts")
+    one, other = named.alias("one"), named.alias("other")
+    common = F.least("one.common", "other.common")
+    return one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.tag") < F.col("other.tag"))
+                    & (F.col("one.label") != F.col("other.label"))
+                    & (common >= similarity * (F.col("one.all") + F.col("other.all") - common))
+                    ).select(*_pair("one.tag", "other.tag")).unionByName(sharing)
 
 
 def _classes(signed: DataFrame, similarity: float) -> DataFrame:
     """``node, label`` of the texts (by tag) that are linked to a smaller one."""
     members = signed.where("tag IS NOT NULL").select(F.explode("bands").alias("bucket"), "tag").distinct()
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    slots = stored(members.join(sizes, "bucket").withColumn("label", F.col("tag")), "buckets")
+    slots = stored(members.join(sizes, "bucket"), "buckets")
     sets = stored(signed.join(slots.select("tag").distinct(), "tag", "left_semi")
                   .groupBy("tag").agg(F.first("shingles").alias("shingles")), "shingles")
-    heads, links, labels = 1, None, None
-    while labels is None or not slots.isEmpty():
-        pairs = (_pairs(slots, heads)
-                 .join(sets.select(F.col("tag").alias("a"), F.col("shingles").alias("left")), "a")
-                 .join(sets.select(F.col("tag").alias("b"), F.col("shingles").alias("right")), "b"))
-        found = pairs.select("a", "b", "left", "right").mapInArrow(_alike(similarity), "a binary, b binary")
-        links = stored(found if links is None else links.unionByName(found), "near-links")
-        labels = components(links)
-        named = slots.drop("label").join(labels.withColumnRenamed("node", "tag"), "tag", "left").withColumn(
-            "label", F.coalesce("label", "tag"))
-        # Two members and one head, or as many heads as members: all pairs have been compared.
-        mixed = (named.where(F.col("size") > max(2, heads)).groupBy("bucket")
-                 .agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket"))
-        slots = stored(named.join(mixed, "bucket", "left_semi"), "buckets")
-        heads *= MORE_HEADS
-    return labels
+    links = _linked(_head_pairs(slots), sets, similarity)
+    more = _linked(_open_pairs(slots, sets, components(links), similarity), sets, similarity)
+    return components(links.unionByName(more))
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8,

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from streamgrid.llm.benchmark_leaks import benchmark_leaks
 from streamgrid.llm.exact_copies import exact_copies
+from streamgrid.llm.language import LanguageModel, identify, train
+from streamgrid.llm.mixing import mix_sources
 from streamgrid.llm.near_copies import near_copies
 from streamgrid.llm.repeated_passages import drop_repeated_passages
 from streamgrid.llm.storage import table
 
+# Kind of publication of each source, and the weights of the training mix at each level.
+SOURCE_DOMAINS = {"reference": ["src10", "src11", "src12", "src13", "src14"],
+                  "books": ["src15", "src16", "src17", "src18", "src19"]}
+MIX_WEIGHTS = {"domain": {"web": 0.5, "reference": 0.3, "books": 0.2},
+               "lang": {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}}
+
 
 def exact_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
@@ -24,3 +34,37 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to, and whether it stays."""
     return near_copies(table(spark, data_dir, "documents"))
+
+
+def held_out() -> Column:
+    """Documents that no language model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def language_model(docs: DataFrame) -> LanguageModel:
+    return train(docs.where(~held_out()))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, with the model's certainty and whether it is a known language at all."""
+    docs = table(spark, data_dir, "documents")
+    return identify(docs.withColumn("held_out", held_out()), language_model(docs)).select(
+        "doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return benchmark_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def training_mix(docs: DataFrame) -> DataFrame:
+    """``docs`` that enter the training mix, and how often."""
+    domain = F.lit("web")
+    for name, sources in SOURCE_DOMAINS.items():
+        domain = F.when(F.col("source").isin(sources), name).otherwise(domain)
+    return mix_sources(docs.withColumn("domain", domain), ["domain", "lang", "source"], MIX_WEIGHTS)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of the training mix with their place in the tree of sources."""
+    return training_mix(table(spark, data_dir, "documents")).select("doc_id", "domain", "lang", "source", "copies")

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamgrid.llm import licences
 from streamgrid.llm.benchmark_leaks import benchmark_leaks
 from streamgrid.llm.exact_copies import exact_copies
 from streamgrid.llm.language import LanguageModel, identify, train
 from streamgrid.llm.mixing import mix_sources
 from streamgrid.llm.near_copies import near_copies
+from streamgrid.llm.page_text import page_texts
+from streamgrid.llm.repeated_lines import drop_repeated_lines
 from streamgrid.llm.repeated_passages import drop_repeated_passages
 from streamgrid.llm.storage import table
 
@@ -68,3 +71,20 @@ def training_mix(docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the training mix with their place in the tree of sources."""
     return training_mix(table(spark, data_dir, "documents")).select("doc_id", "domain", "lang", "source", "copies")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occurred before, exactly or but for one word."""
+    return (drop_repeated_lines(table(spark, data_dir, "documents"))
+            .select("doc_id", "n_lines", "n_removed", "text"))
+
+
+def main_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return page_texts(table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices of all documents."""
+    docs = table(spark, data_dir, "documents")
+    return licences.licence_notices(docs, licences.train(docs))

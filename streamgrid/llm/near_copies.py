@@ -155,12 +155,15 @@ def _open_pairs(slots: DataFrame, sets: DataFrame, labels: DataFrame, similarity
     sizes = (texts.select("tag", (F.octet_length("shingles") / 4).alias("all")).join(own, "tag", "left")
              .select("tag", "all", (F.col("all") - F.coalesce("own", F.lit(0))).alias("common"))
              .where(F.col("common") >= similarity * F.col("all")))
-    named = stored(named.join(sizes, "tag"), "open-texts")
+    buckets = named.groupBy("tag").agg(F.collect_set("bucket").alias("buckets"))  # one for each band at most
+    named = stored(named.join(sizes, "tag").join(buckets, "tag"), "open-texts")
     one, other = named.alias("one"), named.alias("other")
     common = F.least("one.common", "other.common")
     return one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.tag") < F.col("other.tag"))
                     & (F.col("one.label") != F.col("other.label"))
                     & (common >= similarity * (F.col("one.all") + F.col("other.all") - common))
+                    # Of all the buckets that two texts share, one makes the pair.
+                    & (F.col("one.bucket") == F.array_min(F.array_intersect("one.buckets", "other.buckets")))
                     ).select(*_pair("one.tag", "other.tag")).unionByName(sharing)
 
 

@@ -16,18 +16,24 @@ from pyspark.sql import functions as F
 
 from streamgrid.llm.storage import stored
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+KEY = ["key", "more_key"]  # together 128 bits
 BLOCK = 64  # words; a variant is hashed from its block and the hashes of what stands before and after
 BROADCAST_ROWS = 1_000_000
 
 
+def _small(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a written table, broadcast to its joins if it has few rows."""
+    df = stored(df, name)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``place`` (document and line number), ``key`` and ``words`` of every line that isn't blank."""
+    """``place`` (document and line number), ``line`` and its key for every line that isn't blank."""
     lines = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(text)).alias("print"),
                         F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
-    clean = lines.withColumn("line", F.trim(F.regexp_replace("line", WHITE_SPACE, " "))).where("line != ''")
-    return clean.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "print", "line_no").alias("place"),
-                        F.unhex(F.md5("line")).alias("key"), F.split("line", " ").alias("words"))
+    return lines.withColumn("line", F.trim("line")).where("line != ''").select(
+        F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "print", "line_no").alias("place"), "line",
+        F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("more_key"))
 
 
 def _halves(words: Column) -> Column:
@@ -44,16 +50,16 @@ def _halves(words: Column) -> Column:
     return F.array(*keys)
 
 
-def _variants(lines: DataFrame) -> DataFrame:
-    """``variant, whole, key, first``: keys of each line with one word left out, and of the whole line."""
+def _variants(texts: DataFrame) -> DataFrame:
+    """``variant, whole, id``: keys of each line with one word left out, and of the whole line."""
     def left_out(block: Column, i: Column) -> Column:
         return F.concat(F.slice(block, F.lit(1), i - 1), F.slice(block, i + 1, F.lit(BLOCK)))
 
     size = F.size("words")
-    blocks = lines.select("key", "first", "words", size.alias("size"),
+    blocks = texts.select("id", "words", size.alias("size"),
                           F.explode(F.sequence(F.lit(0), size, F.lit(BLOCK))).alias("at"))
     blocks = blocks.select(
-        "key", "first", "size", "at", F.slice("words", F.col("at") + 1, F.lit(BLOCK)).alias("block"),
+        "id", "size", "at", F.slice("words", F.col("at") + 1, F.lit(BLOCK)).alias("block"),
         F.xxhash64(F.slice("words", F.lit(1), F.col("at"))).alias("before"),
         F.xxhash64(F.slice("words", F.col("at") + BLOCK + 1, size)).alias("after"),
         F.xxhash64(F.slice("words", F.col("at") + BLOCK, size)).alias("after_less"))
@@ -63,8 +69,8 @@ def _variants(lines: DataFrame) -> DataFrame:
     keys = F.array(F.xxhash64(F.lit("same gap"), "size", "i", *context, rest),
                    F.xxhash64(F.lit("one less"), F.col("size") - 1, *context, rest))
     whole = F.xxhash64(F.lit("one less"), "size", "at", "before", "after_less", F.slice("block", F.lit(1), F.lit(BLOCK - 1)))
-    return (gaps.select(F.explode(keys).alias("variant"), F.lit(False).alias("whole"), "key", "first")
-            .unionByName(blocks.select(whole.alias("variant"), F.lit(True).alias("whole"), "key", "first")))
+    return (gaps.select(F.explode(keys).alias("variant"), F.lit(False).alias("whole"), "id")
+            .unionByName(blocks.select(whole.alias("variant"), F.lit(True).alias("whole"), "id")))
 
 
 def _common(one: Column, other: Column) -> Column:
@@ -73,49 +79,51 @@ def _common(one: Column, other: Column) -> Column:
     return F.when(differ == 0, F.least(F.size(one), F.size(other))).otherwise(differ - 1)
 
 
-def _near(lines: DataFrame, distinct: DataFrame, min_words: int) -> DataFrame:
-    """``key`` of the lines that an earlier line resembles but for one word."""
-    halves = distinct.where(F.col("size") >= min_words).select("key", F.explode("halves").alias("half"))
-    shared = (halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-              .where("low != high").select("half"))
-    open_keys = stored(halves.join(shared, "half").select("key").distinct(), "open-lines")
-    wanted = F.broadcast(open_keys) if open_keys.count() <= BROADCAST_ROWS else open_keys
-    texts = lines.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("place").alias("first"), F.first("words").alias("words"))
-    texts = stored(texts, "line-texts")
+def _near(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keys of the lines that an earlier line resembles but for one word."""
+    halves = keys.where("halves IS NOT NULL").select("key", F.explode("halves").alias("half"))
+    shared = _small(halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                    .where("low != high").select("half"), "shared-halves")
+    open_keys = _small(halves.join(shared, "half").select("key").distinct(), "open-lines")
+    texts = lines.join(open_keys, "key", "left_semi").groupBy(*KEY).agg(F.min("place").alias("first"), F.first("line").alias("line"))
+    texts = stored(texts.select(F.monotonically_increasing_id().alias("id"), *KEY, "first",
+                                F.split("line", " ").alias("words")), "line-texts")
     variants = stored(_variants(texts), "line-variants")
-    earliest = variants.groupBy("variant").agg(
-        F.min(F.when(~F.col("whole"), F.struct("first", "key"))).alias("gap"),
-        F.min(F.when(F.col("whole"), F.struct("first", "key"))).alias("line"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    one_less = F.col("line").isNotNull()  # a key of this kind joins whole lines with others' variants
-    partner = F.when(one_less & ~F.col("whole"), F.col("line")).otherwise(F.col("gap"))
-    links = (variants.join(earliest, "variant").withColumn("partner", partner)
-             .where(F.col("partner.first") < F.col("first")).select("key", F.col("partner.key").alias("earlier")).distinct())
-    words = texts.select("key", "words")
-    pairs = links.join(words, "key").join(words.select(F.col("key").alias("earlier"), F.col("words").alias("other")), "earlier")
+    common = _small(variants.groupBy("variant").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                    .where("low != high").select("variant"), "shared-variants")
+    members = stored(variants.join(common, "variant").join(texts.select("id", "first"), "id"), "alike-lines")
+    member = F.struct("first", "id")
+    earliest = members.groupBy("variant").agg(F.min(F.when(~F.col("whole"), member)).alias("gap"),
+                                              F.min(F.when(F.col("whole"), member)).alias("line"))
+    # A whole line is alike to those that lack nothing but the word left out, others to those with the same gap.
+    partner = F.when(F.col("line").isNotNull() & ~F.col("whole"), F.col("line")).otherwise(F.col("gap"))
+    links = (members.join(earliest, "variant").withColumn("partner", partner)
+             .where(F.col("partner.first") < F.col("first")).select("id", F.col("partner.id").alias("earlier")).distinct())
+    pairs = (links.join(texts.select("id", *KEY, "words"), "id")
+             .join(texts.select(F.col("id").alias("earlier"), F.col("words").alias("other")), "earlier"))
     ends = _common(F.reverse("words"), F.reverse("other"))
     return pairs.where(_common(F.col("words"), F.col("other")) + ends >= F.greatest(F.size("words"), F.size("other")) - 1
-                       ).select("key").distinct()
+                       ).select(*KEY).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 10) -> DataFrame:
     """``docs`` without the lines that resemble an earlier one, with ``n_lines`` and ``n_removed``.
 
     Earlier means a smaller id, or the same document and a smaller line
-    number; lines are judged on the input. Lines are equal if they differ in
-    white space only, and alike if also one word is replaced, missing or
-    added; the latter holds for lines of ``min_words`` or more. Blank lines
+    number; lines are judged on the input. Spaces around a line don't count.
+    Lines of ``min_words`` or more are also alike if one word is replaced,
+    missing or added; words stand between single spaces. Blank lines
     stay and aren't counted. A null text stays null, a null id sorts last, and
     repeated rows don't count as earlier than each other. Columns named
     ``n_lines`` and ``n_removed`` are replaced; an empty table gives an empty
     result.
     """
     lines = _lines(docs, doc_id, text)
-    keys = stored(lines.select("place", "key", F.size("words").alias("size"),
-                               F.when(F.size("words") >= min_words, _halves(F.col("words"))).alias("halves")), "lines")
-    distinct = stored(keys.groupBy("key").agg(F.min("place").alias("first"), F.first("size").alias("size"),
-                                              F.first("halves").alias("halves")), "distinct-lines")
-    near = _near(lines, distinct, min_words).withColumn("near", F.lit(True))
-    judged = keys.select("place", "key").join(distinct.select("key", "first").join(near, "key", "left"), "key")
+    words = F.split("line", " ")
+    keys = stored(lines.select("place", *KEY, F.when(F.size(words) >= min_words, _halves(words)).alias("halves")), "lines")
+    near = _small(_near(lines, keys), "near-lines").withColumn("near", F.lit(True))
+    first = keys.groupBy(*KEY).agg(F.min("place").alias("first"))
+    judged = keys.select("place", *KEY).join(first, KEY).join(near, KEY, "left")
     repeated = F.coalesce("near", F.lit(False)) | (F.col("place") != F.col("first"))
     # Repeated rows name each place more than once.
     found = (judged.groupBy(F.concat_ws(":", "place.print", F.col("place.doc_id").cast("string")).alias("__row"))

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Whole-field patterns of the ride record format.
-INT64_PATTERN = r"^-?[0-9]+$"
-UTC_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+INT64_PATTERN = r"^-?[0-9]+\z"
+UTC_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 UTC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 # An ASCII decimal: optional sign, digits with at most one point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 FLOAT_MAX = 3.4028234663852886e38
 
 RIDE_FIELD_COUNT = 9
@@ -29,7 +29,7 @@ def _c(c) -> Column:
 
 def strip_blanks(c) -> Column:
     """Trim leading and trailing spaces and tabs."""
-    return F.regexp_replace(_c(c), r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(_c(c), r"^[ \t]+|[ \t]+\z", "")
 
 
 def strip_controls(c) -> Column:

@@ -43,14 +43,3 @@ class KeyedTable:
         latest = F.max_by(F.struct(*value_cols), F.col(VERSION)).alias("_row")
         return (raw.groupBy(*self.keys).agg(latest)
                 .select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols]))
-
-    def compact(self, spark: SparkSession, version: int) -> None:
-        """Rewrite the current content as one base ``version`` and drop older versions."""
-        staged = f"{self.path}__compact_{version}"
-        self.read(spark).write.mode("errorifexists").parquet(staged)
-        base = spark.read.parquet(staged)
-        (base.withColumn(VERSION, F.lit(int(version)).cast("long"))
-         .write.mode("overwrite").partitionBy(VERSION).parquet(self.path))
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(staged)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

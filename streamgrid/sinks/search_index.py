@@ -10,6 +10,7 @@ that accepts one bulk body.
 
 from __future__ import annotations
 
+import json
 import os
 import urllib.request
 import uuid
@@ -21,15 +22,23 @@ from streamgrid.operators.documents import bulk_lines
 from streamgrid.session import ship_package
 
 
+def check_reply(reply: bytes) -> None:
+    """Raise if the search cluster took a bulk request but refused some of its documents."""
+    result = json.loads(reply or b"{}")
+    if result.get("errors"):
+        refused = [action["error"] for item in result.get("items", []) for action in item.values() if action.get("error")]
+        raise RuntimeError(f"{len(refused)} documents refused, first: {refused[:1]}")
+
+
 def http_transport(url: str, timeout: float = 30.0) -> Callable[[str], None]:
-    """POST a bulk body to ``<url>/_bulk``; raises on an HTTP error so the task retries."""
+    """POST a bulk body to ``<url>/_bulk``; raises on an HTTP or item error so the task retries."""
     endpoint = url.rstrip("/") + "/_bulk"
 
     def send(body: str) -> None:
         req = urllib.request.Request(endpoint, data=body.encode("utf-8"), method="POST",
                                      headers={"Content-Type": "application/x-ndjson"})
         with urllib.request.urlopen(req, timeout=timeout) as resp:
-            resp.read()
+            check_reply(resp.read())
 
     return send
 

@@ -208,3 +208,20 @@ def test_models_need_two_samples_and_spread(spark):
     models = {(r["cell"], r["sector"]): r for r in tt.fit_models(features_df(spark, rows)).collect()}
     assert models[(5, 1)]["n"] == 2 and models[(5, 1)]["slope"] is None
     assert models[(6, 1)]["n"] == 1 and models[(6, 1)]["intercept"] is None
+
+
+def test_numbers_with_a_final_line_break_are_rejected(spark):
+    from streamgrid.functions import codec
+    rows = spark.createDataFrame([("40.7\n", "12\n"), ("40.7", "12")], "number string, whole string")
+    got = rows.select(codec.parse_finite_float("number").alias("number"), codec.parse_int64("whole").alias("whole")).collect()
+    assert [r["number"] is None for r in got] == [True, False]
+    assert [r["whole"] is None for r in got] == [True, False]
+
+
+def test_a_refused_document_fails_the_bulk_request():
+    import pytest
+
+    from streamgrid.sinks.search_index import check_reply
+    check_reply(b'{"errors": false, "items": []}')
+    with pytest.raises(RuntimeError, match="1 documents refused"):
+        check_reply(b'{"errors": true, "items": [{"index": {"error": {"type": "mapping"}}}, {"index": {"status": 201}}]}')

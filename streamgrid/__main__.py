@@ -141,8 +141,11 @@ def _stream_jobs(sub) -> None:
     def popular(s, a):
         from streamgrid.sinks.search_index import http_transport
         factory = (lambda url=a.index_url: http_transport(url)) if a.index_url else None
-        return sr.popular_places_stream(s, a.input, a.output, a.checkpoint, a.index_folder, factory,
-                                        a.max_files_per_trigger, a.trigger)
+        query = sr.popular_places_stream(s, a.input, a.output, a.checkpoint, a.index_folder, factory,
+                                         a.max_files_per_trigger, a.trigger)
+        if not a.trigger:
+            sr.complete_popular_places(s, a.input, a.output, a.checkpoint, a.index_folder, factory)
+        return query
 
     p.set_defaults(run=popular)
 
@@ -154,7 +157,7 @@ def _stream_jobs(sub) -> None:
     _stream_common(p)
     p.set_defaults(run=lambda s, a: sq.nearest_taxi_stream(
         s, a.rides, a.queries, a.output, a.checkpoint,
-        KeyedTable(a.table, ["query_id"]) if a.table else None,
+        KeyedTable(a.table, ["query_id"], sq.BEST_TABLE) if a.table else None,
         max_files_per_trigger=a.max_files_per_trigger, trigger=a.trigger))
 
     p = sub.add_parser("travel-time-stream")
@@ -177,11 +180,19 @@ def _stream_jobs(sub) -> None:
 
     p = sub.add_parser("word-count-stream")
     p.add_argument("--input", required=True)
-    p.add_argument("--table", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--by-clock", action="store_true", help="count by the time at which lines are read")
     _stream_common(p)
-    p.set_defaults(run=lambda s, a: sp.word_count_stream(
-        s, a.input, KeyedTable(a.table, sp.WORD_COUNT_KEYS), a.checkpoint,
-        max_files_per_trigger=a.max_files_per_trigger, trigger=a.trigger))
+    p.set_defaults(run=lambda s, a: (sp.word_count_processing_time if a.by_clock else sp.word_count_stream)(
+        s, a.input, a.output, a.checkpoint, max_files_per_trigger=a.max_files_per_trigger, trigger=a.trigger))
+
+    p = sub.add_parser("control-tagging-stream")
+    p.add_argument("--control", required=True)
+    p.add_argument("--data", required=True)
+    p.add_argument("--output", required=True)
+    _stream_common(p)
+    p.set_defaults(run=lambda s, a: sp.control_tagging_stream(
+        s, a.control, a.data, a.output, a.checkpoint, a.max_files_per_trigger, a.trigger))
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -35,7 +35,7 @@ def popular_places_index_export(spark: SparkSession, data_dir: str) -> DataFrame
 
 def popular_places_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index content after upserting the popular-place documents twice over the same input."""
-    index = KeyedTable(new_run_dir(spark, "popular-places-index"), ["doc_id"])
+    index = KeyedTable(new_run_dir(spark, "popular-places-index"), ["doc_id"], "doc_id string, doc string")
     for version in (1, 2):
         jobs.upsert_index_job(spark, table_path(data_dir, "ride_events"), index, version)
     return index.read(spark)

@@ -5,8 +5,7 @@ increasing version (a stream's batch id), to the version's own folder; a
 rewrite of the same version replaces that folder, so a retried micro-batch
 never adds duplicates. Reading takes, per key, the row of the highest
 version, which is a single partial aggregate and never lists more than one
-row per key. ``compact`` folds all versions into one base version so the
-change log stays short.
+row per key.
 """
 
 from __future__ import annotations
@@ -16,13 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamgrid.streaming.runner import path_exists
+
 VERSION = "_version"
 
 
 class KeyedTable:
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], schema: str):
+        """``schema`` lists the columns as in ``"key string, total long"``; a table without rows has them too."""
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.schema = schema
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace the rows of ``changes`` by key, as ``version``."""
@@ -30,16 +33,12 @@ class KeyedTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(VERSION).parquet(self.path))
 
-    def exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
     def read(self, spark: SparkSession) -> DataFrame:
         """Current content: one row per key, the latest version's."""
-        raw = spark.read.parquet(self.path)
-        value_cols = [c for c in raw.columns if c not in self.keys and c != VERSION]
-        latest = F.max_by(F.struct(*value_cols), F.col(VERSION)).alias("_row")
-        return (raw.groupBy(*self.keys).agg(latest)
-                .select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols]))
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], self.schema)
+        raw = spark.read.schema(f"{self.schema}, {VERSION} long").parquet(self.path)
+        columns = [c for c in raw.columns if c != VERSION]
+        values = [c for c in columns if c not in self.keys]
+        latest = F.max_by(F.struct(*values), F.col(VERSION)).alias("_row")
+        return raw.groupBy(*self.keys).agg(latest).select(*self.keys, "_row.*").select(*columns)

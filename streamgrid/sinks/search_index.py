@@ -11,11 +11,12 @@ that accepts one bulk body.
 from __future__ import annotations
 
 import json
-import os
+import re
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterable
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from streamgrid.operators.documents import bulk_lines
@@ -83,17 +84,19 @@ def write_bulk_files(bulk: DataFrame, folder: str, mode: str = "errorifexists")
 def folder_transport(folder: str) -> Callable[[], Callable[[str], None]]:
     """A transport factory that records each bulk request as one file in ``folder``.
 
-    For dry runs on a folder every executor can write to (a shared mount);
-    each request becomes its own ``.ndjson`` file, so retries never mix
-    bodies.
+    For dry runs. ``folder`` is a path or URI that every executor can write
+    to; each request becomes its own ``.ndjson`` file, so retries never mix bodies.
     """
 
     def factory() -> Callable[[str], None]:
+        # Spark writes local URIs with one slash, "file:/path".
+        path = folder.removeprefix("file:") if folder.startswith("file:/") else folder
+        files, root = fs.FileSystem.from_uri(re.sub("^/+", "/", path))
+        files.create_dir(root)
+
         def send(body: str) -> None:
-            os.makedirs(folder, exist_ok=True)
-            with open(os.path.join(folder, f"request-{uuid.uuid4().hex}.ndjson"), "w",
-                      encoding="utf-8") as out:
-                out.write(body)
+            with files.open_output_stream(f"{root}/request-{uuid.uuid4().hex}.ndjson") as out:
+                out.write(body.encode("utf-8"))
         return send
 
     return factory

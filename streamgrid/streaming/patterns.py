@@ -1,68 +1,64 @@
 """The general stream patterns over Structured Streaming.
 
-* Word counts per tumbling window, by line time (kept open for lines up to
-  ``max_lateness`` behind) or by processing time; each micro-batch upserts
-  the changed ``(window, word)`` counts into a keyed table.
-* Running totals per key, one output per record, with the total as state.
+* Word counts per tumbling window, by line time or by processing time. Each
+  micro-batch appends its own counts, and reading adds them up, so a line
+  counts however late it comes.
+* Running totals per key, one output per record.
 * Current totals per key, upserted after every micro-batch.
-* Control-list tagging of two streams ordered by a shared sequence: the
-  listed values are state, and a data value is tagged only once the control
-  stream has passed its position, so batch interleaving never matters.
+* Control-list tagging of two streams ordered by a shared sequence. A message
+  is written at once; if the control row that decides it is read later, a
+  correction follows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamgrid.operators import patterns as pat
 from streamgrid.sinks.keyed import KeyedTable
 from streamgrid.sources.tables import read_stream_table
 from streamgrid.streaming import runner
 
-MAX_LATENESS = "3 minutes"
-COMPLETION_BATCH = -1
-
-WORD_COUNT_KEYS = ["window_start", "word"]
+WORD_COUNT_OUT = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("word", T.StringType()),
+    T.StructField("cnt", T.LongType()),
+])
 
 
-def _upsert_writer(table: KeyedTable):
+def _word_counts(lines: DataFrame, time_col: str, output_path: str, checkpoint: str, window: str,
+                 trigger: str | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
-    return write
+        counts = pat.window_word_counts(pat.words(batch, time_col), window, time_col)
+        runner.write_batch(counts.select(*WORD_COUNT_OUT.names), output_path, batch_id)
 
+    return runner.start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
 
-def word_count_stream(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
-                      window: str = pat.WORD_WINDOW, max_lateness: str = MAX_LATENESS,
-                      max_files_per_trigger: int | None = None, trigger: str | None = None):
-    """Windowed word counts by line time, upserted per micro-batch.
 
-    Windows stay open until the watermark (latest line time minus
-    ``max_lateness``) passes their end, so lines that far behind still count.
-    """
-    lines = (read_stream_table(spark, source, "text_lines", max_files_per_trigger)
-             .withWatermark("ts", max_lateness))
-    counts = pat.window_word_counts(pat.words(lines), window)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_writer(table))
-    return runner.start(writer, checkpoint, trigger)
+def word_count_stream(spark: SparkSession, source: str, output_path: str, checkpoint: str,
+                      window: str = pat.WORD_WINDOW, max_files_per_trigger: int | None = None,
+                      trigger: str | None = None):
+    """Word counts per window of line time; read them with :func:`read_word_counts`."""
+    lines = read_stream_table(spark, source, "text_lines", max_files_per_trigger)
+    return _word_counts(lines, "ts", output_path, checkpoint, window, trigger)
 
 
-def word_count_processing_time(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
+def word_count_processing_time(spark: SparkSession, source: str, output_path: str, checkpoint: str,
                                window: str = pat.WORD_WINDOW, max_files_per_trigger: int | None = None,
                                trigger: str | None = None):
     """Word counts per window of the clock time at which each line is read."""
     lines = (read_stream_table(spark, source, "text_lines", max_files_per_trigger)
-             .withColumn("read_at", F.current_timestamp())
-             .withWatermark("read_at", window))
-    counts = pat.window_word_counts(pat.words(lines, "read_at"), window, "read_at")
-    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_writer(table))
-    return runner.start(writer, checkpoint, trigger)
+             .withColumn("read_at", F.current_timestamp()))
+    return _word_counts(lines, "read_at", output_path, checkpoint, window, trigger)
+
+
+def read_word_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """The counts of all micro-batches so far, one row per window and word."""
+    return (runner.read_batches(spark, output_path, WORD_COUNT_OUT)
+            .groupBy("window_start", "window_end", "word").agg(F.sum("cnt").alias("cnt")))
 
 
 def keyed_totals_update_stream(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
@@ -71,7 +67,7 @@ def keyed_totals_update_stream(spark: SparkSession, source: str, table: KeyedTab
     kv = read_stream_table(spark, source, "key_values", max_files_per_trigger)
     totals = (kv.groupBy("key").agg(F.sum(F.col("value").cast("bigint")).alias("_total"))
               .select("key", F.coalesce("_total", F.lit(0).cast("bigint")).alias("total")))
-    writer = totals.writeStream.outputMode("update").foreachBatch(_upsert_writer(table))
+    writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
     return runner.start(writer, checkpoint, trigger)
 
 
@@ -80,16 +76,6 @@ RUNNING_OUT = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("total", T.LongType()),
 ])
-RUNNING_STATE = T.StructType([T.StructField("total", T.LongType())])
-
-
-def _running_total(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="mergesort")
-    base = int(state.get[0]) if state.exists else 0
-    totals = base + rows["value"].fillna(0).astype("int64").cumsum()
-    state.update((int(totals.iloc[-1]),))
-    yield pd.DataFrame({"seq": rows["seq"].astype("int64").values, "key": key[0],
-                        "total": totals.astype("int64").values})
 
 
 def running_totals_stream(spark: SparkSession, source: str, output_path: str, checkpoint: str,
@@ -97,13 +83,18 @@ def running_totals_stream(spark: SparkSession, source: str, output_path: str, ch
     """One running total per record, in ``seq`` order per key, appended per micro-batch.
 
     The source must deliver each key's records in ``seq`` order across
-    micro-batches; within a micro-batch any order is fine.
+    micro-batches; within a micro-batch any order is fine. What each
+    micro-batch adds to its keys is kept as a table in the checkpoint folder.
     """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier, _ = runner.write_and_split(pat.keyed_totals(batch), f"{checkpoint}/totals", batch_id)
+        carry = earlier.groupBy(F.col("key").alias("_key")).agg(F.sum("total").alias("_before"))
+        totals = (pat.running_totals(batch).join(carry, F.col("key").eqNullSafe(F.col("_key")), "left")
+                  .withColumn("total", F.col("total") + F.coalesce("_before", F.lit(0))))
+        runner.write_batch(totals.select(*RUNNING_OUT.names), output_path, batch_id)
+
     kv = read_stream_table(spark, source, "key_values", max_files_per_trigger)
-    totals = kv.groupBy("key").applyInPandasWithState(
-        _running_total, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = totals.writeStream.outputMode("append").foreachBatch(runner.batch_writer(output_path))
-    return runner.start(writer, checkpoint, trigger)
+    return runner.start(kv.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 # --- control tagging -------------------------------------------------------------
@@ -111,68 +102,12 @@ def running_totals_stream(spark: SparkSession, source: str, output_path: str, ch
 TAG_OUT = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("message", T.StringType()),
+    T.StructField("corrects", T.BooleanType()),
 ])
-# One state row per shard: the first listing of each control value seen, and the
-# data rows still waiting for the control stream.
-TAG_STATE = T.StructType([
-    T.StructField("listed_value", T.ArrayType(T.StringType())),
-    T.StructField("listed_at", T.ArrayType(T.LongType())),
-    T.StructField("pending_value", T.ArrayType(T.StringType())),
-    T.StructField("pending_seq", T.ArrayType(T.LongType())),
-])
-TAG_SHARDS = 16
-
 
-def _tag_shard(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Tag a shard's rows: control rows at once, data rows once the control stream has passed them.
 
-    A data row is ``controlled`` as soon as any control row with its value and
-    a smaller seq is known; it is ``accepted`` only when no such row is known
-    and the control stream has read past its seq, so none can still come.
-    """
-    if state.exists:
-        lv, la, pv, ps = (list(x or []) for x in state.get)
-    else:
-        lv, la, pv, ps = [], [], [], []
-    listed = pd.Series(la, index=pd.Index(lv, dtype="object"), dtype="int64")
-    if state.hasTimedOut:
-        new = pd.DataFrame({"value": pd.Series([], dtype="object"), "seq": pd.Series([], dtype="int64"),
-                            "is_control": pd.Series([], dtype=bool)})
-    else:
-        new = pd.concat(list(chunks), ignore_index=True)[["value", "seq", "is_control"]]
-    control = new[new["is_control"]]
-    if len(control):
-        listed = pd.concat([listed, control.groupby("value")["seq"].min()]).groupby(level=0).min()
-    waiting_rows = pd.DataFrame({"value": pd.Series(pv, dtype="object"), "seq": pd.Series(ps, dtype="int64")})
-    data = pd.concat([new.loc[~new["is_control"], ["value", "seq"]], waiting_rows], ignore_index=True)
-    # The watermark is the smaller of the two streams' largest positions read so
-    # far (position = seq + 1 ms): every control row up to ``mark - 1`` has been seen.
-    mark = state.getCurrentWatermarkMs()
-    seqs = data["seq"].to_numpy("int64")
-    first = data["value"].map(listed).to_numpy(dtype="float64")
-    controlled = first < seqs
-    accepted = ~controlled & (seqs <= mark - 1) if mark > 0 else np.zeros(len(data), dtype=bool)
-    waiting = ~controlled & ~accepted
-    values = data["value"].to_numpy(dtype=object)
-    out = pd.DataFrame({
-        "seq": np.concatenate([control["seq"].to_numpy("int64"), seqs[controlled], seqs[accepted]]),
-        "message": np.concatenate([
-            (pat.LISTED_PREFIX + control["value"]).to_numpy(dtype=object),
-            np.array([pat.CONTROLLED_PREFIX + v for v in values[controlled]], dtype=object),
-            np.array([pat.ACCEPTED_PREFIX + v for v in values[accepted]], dtype=object)])})
-    state.update((listed.index.tolist(), [int(v) for v in listed.tolist()],
-                  values[waiting].tolist(), [int(v) for v in seqs[waiting]]))
-    if waiting.any():
-        state.setTimeoutTimestamp(max(int(seqs[waiting].min()), mark, 1))
-    if len(out):
-        yield out
-
-
-def _as_sequence_time(df: DataFrame) -> DataFrame:
-    """Sequence numbers as event time, one millisecond each, shifted by one so that
-    position 0 lies after the initial watermark (stateful operators drop rows at or
-    before the watermark)."""
-    return df.withColumn("_pos", F.timestamp_millis(F.col("seq") + 1)).withWatermark("_pos", "0 seconds")
+def _first_listings(control: DataFrame) -> DataFrame:
+    return control.groupBy("value").agg(F.min("listed_at").alias("listed_at"))
 
 
 def control_tagging_stream(spark: SparkSession, control_source: str, data_source: str, output_path: str,
@@ -180,33 +115,38 @@ def control_tagging_stream(spark: SparkSession, control_source: str, data_source
                            trigger: str | None = None):
     """Tag data values against the control values listed before them, as two streams.
 
-    Sequence numbers act as event time (one per millisecond) with a zero
-    delay on each stream; the global watermark is the smaller of the two,
-    so a data row is tagged ``accepted`` only once the control stream has
-    read past it. Control rows and ``controlled`` rows are final at once.
+    Listings and data rows are kept as tables in the checkpoint folder. A
+    data row is tagged by the listings read so far. When a control row with its
+    value and a smaller ``seq`` is read later, a row that ``corrects`` the
+    message follows. :func:`read_tagged` gives the messages as they stand.
     """
-    control = _as_sequence_time(read_stream_table(spark, control_source, "control_words",
-                                                  max_files_per_trigger)).withColumn("is_control", F.lit(True))
-    data = _as_sequence_time(read_stream_table(spark, data_source, "data_words",
-                                               max_files_per_trigger)).withColumn("is_control", F.lit(False))
-    shard = F.pmod(F.xxhash64("value"), F.lit(TAG_SHARDS)).cast("int").alias("shard")
-    tagged = (control.unionByName(data).select(shard, "value", "seq", "is_control", "_pos")
-              .groupBy("shard").applyInPandasWithState(
-                  _tag_shard, TAG_OUT, TAG_STATE, "append", GroupStateTimeout.EventTimeTimeout))
-    writer = tagged.writeStream.outputMode("append").foreachBatch(runner.batch_writer(output_path))
-    return runner.start(writer, checkpoint, trigger)
-
-
-def complete_control_tagging(spark: SparkSession, control_source: str, data_source: str,
-                             output_path: str) -> None:
-    """At the end of a bounded replay, tag the data rows still waiting for the control stream.
+    control = read_stream_table(spark, control_source, "control_words", max_files_per_trigger)
+    data = read_stream_table(spark, data_source, "data_words", max_files_per_trigger)
 
-    Once both inputs have ended, no control row can arrive any more, so the
-    waiting rows are tagged against all control rows, as in batch.
-    """
-    emitted = runner.read_batches(spark, output_path, TAG_OUT).select("seq")
-    control = spark.read.schema(T.StructType([T.StructField("seq", T.LongType()),
-                                              T.StructField("value", T.StringType())])).parquet(control_source)
-    data = spark.read.schema(control.schema).parquet(data_source).join(emitted, "seq", "left_anti")
-    listed = control.groupBy("value").agg(F.min("seq").alias("listed_at"))
-    runner.write_batch(pat.tag_data(data, listed), output_path, COMPLETION_BATCH)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        control = batch.where("is_control")
+        old, new = runner.write_and_split(_first_listings(control.withColumnRenamed("seq", "listed_at")),
+                                          f"{checkpoint}/listed", batch_id)
+        old = _first_listings(old)
+        old_data, new_data = runner.write_and_split(batch.where("NOT is_control").select("seq", "value"),
+                                                    f"{checkpoint}/data", batch_id)
+        tagged = pat.control_messages(control).unionByName(
+            pat.tag_data(new_data, _first_listings(old.unionByName(new))))
+        # Only listings that come before all known ones of their value can change a message.
+        sooner = (new.join(old.withColumnRenamed("listed_at", "known_at"), "value", "left")
+                  .where("known_at IS NULL OR listed_at < known_at"))
+        changed = old_data.join(sooner, "value").where("seq > listed_at AND (known_at IS NULL OR seq <= known_at)")
+        corrections = pat.tag_data(changed.select("seq", "value").distinct(), new)
+        runner.write_batch(tagged.withColumn("corrects", F.lit(False)).unionByName(
+            corrections.withColumn("corrects", F.lit(True))), output_path, batch_id)
+
+    both = control.withColumn("is_control", F.lit(True)).unionByName(data.withColumn("is_control", F.lit(False)))
+    return runner.start(both.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_tagged(spark: SparkSession, output_path: str) -> DataFrame:
+    """``seq, message`` of every row read by :func:`control_tagging_stream`, corrections applied."""
+    rows = runner.read_batches(spark, output_path, TAG_OUT)
+    corrections = rows.where("corrects").select("seq", F.col("message").alias("corrected"))
+    return (rows.where("NOT corrects").join(corrections, "seq", "left")
+            .select("seq", F.coalesce("corrected", "message").alias("message")))

@@ -1,50 +1,31 @@
 """Standing location queries over Structured Streaming.
 
-Query lines and ride events are two streams. A query takes effect from its
-arrival (``registered_at``) and sees the drop-offs that arrive at or after
-it (``ingest_time``). Queries are spread over ``shards`` keyed state groups
-by a hash of their id, and every drop-off is copied to each shard; a shard's
-state holds its queries, their best distances and the drop-offs not yet
-final. Both streams use their arrival time as event time with no delay, so
-the global watermark is the point both have read past: a drop-off is
-processed only once the query stream has passed its arrival, which makes
-the result independent of how the two streams' micro-batches interleave.
+Query lines and ride events are read as one stream. A query takes effect from
+its arrival (``registered_at``) and sees the drop-offs that arrive at or after
+it (``ingest_time``). Each micro-batch pairs its new drop-offs with all known
+queries and its new queries with the drop-offs read before. Queries and
+drop-offs are kept as tables in the checkpoint folder. No row waits for the other
+input, so every pair is made once, in the micro-batch that reads its later half.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from streamgrid import schemas
-from streamgrid.functions.geo import KM_PER_DEGREE
 from streamgrid.operators import proximity
+from streamgrid.operators.ordered import record_lows, time_bucket
 from streamgrid.sinks.keyed import KeyedTable
 from streamgrid.sources.tables import read_stream_table
 from streamgrid.streaming import runner
 
-DEFAULT_SHARDS = 4
-COMPLETION_BATCH = -1
-# Table version of the completion upsert: above every micro-batch id.
-FINAL_VERSION = 1 << 40
-
 QUERY_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
     T.StructField("registered_at", T.TimestampType()),
     T.StructField("lon", T.FloatType()),
     T.StructField("lat", T.FloatType()),
 ])
-REJECT_SCHEMA = T.StructType([
-    T.StructField("query_id", T.LongType()),
-    T.StructField("registered_at", T.TimestampType()),
-    T.StructField("line", T.StringType()),
-])
 PAIR_OUT = T.StructType([
     T.StructField("query_id", T.LongType()),
     T.StructField("ride_id", T.LongType()),
@@ -52,18 +33,7 @@ PAIR_OUT = T.StructType([
     T.StructField("ingest_time", T.TimestampType()),
     T.StructField("km", T.FloatType()),
 ])
-SHARD_STATE = T.StructType([
-    T.StructField("q_id", T.ArrayType(T.LongType())),
-    T.StructField("q_reg", T.ArrayType(T.LongType())),
-    T.StructField("q_lon", T.ArrayType(T.FloatType())),
-    T.StructField("q_lat", T.ArrayType(T.FloatType())),
-    T.StructField("q_best", T.ArrayType(T.FloatType())),
-    T.StructField("r_id", T.ArrayType(T.LongType())),
-    T.StructField("r_taxi", T.ArrayType(T.LongType())),
-    T.StructField("r_us", T.ArrayType(T.LongType())),
-    T.StructField("r_lon", T.ArrayType(T.FloatType())),
-    T.StructField("r_lat", T.ArrayType(T.FloatType())),
-])
+BEST_TABLE = "query_id long, ride_id long, taxi_id long, ingest_time timestamp, km float"
 
 
 def query_registry_stream(spark: SparkSession, source: str, queries_path: str, quarantine_path: str,
@@ -85,180 +55,65 @@ def query_registry_stream(spark: SparkSession, source: str, queries_path: str, q
     return runner.start(parsed.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def _arrays(state: GroupState):
-    if not state.exists:
-        return [np.array([], dtype=t) for t in ("int64", "int64", "float32", "float32", "float32",
-                                                 "int64", "int64", "int64", "float32", "float32")]
-    dtypes = ("int64", "int64", "float32", "float32", "float32", "int64", "int64", "int64", "float32", "float32")
-    return [np.array(list(v or []), dtype=t) for v, t in zip(state.get, dtypes)]
-
-
-def _shard_fn(report_lows: bool):
-    """State function of one shard: register queries, release final drop-offs in arrival order."""
-
-    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        q_id, q_reg, q_lon, q_lat, q_best, r_id, r_taxi, r_us, r_lon, r_lat = _arrays(state)
-        if not state.hasTimedOut:
-            rows = pd.concat(list(chunks), ignore_index=True)
-            qs = rows[rows["is_query"]]
-            if len(qs):
-                q_id = np.concatenate([q_id, qs["query_id"].to_numpy("int64")])
-                q_reg = np.concatenate([q_reg, qs["t_us"].to_numpy("int64")])
-                q_lon = np.concatenate([q_lon, qs["lon"].to_numpy("float32")])
-                q_lat = np.concatenate([q_lat, qs["lat"].to_numpy("float32")])
-                q_best = np.concatenate([q_best, np.full(len(qs), np.inf, dtype="float32")])
-            rs = rows[~rows["is_query"]]
-            if len(rs):
-                r_id = np.concatenate([r_id, rs["ride_id"].to_numpy("int64")])
-                r_taxi = np.concatenate([r_taxi, rs["taxi_id"].to_numpy("int64")])
-                r_us = np.concatenate([r_us, rs["t_us"].to_numpy("int64")])
-                r_lon = np.concatenate([r_lon, rs["end_lon"].to_numpy("float32")])
-                r_lat = np.concatenate([r_lat, rs["end_lat"].to_numpy("float32")])
-        passed_us = state.getCurrentWatermarkMs() * 1000
-        final = r_us <= passed_us if passed_us > 0 else np.zeros(len(r_us), dtype=bool)
-        out = []
-        if final.any() and len(q_id):
-            order = np.lexsort((r_id[final], r_us[final]))
-            ids, taxis, us = r_id[final][order], r_taxi[final][order], r_us[final][order]
-            lon = r_lon[final][order].astype("float64")
-            lat = r_lat[final][order].astype("float64")
-            qlat = q_lat.astype("float64")
-            dx = (lon[:, None] - q_lon.astype("float64")[None, :]) * np.cos(np.radians(qlat))[None, :]
-            dy = lat[:, None] - qlat[None, :]
-            km = (KM_PER_DEGREE * np.sqrt(dx * dx + dy * dy)).astype("float32")
-            eligible = (us[:, None] >= q_reg[None, :]) & np.isfinite(km)
-            if report_lows:
-                km_e = np.where(eligible, km, np.float32(np.inf))
-                before = np.minimum.accumulate(np.vstack([q_best[None, :], km_e]), axis=0)
-                emit = eligible & (km_e < before[:-1])
-                q_best = before[-1]
-            else:
-                emit = eligible
-            ri, qi = np.nonzero(emit)
-            if len(ri):
-                out.append(pd.DataFrame({
-                    "query_id": q_id[qi], "ride_id": ids[ri], "taxi_id": taxis[ri],
-                    "ingest_time": pd.to_datetime(us[ri], unit="us", utc=True), "km": km[ri, qi]}))
-        keep = ~final
-        r_id, r_taxi, r_us, r_lon, r_lat = r_id[keep], r_taxi[keep], r_us[keep], r_lon[keep], r_lat[keep]
-        state.update(tuple(a.tolist() for a in (q_id, q_reg, q_lon, q_lat, q_best,
-                                                r_id, r_taxi, r_us, r_lon, r_lat)))
-        if len(r_us):
-            state.setTimeoutTimestamp(max(int(r_us.min() // 1000), passed_us // 1000, 1))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-    return fn
-
-
-# Both inputs share one row layout; fields a row does not use hold 0, never
-# null, so 64-bit ids keep their integer type on the way into pandas.
-def _sharded_inputs(spark: SparkSession, rides_source: str, lines_source: str, shards: int,
-                    max_files_per_trigger: int | None) -> DataFrame:
-    lines = read_stream_table(spark, lines_source, "query_lines", max_files_per_trigger)
-    queries = (proximity.query_points(lines)
-               .withColumn("_t", F.col("registered_at")).withWatermark("_t", "0 seconds")
-               .select(F.pmod(F.xxhash64("query_id"), F.lit(shards)).cast("int").alias("shard"),
-                       F.lit(True).alias("is_query"), "_t", F.unix_micros("_t").alias("t_us"), "query_id",
-                       "lon", "lat", F.lit(0).cast("long").alias("ride_id"),
-                       F.lit(0).cast("long").alias("taxi_id"), F.lit(0.0).cast("float").alias("end_lon"),
-                       F.lit(0.0).cast("float").alias("end_lat")))
+def _arrivals(spark: SparkSession, rides_source: str, lines_source: str,
+              max_files_per_trigger: int | None) -> DataFrame:
+    """Drop-offs and accepted queries as one stream; each row has either ``drop_off`` or ``query``."""
     rides = read_stream_table(spark, rides_source, "ride_events", max_files_per_trigger)
-    ends = (proximity.drop_offs(rides.withColumn("_t", F.col("ingest_time"))
-                                .withWatermark("_t", "0 seconds"), "_t")
-            .select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-                    F.lit(False).alias("is_query"), "_t", F.unix_micros("_t").alias("t_us"),
-                    F.lit(0).cast("long").alias("query_id"), F.lit(0.0).cast("float").alias("lon"),
-                    F.lit(0.0).cast("float").alias("lat"), "ride_id", "taxi_id", "end_lon", "end_lat"))
-    return queries.unionByName(ends)
+    lines = read_stream_table(spark, lines_source, "query_lines", max_files_per_trigger)
+    ends, queries = proximity.drop_offs(rides, "ingest_time"), proximity.query_points(lines)
+    return ends.select(F.struct(*ends.columns).alias("drop_off")).unionByName(
+        queries.select(F.struct(*queries.columns).alias("query")), allowMissingColumns=True)
 
 
-def _shard_stream(spark: SparkSession, rides_source: str, lines_source: str, report_lows: bool,
-                  shards: int, max_files_per_trigger: int | None) -> DataFrame:
-    return _sharded_inputs(spark, rides_source, lines_source, shards, max_files_per_trigger).groupBy(
-        "shard").applyInPandasWithState(_shard_fn(report_lows), PAIR_OUT, SHARD_STATE, "append",
-                                        GroupStateTimeout.EventTimeTimeout)
+def _new_pairs(batch: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
+    """The pairs that a micro-batch completes."""
+    old_ends, new_ends = runner.write_and_split(
+        batch.where("drop_off IS NOT NULL").select("drop_off.*"), f"{checkpoint}/drop-offs", batch_id)
+    old_queries, new_queries = runner.write_and_split(
+        batch.where("query IS NOT NULL").select("query.*"), f"{checkpoint}/queries", batch_id)
+    return (proximity.pair_queries(new_ends, old_queries.unionByName(new_queries), "ingest_time")
+            .unionByName(proximity.pair_queries(old_ends, new_queries, "ingest_time")))
 
 
 def query_ride_distances_stream(spark: SparkSession, rides_source: str, lines_source: str, output_path: str,
-                                checkpoint: str, shards: int = DEFAULT_SHARDS,
-                                max_files_per_trigger: int | None = None, trigger: str | None = None):
+                                checkpoint: str, max_files_per_trigger: int | None = None,
+                                trigger: str | None = None):
     """Append every (query, drop-off) pair with the drop-off's arrival at or after the query's."""
-    pairs = _shard_stream(spark, rides_source, lines_source, False, shards, max_files_per_trigger)
-    writer = pairs.writeStream.outputMode("append").foreachBatch(runner.batch_writer(output_path))
-    return runner.start(writer, checkpoint, trigger)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        runner.write_batch(_new_pairs(batch, batch_id, checkpoint), output_path, batch_id)
+
+    arrivals = _arrivals(spark, rides_source, lines_source, max_files_per_trigger)
+    return runner.start(arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def nearest_taxi_stream(spark: SparkSession, rides_source: str, lines_source: str, output_path: str,
-                        checkpoint: str, table: KeyedTable | None = None, shards: int = DEFAULT_SHARDS,
+                        checkpoint: str, table: KeyedTable | None = None,
                         max_files_per_trigger: int | None = None, trigger: str | None = None):
-    """Append nearest-taxi reports in arrival order; optionally upsert the best per query into ``table``."""
-    reports = _shard_stream(spark, rides_source, lines_source, True, shards, max_files_per_trigger)
+    """Append nearest-taxi reports as drop-offs arrive; optionally upsert the best per query into ``table``.
+
+    A drop-off is reported at once if it is closer than all that precede it in
+    ``(ingest_time, ride_id)`` order and were read so far. If one that precedes
+    it is read later, :func:`read_nearest_reports` leaves out the report that it overtakes.
+    """
+    order = ["ingest_time", "ride_id", "is_new"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        runner.write_batch(batch, output_path, batch_id)
+        pairs = _new_pairs(batch, batch_id, checkpoint).where(F.col("km") < float("inf"))
+        reported = (runner.read_numbered_batches(spark, output_path, PAIR_OUT)
+                    .where(F.col(runner.BATCH) < batch_id).drop(runner.BATCH))
+        lows = record_lows(pairs.withColumn("is_new", F.lit(True)).unionByName(
+            reported.withColumn("is_new", F.lit(False))), ["query_id"], "km", order, time_bucket("ingest_time"))
+        runner.write_batch(lows.where("is_new").select(*PAIR_OUT.names), output_path, batch_id)
         if table is not None:
-            table.upsert(proximity.nearest_final(batch, "ingest_time"), batch_id)
-        batch.unpersist()
-
-    return runner.start(reports.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
-
-
-def _batch_pairs(spark: SparkSession, rides_source: str, lines_source: str,
-                 after_ms: int | None = None) -> DataFrame:
-    """Arrival-order pairs in batch; with ``after_ms`` only drop-offs that arrived after it."""
-    rides = spark.read.schema(schemas.RIDE_EVENT).parquet(rides_source)
-    if after_ms is not None:
-        rides = rides.where(F.col("ingest_time") > F.timestamp_millis(F.lit(after_ms)))
-    lines = spark.read.schema(REJECT_SCHEMA).parquet(lines_source)
-    ends = proximity.drop_offs(rides, "ingest_time")
-    return proximity.pair_queries(ends, proximity.query_points(lines), "ingest_time")
+            known = (runner.read_numbered_batches(spark, output_path, PAIR_OUT)
+                     .where(F.col(runner.BATCH) <= batch_id))
+            changed = known.where(F.col(runner.BATCH) == batch_id).select("query_id").distinct()
+            table.upsert(proximity.nearest_final(known.join(changed, "query_id", "left_semi"), "ingest_time"), batch_id)
 
+    arrivals = _arrivals(spark, rides_source, lines_source, max_files_per_trigger)
+    return runner.start(arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
 
-def _undecided_after(watermark_ms: int | None) -> int | None:
-    """Drop-offs at or before the final watermark were all released by the stream; a
-    margin of one minute keeps the completion safe, and the anti-join removes overlap."""
-    return None if watermark_ms is None else watermark_ms - 60_000
 
-
-def complete_query_ride_distances(spark: SparkSession, rides_source: str, lines_source: str,
-                                  output_path: str, watermark_ms: int | None = None) -> None:
-    """At the end of a bounded replay, pair the drop-offs still waiting for the query stream.
-
-    Only drop-offs that arrived after the final watermark (less a margin) are
-    paired again; those already emitted are removed by an anti-join.
-    """
-    after = _undecided_after(watermark_ms)
-    emitted = runner.read_batches(spark, output_path, PAIR_OUT).select("query_id", "ride_id", "ingest_time")
-    if after is not None:
-        emitted = emitted.where(F.col("ingest_time") > F.timestamp_millis(F.lit(after)))
-    rest = _batch_pairs(spark, rides_source, lines_source, after).join(
-        emitted.distinct(), ["query_id", "ride_id", "ingest_time"], "left_anti")
-    runner.write_batch(rest.select(*PAIR_OUT.names), output_path, COMPLETION_BATCH)
-
-
-def complete_nearest_taxi(spark: SparkSession, rides_source: str, lines_source: str, output_path: str,
-                          table: KeyedTable | None = None, watermark_ms: int | None = None) -> None:
-    """At the end of a bounded replay, report from the drop-offs still waiting for the query stream.
-
-    The undecided drop-offs are scanned for record lows starting from each
-    query's best distance so far (its smallest emitted report), so earlier
-    drop-offs are never paired again.
-    """
-    after = _undecided_after(watermark_ms)
-    emitted = runner.read_batches(spark, output_path, PAIR_OUT)
-    pairs = _batch_pairs(spark, rides_source, lines_source, after)
-    if after is not None:
-        before = emitted.where(F.col("ingest_time") <= F.timestamp_millis(F.lit(after)))
-        seeds = (before.groupBy("query_id").agg(F.min("km").alias("km"))
-                 .select("query_id", F.lit(None).cast("long").alias("ride_id"),
-                         F.lit(None).cast("long").alias("taxi_id"),
-                         F.timestamp_millis(F.lit(after)).alias("ingest_time"), "km"))
-        pairs = pairs.unionByName(seeds)
-    reports = proximity.nearest_reports(pairs, "ingest_time").where(F.col("ride_id").isNotNull())
-    rest = reports.join(emitted.select("query_id", "ride_id"), ["query_id", "ride_id"], "left_anti")
-    runner.write_batch(rest.select(*PAIR_OUT.names), output_path, COMPLETION_BATCH)
-    if table is not None:
-        final = proximity.nearest_final(runner.read_batches(spark, output_path, PAIR_OUT), "ingest_time")
-        table.upsert(final, FINAL_VERSION)
+def read_nearest_reports(spark: SparkSession, output_path: str) -> DataFrame:
+    """The reports of :func:`nearest_taxi_stream` in arrival order, whatever its micro-batches were."""
+    return proximity.nearest_reports(runner.read_batches(spark, output_path, PAIR_OUT), "ingest_time")

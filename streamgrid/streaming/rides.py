@@ -5,8 +5,8 @@ event time carries a 60-second watermark. Window counts run in append mode,
 so each window is emitted once, when the watermark passes its end; rows
 arriving for an already closed window are dropped (and reported by
 ``streamgrid.operators.lateness``). When a bounded replay has read all of
-its input, :func:`complete_cell_window_counts` and :func:`complete_popular_places` emit the windows that are still open,
-with their full counts, as a final batch.
+its input, :func:`complete_cell_window_counts` and :func:`complete_popular_places`
+write the windows that are still open. :func:`read_windows` reads either output.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from streamgrid.sources.tables import read_stream_table
 from streamgrid.streaming import runner
 
 WATERMARK_DELAY = "60 seconds"
-COMPLETION_BATCH = -1
 
 CELL_COUNT_SCHEMA = T.StructType([
     T.StructField("cell", T.IntegerType()),
@@ -112,40 +111,52 @@ def popular_places_stream(spark: SparkSession, source: str, output_path: str, ch
     return runner.start(writer, checkpoint, trigger)
 
 
-def _open_window_counts(spark: SparkSession, source: str, emitted: DataFrame,
-                        watermark_ms: int | None) -> DataFrame:
-    """Batch counts of the windows a finished replay never emitted."""
+def _open_window_counts(spark: SparkSession, source: str, watermark_ms: int) -> DataFrame:
+    """Batch counts of the windows that the watermark has not passed yet."""
     rides = spark.read.schema(schemas.RIDE_EVENT).parquet(source)
+    earliest = F.timestamp_millis(F.lit(watermark_ms)) - F.expr(f"INTERVAL {ride_ops.WINDOW}")
     cells = ride_ops.event_cells(ride_ops.cleanse(rides)).select("event_time", "cell", "is_start")
-    if watermark_ms is not None:
-        earliest = F.timestamp_millis(F.lit(watermark_ms)) - F.expr(f"INTERVAL {ride_ops.WINDOW}")
-        cells = cells.where(F.col("event_time") >= earliest)
-    counts = ride_ops.window_counts(cells)
-    keys = ["cell", "is_start", "window_end_ms"]
-    return counts.join(emitted.select(*keys), keys, "left_anti")
+    return ride_ops.window_counts(cells.where(F.col("event_time") >= earliest)).where(
+        F.col("window_end_ms") > watermark_ms)
 
 
-def complete_cell_window_counts(spark: SparkSession, source: str, output_path: str,
-                                watermark_ms: int | None) -> None:
-    """At the end of a bounded replay, emit the still-open windows with their full counts."""
-    emitted = runner.read_batches(spark, output_path, CELL_COUNT_SCHEMA)
-    rest = _open_window_counts(spark, source, emitted, watermark_ms)
-    runner.write_batch(rest.select(*CELL_COUNT_SCHEMA.names), output_path, COMPLETION_BATCH)
+def complete_cell_window_counts(spark: SparkSession, source: str, output_path: str, checkpoint: str) -> None:
+    """At the end of the input, write the still-open windows with their counts so far.
+
+    The stream may resume later and be completed again: :func:`read_windows` gives each window once.
+    """
+    last, watermark_ms = runner.last_batch(spark, checkpoint)
+    rest = _open_window_counts(spark, source, watermark_ms)
+    runner.write_batch(rest.select(*CELL_COUNT_SCHEMA.names), output_path, _completion_after(last))
 
 
-def complete_popular_places(spark: SparkSession, source: str, output_path: str,
-                            watermark_ms: int | None, index_folder: str | None = None,
+def complete_popular_places(spark: SparkSession, source: str, output_path: str, checkpoint: str,
+                            index_folder: str | None = None,
                             transport_factory: Callable[[], Callable[[str], None]] | None = None,
                             threshold: int = ride_ops.POPULAR_THRESHOLD) -> None:
-    """At the end of a bounded replay, emit the still-open popular windows and index them."""
-    emitted = runner.read_batches(spark, output_path, POPULAR_SCHEMA)
-    emitted_keys = emitted.select(
-        (F.floor((F.col("lon").cast("double") + 74.25) * 512)
-         + 288 * F.floor((F.col("lat").cast("double") - 40.5) * 512)).cast("int").alias("cell"),
-        "is_start", "window_end_ms")
-    rest = ride_ops.popular(_open_window_counts(spark, source, emitted_keys, watermark_ms), threshold)
-    runner.write_batch(rest, output_path, COMPLETION_BATCH)
+    """At the end of the input, write the still-open popular windows and index them."""
+    last, watermark_ms = runner.last_batch(spark, checkpoint)
+    completion = _completion_after(last)
+    runner.write_batch(ride_ops.popular(_open_window_counts(spark, source, watermark_ms), threshold),
+                       output_path, completion)
+    rest = (runner.read_numbered_batches(spark, output_path, POPULAR_SCHEMA)
+            .where(F.col(runner.BATCH) == completion).drop(runner.BATCH))
     if index_folder:
-        search_index.write_bulk_files(docs.bulk_rows(rest), f"{index_folder}/batch=final", mode="overwrite")
+        search_index.write_bulk_files(docs.bulk_rows(rest), f"{index_folder}/batch={completion}", mode="overwrite")
     if transport_factory:
         search_index.send_bulk(docs.bulk_rows(rest), transport_factory, batch_size=1)
+
+
+def _completion_after(batch_id: int) -> int:
+    """Completions have negative batch ids, the latest the smallest."""
+    return -batch_id - 2
+
+
+def read_windows(spark: SparkSession, output_path: str, schema: T.StructType) -> DataFrame:
+    """The windows of a stream, each once: as the stream closed it, else as the latest completion left it."""
+    values = [c for c in ("window_start", "window_end", "cnt") if c in schema.names]
+    keys = [c for c in schema.names if c not in values]
+    batch = F.col(runner.BATCH)
+    rows = runner.read_numbered_batches(spark, output_path, schema)
+    latest = F.max_by(F.struct(*values), F.when(batch >= 0, F.lit((1 << 63) - 1)).otherwise(-batch))
+    return rows.groupBy(*keys).agg(latest.alias("_row")).select(*keys, "_row.*").select(*schema.names)

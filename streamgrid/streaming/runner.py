@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +53,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def read_numbered_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows written by :func:`write_batch` with their batch id in ``_batch`` (empty if none yet)."""
+    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written by :func:`write_batch`, without the batch column (empty if none yet)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-    return spark.read.schema(full).parquet(path).drop(BATCH)
+    return read_numbered_batches(spark, path, schema).drop(BATCH)
+
+
+def write_and_split(df: DataFrame, path: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Write a micro-batch's rows to a table of everything seen; return the rows seen before and the new ones.
+
+    Later batches are left out of both, so a replayed micro-batch sees what it saw the first time.
+    """
+    write_batch(df, path, batch_id)
+    seen = read_numbered_batches(df.sparkSession, path, df.schema)
+    return seen.where(F.col(BATCH) < batch_id).drop(BATCH), seen.where(F.col(BATCH) == batch_id).drop(BATCH)
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -68,13 +82,15 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def final_watermark_ms(query: StreamingQuery) -> int | None:
-    """The last event-time watermark a finished query reported, in epoch milliseconds."""
-    for progress in reversed(query.recentProgress):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            return int(datetime.fromisoformat(mark.replace("Z", "+00:00")).timestamp() * 1000)
-    return None
+def last_batch(spark: SparkSession, checkpoint: str) -> tuple[int, int]:
+    """Id and event-time watermark (epoch milliseconds) of the last micro-batch in ``checkpoint``; -1 and 0 if none."""
+    if not path_exists(spark, f"{checkpoint}/offsets"):
+        return -1, 0
+    mark = F.get_json_object("value", "$.batchWatermarkMs").cast("long")
+    last = (spark.read.text(f"{checkpoint}/offsets").select(F.col("_metadata.file_name").cast("long").alias("id"),
+                                                            mark.alias("mark"))
+            .where("mark IS NOT NULL").agg(F.max(F.struct("id", "mark")).alias("last")).first()["last"])
+    return (last["id"], last["mark"]) if last else (-1, 0)
 
 
 def run_with_restarts(start_query: Callable[[], StreamingQuery], attempts: int = 20,

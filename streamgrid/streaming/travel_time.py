@@ -133,6 +133,9 @@ def travel_time_stream(spark: SparkSession, source: str, output_path: str, check
     return runner.start(writer, checkpoint, trigger)
 
 
+MODEL_TABLE = "cell int, sector int, n long, slope double, intercept double"
+
+
 def travel_time_model_table_upsert(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
                                    max_files_per_trigger: int | None = None, trigger: str | None = None):
     """Keep the least-squares model per ``(cell, sector)`` as streaming aggregate state.

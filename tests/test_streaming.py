@@ -60,7 +60,7 @@ def test_running_totals_stream_equals_batch_across_a_restart(spark):
 
 def test_keyed_totals_table_is_upserted_in_place(spark):
     src = FileStream(spark, schemas.KEY_VALUE)
-    table, ck = KeyedTable(scratch("tbl") + "/t", ["key"]), scratch("ck")
+    table, ck = KeyedTable(scratch("tbl") + "/t", ["key"], "key string, total long"), scratch("ck")
     src.add([(1, "a", 1), (2, "b", None)])
     src.add([(3, "a", 5)])
     sp.keyed_totals_update_stream(spark, src.folder, table, ck, max_files_per_trigger=1)
@@ -82,8 +82,7 @@ def test_control_tagging_does_not_depend_on_stream_interleaving(spark):
     sp.control_tagging_stream(spark, c_src.folder, d_src.folder, out, ck, max_files_per_trigger=1)
     c_src.add(control)
     sp.control_tagging_stream(spark, c_src.folder, d_src.folder, out, ck, max_files_per_trigger=1)
-    sp.complete_control_tagging(spark, c_src.folder, d_src.folder, out)
-    got = sorted(tuple(r) for r in runner.read_batches(spark, out, sp.TAG_OUT).collect())
+    got = sorted(tuple(r) for r in sp.read_tagged(spark, out).collect())
     expected = sorted(tuple(r) for r in patterns.control_tagging(
         spark.createDataFrame(control + [(0, "warmup")], schemas.SEQ_VALUE),
         spark.createDataFrame(data, schemas.SEQ_VALUE)).collect())
@@ -115,9 +114,9 @@ def test_sliding_window_counts_with_late_rows(spark, batches, expected):
             rows.append(ride(n, True, minute(m), minute(100 + b)))
         src.add(rows)
     out, ck = scratch("out") + "/t", scratch("ck")
-    q = sr.cell_window_counts_stream(spark, src.folder, out, ck, max_files_per_trigger=1)
-    sr.complete_cell_window_counts(spark, src.folder, out, runner.final_watermark_ms(q))
-    rows = runner.read_batches(spark, out, sr.CELL_COUNT_SCHEMA).collect()
+    sr.cell_window_counts_stream(spark, src.folder, out, ck, max_files_per_trigger=1)
+    sr.complete_cell_window_counts(spark, src.folder, out, ck)
+    rows = sr.read_windows(spark, out, sr.CELL_COUNT_SCHEMA).collect()
     base = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     got = {(r["window_end_ms"] - base) // 60_000: r["cnt"] for r in rows if (r["window_end_ms"] - base) // 60_000 <= 20}
     assert got == expected
@@ -142,15 +141,12 @@ def test_nearest_taxi_stream_equals_arrival_order_batch(spark):
     r_src.add(sorted(rides, key=lambda r: r[-1])[40:])
     q_src.add(lines[:1])
     out, ck = scratch("out") + "/t", scratch("ck")
-    table = KeyedTable(scratch("tbl") + "/t", ["query_id"])
-    sq.nearest_taxi_stream(spark, r_src.folder, q_src.folder, out, ck, table=table, shards=3, max_files_per_trigger=1)
+    table = KeyedTable(scratch("tbl") + "/t", ["query_id"], sq.BEST_TABLE)
+    sq.nearest_taxi_stream(spark, r_src.folder, q_src.folder, out, ck, table=table, max_files_per_trigger=1)
     q_src.add(lines[1:4])
     q_src.add(lines[4:])
-    q = sq.nearest_taxi_stream(spark, r_src.folder, q_src.folder, out, ck, table=table, shards=3,
-                               max_files_per_trigger=1)
-    sq.complete_nearest_taxi(spark, r_src.folder, q_src.folder, out, table=table,
-                             watermark_ms=runner.final_watermark_ms(q))
-    got = sorted(tuple(r) for r in runner.read_batches(spark, out, sq.PAIR_OUT).collect())
+    sq.nearest_taxi_stream(spark, r_src.folder, q_src.folder, out, ck, table=table, max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in sq.read_nearest_reports(spark, out).collect())
     ends = proximity.drop_offs(spark.createDataFrame(rides, schemas.RIDE_EVENT), "ingest_time")
     queries = proximity.query_points(spark.createDataFrame(lines, schemas.QUERY_LINE))
     pairs = proximity.pair_queries(ends, queries, "ingest_time")
@@ -181,3 +177,47 @@ def test_topic_decoding_resumes_without_loss_or_duplicates(spark, sf001):
     assert bad.count() + got.count() == len(messages)
     assert bad.select("topic_partition", "msg_offset").distinct().count() == bad.count()
     assert got.where(F.col("ride_id").isNull()).count() == 0
+
+
+def test_drop_offs_that_arrive_together_pair_across_micro_batches(spark):
+    # One arrival time for everything; the closer drop-off with the smaller id is read last.
+    at = minute(0)
+    rides = [ride(5, False, at, at, lon=-74.02), ride(7, False, at, at, lon=-74.03), ride(2, False, at, at, lon=-74.01)]
+    lines = [(q, at, "-74.0, 40.7") for q in (1, 2, 3)]
+    r_src, q_src = FileStream(spark, schemas.RIDE_EVENT), FileStream(spark, schemas.QUERY_LINE)
+    pairs, pairs_ck, reports, reports_ck = (scratch(name) + "/t" for name in ("pairs", "ck", "reports", "ck"))
+    for one_ride, line in zip(rides, lines):
+        r_src.add([one_ride])
+        q_src.add([line])
+        sq.query_ride_distances_stream(spark, r_src.folder, q_src.folder, pairs, pairs_ck, max_files_per_trigger=1)
+        sq.nearest_taxi_stream(spark, r_src.folder, q_src.folder, reports, reports_ck, max_files_per_trigger=1)
+    got = sorted((r["query_id"], r["ride_id"]) for r in runner.read_batches(spark, pairs, sq.PAIR_OUT).collect())
+    assert got == [(q, r) for q in (1, 2, 3) for r in (2, 5, 7)]
+    assert sorted((r["query_id"], r["ride_id"]) for r in sq.read_nearest_reports(spark, reports).collect()) == [
+        (1, 2), (2, 2), (3, 2)]
+
+
+def test_windows_appear_once_when_a_completed_stream_resumes(spark):
+    src = FileStream(spark, schemas.RIDE_EVENT)
+    out, ck = scratch("out") + "/t", scratch("ck")
+    n = 0
+    for minutes in ([1, 7], [8], [59], []):
+        if minutes:
+            src.add([ride(n + i, True, minute(m), minute(100 + n)) for i, m in enumerate(minutes)])
+            n += len(minutes)
+        sr.cell_window_counts_stream(spark, src.folder, out, ck, max_files_per_trigger=1)
+        sr.complete_cell_window_counts(spark, src.folder, out, ck)
+    base = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    rows = sr.read_windows(spark, out, sr.CELL_COUNT_SCHEMA).collect()
+    assert sorted(((r["window_end_ms"] - base) // 60_000, r["cnt"]) for r in rows) == [
+        (5, 1), (10, 3), (15, 3), (20, 2), (60, 1), (65, 1), (70, 1)]
+
+
+def test_late_lines_still_count(spark):
+    src = FileStream(spark, schemas.TEXT_LINE)
+    out, ck = scratch("out") + "/t", scratch("ck")
+    src.add([(1, minute(60), "a b")])
+    src.add([(2, minute(0), "a"), (3, minute(60), "a")])
+    sp.word_count_stream(spark, src.folder, out, ck, max_files_per_trigger=1)
+    got = sorted((r["window_start"], r["word"], r["cnt"]) for r in sp.read_word_counts(spark, out).collect())
+    assert [(w, c) for _, w, c in got] == [("a", 1), ("a", 2), ("b", 1)]

@@ -104,10 +104,10 @@ TAG_OUT = T.StructType([
     T.StructField("message", T.StringType()),
     T.StructField("corrects", T.BooleanType()),
 ])
-
-
-def _first_listings(control: DataFrame) -> DataFrame:
-    return control.groupBy("value").agg(F.min("listed_at").alias("listed_at"))
+LISTED = T.StructType([
+    T.StructField("value", T.StringType()),
+    T.StructField("listed_at", T.LongType()),
+])
 
 
 def control_tagging_stream(spark: SparkSession, control_source: str, data_source: str, output_path: str,
@@ -124,21 +124,23 @@ def control_tagging_stream(spark: SparkSession, control_source: str, data_source
     data = read_stream_table(spark, data_source, "data_words", max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        control = batch.where("is_control")
-        old, new = runner.write_and_split(_first_listings(control.withColumnRenamed("seq", "listed_at")),
-                                          f"{checkpoint}/listed", batch_id)
-        old = _first_listings(old)
-        old_data, new_data = runner.write_and_split(batch.where("NOT is_control").select("seq", "value"),
-                                                    f"{checkpoint}/data", batch_id)
-        tagged = pat.control_messages(control).unionByName(
-            pat.tag_data(new_data, _first_listings(old.unionByName(new))))
-        # Only listings that come before all known ones of their value can change a message.
-        sooner = (new.join(old.withColumnRenamed("listed_at", "known_at"), "value", "left")
-                  .where("known_at IS NULL OR listed_at < known_at"))
-        changed = old_data.join(sooner, "value").where("seq > listed_at AND (known_at IS NULL OR seq <= known_at)")
-        corrections = pat.tag_data(changed.select("seq", "value").distinct(), new)
+        batch.persist()
+        control, data = batch.where("is_control"), batch.where("NOT is_control").select("seq", "value")
+        runner.write_batch(control.groupBy("value").agg(F.min("seq").alias("listed_at")),
+                           f"{checkpoint}/listed", batch_id)
+        earlier, _ = runner.write_and_split(data, f"{checkpoint}/data", batch_id)
+        before = F.col(runner.BATCH) < batch_id
+        listed = (runner.read_numbered_batches(batch.sparkSession, f"{checkpoint}/listed", LISTED)
+                  .where(F.col(runner.BATCH) <= batch_id).groupBy("value")
+                  .agg(F.min("listed_at").alias("listed_at"), F.min(F.when(before, F.col("listed_at"))).alias("known_at")))
+        tagged = pat.control_messages(control).unionByName(pat.tag_data(data, listed.drop("known_at")))
+        # Only a listing before all known ones of its value can change a message.
+        sooner = listed.where("known_at IS NULL OR listed_at < known_at")
+        overtaken = earlier.join(sooner, "value").where("seq > listed_at AND (known_at IS NULL OR seq <= known_at)")
+        corrections = overtaken.select("seq", F.concat(F.lit(pat.CONTROLLED_PREFIX), "value").alias("message")).distinct()
         runner.write_batch(tagged.withColumn("corrects", F.lit(False)).unionByName(
             corrections.withColumn("corrects", F.lit(True))), output_path, batch_id)
+        batch.unpersist()
 
     both = control.withColumn("is_control", F.lit(True)).unionByName(data.withColumn("is_control", F.lit(False)))
     return runner.start(both.writeStream.foreachBatch(write), checkpoint, trigger)

@@ -74,7 +74,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that occurred before, exactly or but for one word."""
+    """Every document without the lines that occurred before, exactly or but for a few words."""
     return (drop_repeated_lines(table(spark, data_dir, "documents"))
             .select("doc_id", "n_lines", "n_removed", "text"))
 

@@ -1,23 +1,28 @@
-"""Removal of lines that already occurred in a corpus, exactly or but for one word.
-
-Each line emits all its variants with one word left out as hashed keys, and
-lines with a common key are one edit apart: with the same gap they differ in
-that word, and a whole line that equals another's variant lacks one word. The
-earliest line of a key is kept.
-
-Two lines that differ in one word agree in their first or in their last half.
-So only lines that share a half with a different line emit variants at all.
+"""Removal of lines that already occurred in a corpus, exactly or but for a few words.
+
+How many words may differ grows with the length of a line. An edit touches at
+most two of a line's pairs of neighbouring words, so of two lines that are
+``k`` edits apart, the ``2 k + 1`` pairs that come first in any common order
+have one in common. Rare pairs come first here: few lines share them by
+chance. Lines that share one are compared word by word, first with the
+earliest of those that have the pair, then, if that one differs, with the rest.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgrid.llm.storage import stored
 
 KEY = ["key", "more_key"]  # together 128 bits
-BLOCK = 64  # words; a variant is hashed from its block and the hashes of what stands before and after
+BUCKETS = 1 << 16  # of words, to tell frequent from rare ones
+HASH_BITS = 40  # of a word; its frequency takes the bits from RANK_BIT on
+RANK_BIT = 44
+LAST_PAIR = 2**63 - 1  # stands behind all pairs, so lines of few different words have one in common as well
+CHARACTERS = 0xD7FF  # below the surrogates
 BROADCAST_ROWS = 1_000_000
 
 
@@ -36,92 +41,93 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("more_key"))
 
 
-def _halves(words: Column) -> Column:
-    """Keys of which two lines share at least one if a single word sets them apart.
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
-    For lines of n and n + 1 words and for two of n + 1, half of the shorter one's words are compared.
-    """
-    keys = []
-    for longer in (0, 1):
-        size = F.size(words) + longer
-        half = F.floor((size - 1) / 2).cast("int")
-        keys += [F.xxhash64(F.lit(0), size, F.slice(words, F.lit(1), half)),
-                 F.xxhash64(F.lit(1), size, F.slice(words, F.size(words) - half + 1, half))]
-    return F.array(*keys)
-
-
-def _variants(texts: DataFrame) -> DataFrame:
-    """``variant, whole, id``: keys of each line with one word left out, and of the whole line."""
-    def left_out(block: Column, i: Column) -> Column:
-        return F.concat(F.slice(block, F.lit(1), i - 1), F.slice(block, i + 1, F.lit(BLOCK)))
-
-    size = F.size("words")
-    blocks = texts.select("id", "words", size.alias("size"),
-                          F.explode(F.sequence(F.lit(0), size, F.lit(BLOCK))).alias("at"))
-    blocks = blocks.select(
-        "id", "size", "at", F.slice("words", F.col("at") + 1, F.lit(BLOCK)).alias("block"),
-        F.xxhash64(F.slice("words", F.lit(1), F.col("at"))).alias("before"),
-        F.xxhash64(F.slice("words", F.col("at") + BLOCK + 1, size)).alias("after"),
-        F.xxhash64(F.slice("words", F.col("at") + BLOCK, size)).alias("after_less"))
-    gaps = blocks.where("size(block) > 0").select("*", F.explode(F.sequence(F.lit(1), F.size("block"))).alias("i"))
-    rest = left_out(F.col("block"), F.col("i"))
-    context = ["at", "before", "after"]
-    keys = F.array(F.xxhash64(F.lit("same gap"), "size", "i", *context, rest),
-                   F.xxhash64(F.lit("one less"), F.col("size") - 1, *context, rest))
-    whole = F.xxhash64(F.lit("one less"), "size", "at", "before", "after_less", F.slice("block", F.lit(1), F.lit(BLOCK - 1)))
-    return (gaps.select(F.explode(keys).alias("variant"), F.lit(False).alias("whole"), "id")
-            .unionByName(blocks.select(whole.alias("variant"), F.lit(True).alias("whole"), "id")))
-
-
-def _common(one: Column, other: Column) -> Column:
-    """Number of equal words at the start of both."""
-    differ = F.array_position(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), False)
-    return F.when(differ == 0, F.least(F.size(one), F.size(other))).otherwise(differ - 1)
-
-
-def _near(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keys of the lines that an earlier line resembles but for one word."""
-    halves = keys.where("halves IS NOT NULL").select("key", F.explode("halves").alias("half"))
-    shared = _small(halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-                    .where("low != high").select("half"), "shared-halves")
-    open_keys = _small(halves.join(shared, "half").select("key").distinct(), "open-lines")
+
+def _frequencies(lines: DataFrame) -> bytes:
+    """For each bucket of words, the logarithm of its count in a sixteenth of the lines."""
+    words = lines.where("key % 16 = 0").select(F.explode(F.split("line", " ")).alias("word"))
+    ranks = bytearray(BUCKETS)
+    for bucket, count in words.groupBy(_bucket(F.col("word"))).count().collect():
+        ranks[bucket] = min(127, int(4 * math.log2(count + 1)))
+    return bytes(ranks)
+
+
+def _rare_pairs(words: Column, frequencies: bytes, words_per_edit: int) -> Column:
+    """The pairs of neighbouring words of which two alike lines share at least one."""
+    mask = (1 << HASH_BITS) - 1
+
+    def ranked(word: Column) -> Column:
+        rank = F.ascii(F.substring(F.lit(frequencies), _bucket(word) + 1, F.lit(1)).cast("string")).cast("long")
+        return F.shiftleft(rank, RANK_BIT).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS))
+
+    values = F.transform(words, ranked)
+    pairs = F.zip_with(F.slice(values, F.lit(1), F.size(words) - 1), F.slice(values, F.lit(2), F.size(words)),
+                       lambda a, b: a + b + a.bitwiseAND(F.lit(mask)) * 2)
+    edits = F.floor(F.size(words) / words_per_edit).cast("int")
+    return F.slice(F.concat(F.sort_array(F.array_distinct(pairs)), F.array(F.lit(LAST_PAIR))), F.lit(1), 2 * edits + 1)
+
+
+def _as_characters(words: Column, known: Column) -> Column:
+    """A string with one character for each word, its place in ``known``."""
+    places = F.transform(words, lambda w: F.lpad(F.hex(F.array_position(known, w) % CHARACTERS + 1), 4, "0"))
+    return F.decode(F.unhex(F.array_join(places, "")), "UTF-16BE")
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, words_per_edit: int) -> DataFrame:
+    """Each ``id`` of ``pairs`` that is few enough edits away from an ``earlier`` line."""
+    both = (pairs.distinct().join(texts.select("id", "words"), "id")
+            .join(texts.select(F.col("id").alias("earlier"), F.col("words").alias("other")), "earlier"))
+    edits = F.floor(F.least(F.size("words"), F.size("other")) / words_per_edit).cast("int")
+    known = F.array_union("words", "other")
+    close = both.where((F.size(F.array_except("words", "other")) <= edits) & (F.size(F.array_except("other", "words")) <= edits))
+    distance = F.levenshtein(_as_characters(F.col("words"), known), _as_characters(F.col("other"), known))
+    return close.where(distance <= edits).select("id").distinct()
+
+
+def _near(lines: DataFrame, keys: DataFrame, frequencies: bytes, words_per_edit: int) -> DataFrame:
+    """Keys of the lines that resemble an earlier line without being equal to it."""
+    pairs = keys.where("pairs IS NOT NULL").select("key", F.explode("pairs").alias("pair"))
+    shared = _small(pairs.groupBy("pair").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                    .where("low != high").select("pair"), "shared-pairs")
+    open_keys = _small(pairs.join(shared, "pair").select("key").distinct(), "open-lines")
     texts = lines.join(open_keys, "key", "left_semi").groupBy(*KEY).agg(F.min("place").alias("first"), F.first("line").alias("line"))
     texts = stored(texts.select(F.monotonically_increasing_id().alias("id"), *KEY, "first",
                                 F.split("line", " ").alias("words")), "line-texts")
-    variants = stored(_variants(texts), "line-variants")
-    common = _small(variants.groupBy("variant").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                    .where("low != high").select("variant"), "shared-variants")
-    members = stored(variants.join(common, "variant").join(texts.select("id", "first"), "id"), "alike-lines")
-    member = F.struct("first", "id")
-    earliest = members.groupBy("variant").agg(F.min(F.when(~F.col("whole"), member)).alias("gap"),
-                                              F.min(F.when(F.col("whole"), member)).alias("line"))
-    # A whole line is alike to those that lack nothing but the word left out, others to those with the same gap.
-    partner = F.when(F.col("line").isNotNull() & ~F.col("whole"), F.col("line")).otherwise(F.col("gap"))
-    links = (members.join(earliest, "variant").withColumn("partner", partner)
-             .where(F.col("partner.first") < F.col("first")).select("id", F.col("partner.id").alias("earlier")).distinct())
-    pairs = (links.join(texts.select("id", *KEY, "words"), "id")
-             .join(texts.select(F.col("id").alias("earlier"), F.col("words").alias("other")), "earlier"))
-    ends = _common(F.reverse("words"), F.reverse("other"))
-    return pairs.where(_common(F.col("words"), F.col("other")) + ends >= F.greatest(F.size("words"), F.size("other")) - 1
-                       ).select(*KEY).distinct()
-
-
-def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 10) -> DataFrame:
+    members = stored(texts.select("id", "first", F.size("words").alias("size"),
+                                  F.explode(_rare_pairs(F.col("words"), frequencies, words_per_edit)).alias("pair"))
+                     .join(shared, "pair"), "pair-lines")
+    heads = members.groupBy("pair").agg(F.min(F.struct("first", "id")).alias("head"))
+    with_head = members.join(heads, "pair").where("id != head.id").select("id", F.col("head.id").alias("earlier"))
+    near = stored(_alike(with_head, texts, words_per_edit), "near-heads")
+    rest = members.join(near, "id", "left_anti").join(heads, "pair").where("id != head.id")
+    others = members.select("pair", F.col("id").alias("earlier"), F.col("first").alias("before"), F.col("size").alias("length"))
+    among = (rest.join(others, "pair").where((F.col("before") < F.col("first")) & (F.col("earlier") != F.col("head.id"))
+                                             & (F.abs(F.col("size") - F.col("length")) * words_per_edit <= F.least("size", "length")))
+             .select("id", "earlier"))
+    return near.unionByName(_alike(among, texts, words_per_edit)).join(texts, "id").select(*KEY)
+
+
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words_per_edit: int = 10) -> DataFrame:
     """``docs`` without the lines that resemble an earlier one, with ``n_lines`` and ``n_removed``.
 
     Earlier means a smaller id, or the same document and a smaller line
     number; lines are judged on the input. Spaces around a line don't count.
-    Lines of ``min_words`` or more are also alike if one word is replaced,
-    missing or added; words stand between single spaces. Blank lines
-    stay and aren't counted. A null text stays null, a null id sorts last, and
+    Lines are also alike if few words are replaced, missing or added: one for
+    each full ``words_per_edit`` words of the shorter line, so lines with fewer
+    words must be equal. Words stand between single spaces. Blank lines stay
+    and aren't counted. A null text stays null, a null id sorts last, and
     repeated rows don't count as earlier than each other. Columns named
     ``n_lines`` and ``n_removed`` are replaced; an empty table gives an empty
     result.
     """
     lines = _lines(docs, doc_id, text)
     words = F.split("line", " ")
-    keys = stored(lines.select("place", *KEY, F.when(F.size(words) >= min_words, _halves(words)).alias("halves")), "lines")
-    near = _small(_near(lines, keys), "near-lines").withColumn("near", F.lit(True))
+    frequencies = _frequencies(lines)
+    pairs = F.when(F.size(words) >= words_per_edit, _rare_pairs(words, frequencies, words_per_edit))
+    keys = stored(lines.select("place", *KEY, pairs.alias("pairs")), "lines")
+    near = _small(_near(lines, keys, frequencies, words_per_edit), "near-lines").withColumn("near", F.lit(True))
     first = keys.groupBy(*KEY).agg(F.min("place").alias("first"))
     judged = keys.select("place", *KEY).join(first, KEY).join(near, KEY, "left")
     repeated = F.coalesce("near", F.lit(False)) | (F.col("place") != F.col("first"))

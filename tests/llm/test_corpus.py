@@ -78,6 +78,21 @@ def test_repeated_lines(spark, empty):
     assert drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_allow_more_edits_in_longer_lines(spark):
+    words = sentence(11, 45)
+    changed = words.split()
+    changed[3], changed[20] = "one", "two"
+    del changed[30]
+    further = [*changed[:40], "three", "four", *changed[40:]]
+    same = " ".join(["so"] * 20)
+    rows = [(1, words), (2, " ".join(changed)), (3, " ".join(further[:8] + ["five", "six"] + further[8:])),
+            (4, sentence(12, 9)), (5, sentence(12, 9).rsplit(" ", 1)[0] + " other"), (6, same), (7, same + " so so")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").collect()
+    assert sorted(r["doc_id"] for r in got) == [2, 3, 7]
+    strict = drop_repeated_lines(spark.createDataFrame(rows[:3], "doc_id long, text string"), words_per_edit=20)
+    assert strict.where("n_removed > 0").count() == 0
+
+
 def test_edit_distance_matches_the_plain_table():
     draw = random.Random(3)
     for _ in range(200):

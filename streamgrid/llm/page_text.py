@@ -1,7 +1,7 @@
 """The main text of web pages, by two passes over their text blocks.
 
 The first pass decides the clear cases: a block in a menu, form, advert or the
-like, or one that is mostly links, is left out; a long one with many stop
+like, or one outside a marked article that is mostly links, is left out; a long one with many stop
 words belongs to the article. The second pass gives every block that is still
 open, mostly short ones, the label of its nearest decided neighbours in the
 same part of the page.
@@ -44,6 +44,8 @@ disclaimer disqus footer login masthead menu modal nav navbar navigation newslet
 pagination popup promo promotion related reply replies respond share sharing sidebar signup social sponsor sponsored
 subscribe toolbar widget
 """.split())
+# Names of parts whose article elements aren't the page's own article; "has-comments" isn't one.
+FOREIGN_NAME = re.compile(r"(?<!\S)(comments?|disqus|related|reply|replies|respond)(?![a-z])")
 NAME = re.compile(r"[a-z]+")
 
 
@@ -61,6 +63,7 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parts: list[tuple[str, int, bool | None]] = [("body", 0, None)]
+        self.foreign = 0  # depth of the outermost open part with articles of others, 0 if there is none
         self.count, self.skipped, self.links = 0, "", 0
         self.blocks = [Block(0, None)]
 
@@ -73,12 +76,15 @@ class Blocks(HTMLParser):
 
     def _article(self, tag: str, attrs: dict[str, str | None]) -> bool | None:
         around = self.parts[-1][2]
-        names = NAME.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
+        named = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
+        names = NAME.findall(named)
+        if not self.foreign and FOREIGN_NAME.search(named):
+            self.foreign = len(self.parts)
+        if tag in ARTICLE_PARTS and attrs.get("role") not in OTHER_ROLES:
+            # Names like "has-sidebar" say little about an article, but a comment may be marked as one of its own.
+            return not self.foreign
         if tag in OTHER_PARTS or attrs.get("role") in OTHER_ROLES or not OTHER_NAMES.isdisjoint(names):
             return False
-        if tag in ARTICLE_PARTS:
-            # A comment may be marked as an article of its own.
-            return not (around is False and self.parts[-1][0] not in OTHER_PARTS)
         return False if tag == "header" and not around else around
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -112,6 +118,7 @@ class Blocks(HTMLParser):
             open_tags = [name for name, _, _ in self.parts]
             if tag in open_tags[1:]:
                 del self.parts[len(open_tags) - 1 - open_tags[::-1].index(tag):]
+                self.foreign = self.foreign if self.foreign < len(self.parts) else 0
             self._cut()
 
     def handle_data(self, data: str) -> None:
@@ -121,8 +128,10 @@ class Blocks(HTMLParser):
 
 
 def _first_pass(block: Block, text: str) -> bool | None:
-    if block.article is False or block.linked > LINK_SHARE * len(text):
+    if block.article is False:
         return False
+    if block.linked > LINK_SHARE * len(text):
+        return None if block.article else False  # an article's title may be a link
     words = WORD.findall(text.lower())
     stop_words = sum(word in STOP_WORDS for word in words)
     return True if len(words) >= LONG_WORDS and stop_words >= STOP_WORD_SHARE * len(words) else None

@@ -163,3 +163,10 @@ def test_licences(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = licence_notices(docs, train_licences(docs)).collect()
     assert [(r["doc_id"], r["paragraph"], r["licence"]) for r in found] == [(100, 1, "mit")]
+
+
+def test_page_text_keeps_marked_articles():
+    assert main_text("<div class='content has-sidebar'><article><p>Whole</p></article></div><div class=ad>Buy</div>") == "Whole"
+    assert main_text("<article class='category-social'><p>Whole</p></article>") == "Whole"
+    assert main_text("<article><h1><a href=x>Title</a></h1><p>Tekst bez znanych</p></article>") == "Title Tekst bez znanych"
+    assert main_text("<article>Own</article><div class=comments><article>Theirs</article></div><main>More</main>") == "Own More"

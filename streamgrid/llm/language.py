@@ -6,7 +6,7 @@ The four-character sequences of all languages share one sorted array, with a
 row of log probabilities for each; a sequence that isn't there falls back to
 the array of the next shorter ones. A text gets the language with the lowest
 cross-entropy per character, and is rejected where even that is higher than
-labelled texts of its length ever need.
+nearly all labelled texts of its length need.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ BITS = np.uint64(16)
 BEGIN, SPACE = 1, 32
 UNKNOWN = "und"
 SHORT = 200  # characters; shorter texts vary more
+TYPICAL = 0.995  # share of labelled texts that set the rejection limit
 DEPENDENCE = 0.3  # neighbouring characters aren't independent evidence
 _SYMBOLS = np.array([i if unicodedata.category(chr(i))[0] in "LM" else SPACE for i in range(65536)], np.uint64)
 _SYMBOLS[BEGIN] = BEGIN
@@ -172,11 +173,14 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", rows_per_lang
 
 
 def _limit(entropy: np.ndarray, size: np.ndarray) -> tuple[float, float]:
-    """``level, width``: a text of n symbols is accepted up to ``level + width / sqrt(n)``."""
+    """``level, width``: a text of n symbols is accepted up to ``level + width / sqrt(n)``.
+
+    Both come from quantiles, so that a few wrongly labelled texts can't lift them.
+    """
     if not len(entropy):
         return np.inf, 0.0
-    level = 1.1 * np.quantile(entropy[size >= SHORT] if (size >= SHORT).any() else entropy, 0.999)
-    return float(level), float(max(5.0, 1.2 * np.max((entropy - level) * np.sqrt(size))))
+    level = 1.1 * np.quantile(entropy[size >= SHORT] if (size >= SHORT).any() else entropy, TYPICAL, method="lower")
+    return float(level), float(max(5.0, 1.2 * np.quantile((entropy - level) * np.sqrt(size), TYPICAL, method="lower")))
 
 
 def _predict(shared):

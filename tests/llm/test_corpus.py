@@ -11,7 +11,7 @@ import pytest
 from streamgrid.llm.benchmark_leaks import benchmark_leaks, drop_leaked, edit_distance_within
 from streamgrid.llm.chat import conversations, read_back, reply_paths
 from streamgrid.llm.exact_copies import drop_exact_copies, exact_copies
-from streamgrid.llm.language import identify, train
+from streamgrid.llm.language import _limit, identify, train
 from streamgrid.llm.licences import licence_notices
 from streamgrid.llm.licences import train as train_licences
 from streamgrid.llm.mixing import mix_sources
@@ -170,3 +170,10 @@ def test_page_text_keeps_marked_articles():
     assert main_text("<article class='category-social'><p>Whole</p></article>") == "Whole"
     assert main_text("<article><h1><a href=x>Title</a></h1><p>Tekst bez znanych</p></article>") == "Title Tekst bez znanych"
     assert main_text("<article>Own</article><div class=comments><article>Theirs</article></div><main>More</main>") == "Own More"
+
+
+def test_one_strange_text_does_not_lift_the_rejection_limit():
+    entropy, size = np.full(1600, 2.0), np.full(1600, 1000)
+    usual = _limit(entropy, size)
+    entropy[7], size[7] = 3.2, 10_000
+    assert _limit(entropy, size) == usual

@@ -24,10 +24,14 @@ def _name(level: str) -> Column:
     return F.coalesce(F.col(level).cast("string"), F.lit("unknown"))
 
 
-def _weight(level: str, weights: Mapping[str, float]) -> Column:
-    """Weight of a value; values that aren't listed weigh 1."""
-    listed = [F.lit(x) for name, weight in weights.items() for x in (name, float(weight))]
-    return F.coalesce(F.create_map(*listed)[F.col(level)], F.lit(1.0)) if listed else F.lit(1.0)
+def _weight(level: str, weights: Mapping[str, float], parent: Sequence[str]) -> Column:
+    """Weight of a node: as listed, or such that values that aren't listed keep their share of the parent's tokens."""
+    if not weights:
+        return F.lit(1.0)
+    listed = F.create_map(*(F.lit(x) for name, weight in weights.items() for x in (name, float(weight))))[F.col(level)]
+    siblings = Window.partitionBy(*parent)
+    per_token = F.sum(listed).over(siblings) / F.sum(F.when(listed > 0, F.col("capacity"))).over(siblings)
+    return F.coalesce(listed, F.col("capacity") * per_token, F.col("capacity"))
 
 
 def _divide(nodes: DataFrame, parent: Sequence[str], level: str) -> DataFrame:
@@ -52,7 +56,7 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
     path = ["root"]
     for level in levels:
         nodes = (leaves.withColumn("root", F.lit(0)).groupBy(*path, level).agg(F.sum("capacity").alias("capacity"))
-                 .withColumn("weight", _weight(level, weights.get(level, {}))).where("weight > 0"))
+                 .withColumn("weight", _weight(level, weights.get(level, {}), path)).where("weight > 0"))
         budgets = _divide(nodes.join(budgets, path), path, level).drop("capacity")
         path.append(level)
     return leaves.drop("capacity").join(budgets.drop("root"), list(levels))
@@ -69,7 +73,8 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Ma
 
     ``levels`` are columns from the root of the tree to its leaves, and
     ``weights`` gives the weight of their values; siblings share in proportion,
-    a value that isn't listed weighs 1 and one of weight 0 stays out.
+    values that aren't listed keep their share of the parent's tokens, or share
+    equally at a level without weights, and one of weight 0 stays out.
     ``total_tokens`` is the size of the mix, by default that of the corpus;
     words count as tokens. Null level values are one value, ``unknown``. A text
     without words never enters. The last text of a leaf is the last that still

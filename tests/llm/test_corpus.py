@@ -177,3 +177,10 @@ def test_one_strange_text_does_not_lift_the_rejection_limit():
     usual = _limit(entropy, size)
     entropy[7], size[7] = 3.2, 10_000
     assert _limit(entropy, size) == usual
+
+
+def test_mix_gives_unlisted_values_their_share(spark):
+    rows = [(i, "w " * 10, None if i < 20 else "en" if i < 60 else "de") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    mix = mix_sources(docs, ["lang"], {"lang": {"en": 0.75, "de": 0.25}}, total_tokens=500)
+    assert {r["lang"]: r["sum(copies)"] for r in mix.groupBy("lang").sum("copies").collect()} == {None: 10, "en": 30, "de": 10}

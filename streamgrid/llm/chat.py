@@ -114,13 +114,15 @@ def conversations(messages: DataFrame, conversation: str = "conv_id", turn: str
     Returns ``tree`` (the conversation), ``leaf``, ``formatted`` and ``mask``.
     Every row is a turn and answers the row before it, in the order of
     ``turn``, role and text (nulls first), so repeated rows are repeated turns.
+    Turns without a conversation form one together.
     """
-    rows = messages.select(F.col(conversation).alias("tree"), F.col(turn).alias("turn"),
+    # Joins match a struct that holds a null, but not a null.
+    rows = messages.select(F.struct(F.col(conversation).alias("id")).alias("tree"), F.col(turn).alias("turn"),
                            F.col(role).alias("role"), F.col(text).alias("text"))
     order = Window.partitionBy("tree").orderBy("turn", "role", "text")
     rows = stored(rows.withColumn("node", F.row_number().over(order)), "turns")
     replies = rows.select("tree", "node", F.when(F.col("node") > 1, F.col("node") - 1).alias("parent"), F.lit(0.0).alias("score"))
-    return format_paths(reply_paths(replies), rows)
+    return format_paths(reply_paths(replies), rows).withColumn("tree", F.col("tree.id"))
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:

@@ -184,3 +184,10 @@ def test_mix_gives_unlisted_values_their_share(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     mix = mix_sources(docs, ["lang"], {"lang": {"en": 0.75, "de": 0.25}}, total_tokens=500)
     assert {r["lang"]: r["sum(copies)"] for r in mix.groupBy("lang").sum("copies").collect()} == {None: 10, "en": 30, "de": 10}
+
+
+def test_turns_without_a_conversation_stay(spark):
+    # Made-up turns.
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, 0, "user", "c")]
+    back = read_back(conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))).collect()
+    assert {r["tree"]: [t["text"] for t in r["turns"]] for r in back} == {None: ["a", "b"], 1: ["c"]}

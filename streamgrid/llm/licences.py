@@ -4,18 +4,21 @@ A logistic regression over words and word pairs tells the licence families
 apart and has one more class for ordinary text. It learns from known notices
 and from a bounded sample of the corpus's own paragraphs. How sure it must be
 is set on paragraphs it hasn't seen, and a prediction only counts if the
-paragraph also holds most of one of the family's notices.
+paragraph also holds most of one of the family's notices. A notice may stand on
+one line or be wrapped over several.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamgrid.llm.storage import stored
@@ -131,18 +134,59 @@ def _held(notice: Column, terms: Column) -> Column:
     return F.size(F.array_intersect(notice, terms)) / F.size(F.array_distinct(notice))
 
 
+def _may_state(text: str, notices: Sequence[Sequence[str]], similarity: float) -> Column:
+    """Whether a whole text holds enough of any notice; if not, none of its paragraphs does."""
+    seen = F.array_intersect(_terms(text), F.array(*map(F.lit, sorted({t for n in notices for t in n}))))
+    return F.exists(F.array(seen), lambda s: reduce(or_, (_held(F.array(*map(F.lit, n)), s) >= similarity for n in notices)))
+
+
+def _stated(paragraphs: DataFrame, model: LicenceModel, similarity: float) -> DataFrame:
+    """The ``paragraphs`` (with ``terms``) that state a licence."""
+    likely = model.scored(paragraphs).where(F.col("certainty") >= model.certainty)
+    notices = model.notices.groupBy("licence").agg(F.collect_list("notice").alias("notices"))
+    closest = F.array_max(F.transform("notices", lambda n: _held(n, F.col("terms"))))
+    return (likely.join(F.broadcast(notices), "licence").withColumn("similarity", closest)
+            .where(F.col("similarity") >= similarity).drop("notices", "terms"))
+
+
+def _wrapped(texts: DataFrame, longest: int) -> DataFrame:
+    """``row, doc_id, paragraph, terms``: each line with the next ``longest`` words before a blank line."""
+    lines = texts.select("row", "doc_id", "lines", F.posexplode("lines").alias("paragraph", "line")).where(F.col("line").rlike(r"\p{L}"))
+    after = F.slice("lines", F.col("paragraph") + 2, F.lit(longest))
+    blank = F.array_position(F.transform(after, lambda x: F.trim(x) == ""), True)
+    after = F.when(blank > 0, F.slice(after, F.lit(1), (blank - 1).cast("int"))).otherwise(after)
+    words = F.split(F.trim(F.regexp_replace(F.array_join(after, " "), r"[^\p{L}\p{N}]+", " ")), " ")
+    following = F.array_join(F.slice(words, 1, longest), " ")
+    return (lines.withColumn("following", following).where("following != ''")
+            .withColumn("joined", F.concat_ws(" ", "line", "following"))
+            .select("row", "doc_id", "paragraph", _terms("joined").alias("terms")))
+
+
 def licence_notices(docs: DataFrame, model: LicenceModel, doc_id: str = "doc_id", text: str = "text",
                     similarity: float = 0.8) -> DataFrame:
     """``doc_id, paragraph, licence, certainty, similarity``: every paragraph that states a licence.
 
-    Paragraphs are lines, counted from 0. ``similarity`` is the share of the
-    closest notice's words and word pairs that the paragraph must hold. Null
+    Paragraphs are lines, counted from 0; a notice wrapped over neighbouring
+    lines is reported at its first. ``similarity`` is the share of the closest
+    notice's words and word pairs that the paragraph must hold. Null
     texts have no paragraphs, repeated rows give repeated results, a null id
     stays null, and other columns are ignored.
     """
-    paragraphs = _paragraphs(docs, doc_id, text).select("doc_id", "paragraph", _terms("line").alias("terms"))
-    likely = model.scored(paragraphs).where(F.col("certainty") >= model.certainty)
-    notices = model.notices.groupBy("licence").agg(F.collect_list("notice").alias("notices"))
-    closest = F.array_max(F.transform("notices", lambda n: _held(n, F.col("terms"))))
-    return (likely.join(F.broadcast(notices), "licence").withColumn("similarity", closest)
-            .where(F.col("similarity") >= similarity).select("doc_id", "paragraph", "licence", "certainty", "similarity"))
+    notices = [r["notice"] for r in model.notices.select("notice").collect()]
+    texts = stored(docs.where(_may_state(text, notices, similarity)).select(
+        F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("long").alias("doc_id"),
+        F.split(F.col(text), "\n").alias("lines")), "licence-texts")
+    lines = texts.select("row", "doc_id", F.posexplode("lines").alias("paragraph", "line")).where(F.col("line").rlike(r"\p{L}"))
+    single = stored(_stated(lines.select("row", "doc_id", "paragraph", _terms("line").alias("terms")), model, similarity), "licence-lines")
+    # A line that is a notice by itself ends the paragraph before it.
+    found = single.groupBy("row").agg(F.collect_set("paragraph").alias("found"))
+    rest = texts.join(found, "row", "left").withColumn("lines", F.when(F.col("found").isNull(), F.col("lines")).otherwise(
+        F.transform("lines", lambda line, i: F.when(F.array_contains("found", i), "").otherwise(line))))
+    several = _stated(_wrapped(rest, max(len(n) for n in notices) // 2 + 1), model, similarity)
+    # Neighbouring starts see the same notice; the closest one, and of equals the last, is its first line.
+    order = Window.partitionBy("row", "licence").orderBy("paragraph")
+    several = several.withColumn("run", F.col("paragraph") - F.row_number().over(order))
+    best = F.max_by(F.struct("paragraph", "certainty", "similarity"), F.struct("similarity", "paragraph")).alias("best")
+    several = several.groupBy("row", "doc_id", "licence", "run").agg(best).select("doc_id", "licence", "best.*")
+    columns = ["doc_id", "paragraph", "licence", "certainty", "similarity"]
+    return single.select(columns).unionByName(several.select(columns))

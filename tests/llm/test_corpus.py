@@ -191,3 +191,12 @@ def test_turns_without_a_conversation_stay(spark):
     rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, 0, "user", "c")]
     back = read_back(conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))).collect()
     assert {r["tree"]: [t["text"] for t in r["turns"]] for r in back} == {None: ["a", "b"], 1: ["c"]}
+
+
+def test_licences_wrapped_over_lines(spark):
+    header = ["# Permission is hereby granted, free of charge, to any person obtaining a copy", "# of this software and associated documentation files"]
+    rows = [(i, sentence(i, 20)) for i in range(60)]
+    rows += [(100, "\n".join([sentence(100, 9), *header, sentence(101, 9), "", sentence(102, 9)])), (101, f"{header[0]}\n\n{header[1]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licence_notices(docs, train_licences(docs)).collect()
+    assert [(r["doc_id"], r["paragraph"], r["licence"]) for r in found] == [(100, 1, "mit")]

@@ -9,6 +9,10 @@ same phrase, and neighbouring suffixes mostly share it, so that a run of them
 travels as one row. Each subtree keeps its leaves sorted; equal neighbours are
 its deep internal nodes, and all their leaves but the earliest are repeats.
 
+A phrase that very many texts contain would make a subtree too large for one
+task. Such phrases are found in a sample, and their suffixes are dealt by all
+their ``length`` words instead: equal ones still meet.
+
 The rows of a task are read in phrase order and handled a few at a time, so
 memory doesn't grow with a partition. Repeats within the texts that one task
 reads together are settled before the shuffle: a passage shared by a third of
@@ -31,6 +35,7 @@ from streamgrid.llm.word_hashes import chunks, inside, mix, window_hashes, word_
 
 PRINT_BYTES = 5  # of a window's hash; with the 64-bit hash of its phrase, 104 bits tell windows apart
 SUBTREE_ROWS = 100_000
+SAMPLED = 16  # one text in so many is searched for frequent phrases
 RUNS = "phrase long, doc_id long, tag long, start int, size int, prints binary"
 
 
@@ -72,8 +77,11 @@ def _binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
                                                            pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _suffixes(length: int, anchor: int):
-    """Rows of ``RUNS`` for each text: suffixes to compare (with prints), and known repeats (prints null)."""
+def _suffixes(length: int, anchor: int, frequent: np.ndarray):
+    """Rows of ``RUNS`` for each text: suffixes to compare (with prints), and known repeats (prints null).
+
+    Suffixes with one of the ``frequent`` phrases (sorted) are dealt by their whole window.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             order = np.argsort(batch["doc_id"].to_numpy(), kind="stable")
@@ -90,6 +98,9 @@ def _suffixes(length: int, anchor: int):
                 if not len(valid):
                     continue
                 windows, phrases = windows[valid], phrases[valid]
+                if len(frequent):
+                    large = frequent[np.minimum(np.searchsorted(frequent, phrases), len(frequent) - 1)] == phrases
+                    phrases = np.where(large, mix(phrases + windows), phrases)
                 text_no = np.searchsorted(bounds, valid, "right") - 1
                 begin = valid - bounds[text_no]
                 # Rows with one id and one start are copies of a row, not earlier text.
@@ -164,6 +175,14 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _repeats_of(pa.Table.from_batches(waiting))
 
 
+def _frequent_phrases(texts: DataFrame, length: int, anchor: int, most_rows: int) -> np.ndarray:
+    """Phrases that would have more than about ``most_rows`` rows, sorted."""
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", "tag"), F.lit(SAMPLED)) == 0)
+    rows = sample.mapInArrow(_suffixes(length, anchor, np.empty(0, np.uint64)), RUNS).where("prints IS NOT NULL")
+    counts = rows.groupBy("phrase").count().where(F.col("count") * SAMPLED > most_rows)
+    return np.sort(np.array([r["phrase"] for r in counts.collect()], np.int64).view(np.uint64))
+
+
 def _kept_words(length: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -186,13 +205,14 @@ def _kept_words(length: int):
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                           length: int = 20, anchor: int = 5) -> DataFrame:
+                           length: int = 20, anchor: int = 5, most_rows: int = SUBTREE_ROWS) -> DataFrame:
     """Remove each word covered by a ``length``-word window that also starts earlier in the corpus.
 
     Earlier means a smaller id, or the same document and a smaller start;
     windows are judged on the input. Returns ``doc_id, n_words, n_removed,
     kept_sha256, kept_text``, one row per input row; kept words are joined by
-    one space. A null text has no words, a null id sorts first, and repeated
+    one space. Phrases with more than ``most_rows`` rows are spread over tasks,
+    which doesn't change the result. A null text has no words, a null id sorts first, and repeated
     rows (one id, one text) don't count as earlier than each other. Other
     columns are ignored; an empty table gives an empty result.
     """
@@ -200,7 +220,8 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("doc_id"),
                        F.col(doc_id).isNull().alias("no_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     tagged = rows.withColumn("tag", F.xxhash64("text"))
-    suffixes = tagged.select("doc_id", "tag", "text").mapInArrow(_suffixes(length, anchor), RUNS)
+    texts = tagged.select("doc_id", "tag", "text")
+    suffixes = texts.mapInArrow(_suffixes(length, anchor, _frequent_phrases(texts, length, anchor, most_rows)), RUNS)
     repeats = (suffixes.repartition("phrase").sortWithinPartitions("phrase")
                .mapInArrow(_subtrees, "doc_id long, tag long, start int, size int"))
     ranges = repeats.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from streamgrid.llm.benchmark_leaks import benchmark_leaks, drop_leaked, edit_distance_within
 from streamgrid.llm.chat import conversations, read_back, reply_paths
@@ -18,7 +19,7 @@ from streamgrid.llm.mixing import mix_sources
 from streamgrid.llm.near_copies import drop_near_copies, near_copies
 from streamgrid.llm.page_text import main_text
 from streamgrid.llm.repeated_lines import drop_repeated_lines
-from streamgrid.llm.repeated_passages import drop_repeated_passages
+from streamgrid.llm.repeated_passages import RUNS, _frequent_phrases, _suffixes, drop_repeated_passages
 
 # Made-up words; no text here is real.
 WORDS = [a + b for a in "ka lo mi nu pe ra so ti".split() for b in "bar den fol gim hut jas".split()]
@@ -200,3 +201,17 @@ def test_licences_wrapped_over_lines(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = licence_notices(docs, train_licences(docs)).collect()
     assert [(r["doc_id"], r["paragraph"], r["licence"]) for r in found] == [(100, 1, "mit")]
+
+
+def test_repeated_passages_with_frequent_phrases(spark):
+    shared = sentence(50, 25)
+    rows = [(i, f"{sentence(100 + i, 30)} {shared} {sentence(400 + i, 30)}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("tag"), "text")
+    frequent = _frequent_phrases(texts, 20, 5, 20)
+    assert len(frequent)
+    sizes = [texts.mapInArrow(_suffixes(20, 5, phrases), RUNS).where("prints IS NOT NULL").groupBy("phrase").count().agg(F.max("count")).first()[0]
+             for phrases in (frequent[:0], frequent)]
+    assert sizes[0] > 100 and sizes[1] <= 8  # one row for each task's texts
+    split, whole = ({r["doc_id"]: r["n_removed"] for r in drop_repeated_passages(docs, most_rows=n).collect()} for n in (20, 10**9))
+    assert split == whole and whole[0] == 0 and min(whole[i] for i in range(1, 200)) >= 25

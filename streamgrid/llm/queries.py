@@ -9,9 +9,11 @@ from streamgrid.llm import licences
 from streamgrid.llm.benchmark_leaks import benchmark_leaks
 from streamgrid.llm.exact_copies import exact_copies
 from streamgrid.llm.language import LanguageModel, identify, train
+from streamgrid.llm.lexical_search import best_documents
 from streamgrid.llm.mixing import mix_sources
 from streamgrid.llm.near_copies import near_copies
 from streamgrid.llm.page_text import page_texts
+from streamgrid.llm.personal_data import KINDS, personal_data
 from streamgrid.llm.repeated_lines import drop_repeated_lines
 from streamgrid.llm.repeated_passages import drop_repeated_passages
 from streamgrid.llm.storage import table
@@ -88,3 +90,22 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices of all documents."""
     docs = table(spark, data_dir, "documents")
     return licences.licence_notices(docs, licences.train(docs))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents most like each benchmark item in the rare terms they share."""
+    return best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, separated by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with the number of strict matches of each kind and their digest."""
+    strict = F.filter("spans", lambda s: s.strict)
+    kinds = F.transform(strict, lambda s: s.kind)
+    counts = [(F.size(strict) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return personal_data(table(spark, data_dir, "documents")).select(
+        "doc_id", *counts, F.sha2(_listed(strict), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

@@ -5,8 +5,8 @@ travel minutes on trip distance, fitted per ``(cell, sector)``. The online
 prediction for a pickup uses only the drop-offs ordered before it in its
 group, which is a cumulative regression: it is computed from prefix sums of
 sufficient statistics, bucketed in time so a busy cell never lands in one
-task. The statistics are centred on the group's mean sample, which keeps
-the sums of squares accurate.
+task. Distances and minutes are counted from a typical trip's, which keeps the
+sums of squares accurate and lets sums of different runs be added up.
 """
 
 from __future__ import annotations
@@ -24,6 +24,11 @@ NO_PREDICTION = -1
 FLOOR_EPSILON = 1e-6
 
 GROUP = ["cell", "sector"]
+# A typical trip; any constants near the middle of the samples do.
+TYPICAL_KM = 5.0
+TYPICAL_MINUTES = 15.0
+SUMS = ["n", "x", "y", "xx", "xy"]
+SAMPLE_SUMS = "cell int, sector int, bucket long, n long, x double, y double, xx double, xy double"
 
 
 def trip_features(cleansed: DataFrame, grid: Grid = DEFAULT_GRID,
@@ -67,51 +72,58 @@ def fit_models(features: DataFrame) -> DataFrame:
                       F.when(ok, F.col("_intercept")).alias("intercept"))
 
 
-def predict_minutes(n: Column, sx: Column, sy: Column, sxx: Column, sxy: Column,
-                    cx: Column, cy: Column, km: Column) -> Column:
-    """Prediction from centred sums over ``n`` samples (x and y shifted by cx, cy)."""
+def predict_minutes(n: Column, sx: Column, sy: Column, sxx: Column, sxy: Column, km: Column) -> Column:
+    """Prediction from sums over ``n`` samples, counted from the typical trip."""
     nn = F.when(n >= 2, n.cast("double"))
     mx, my = sx / nn, sy / nn
     var_x = sxx / nn - mx * mx
     ok = F.coalesce(var_x >= MIN_VARIANCE, F.lit(False))
     slope = (sxy / nn - mx * my) / F.when(ok, var_x)
-    value = cy + my + slope * (km - cx - mx)
+    value = TYPICAL_MINUTES + my + slope * (km - TYPICAL_KM - mx)
     pred = F.floor(F.greatest(F.lit(0.0), value) + F.lit(FLOOR_EPSILON)).cast("int")
     return F.when(ok, pred).otherwise(F.lit(NO_PREDICTION))
 
 
+def _with_terms(features: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
+    """Features with their time bucket and what each adds to the sums; only samples add anything."""
+    sample = ~F.col("is_start") & F.col("minutes").isNotNull()
+    x, y = F.col("km") - TYPICAL_KM, F.col("minutes") - TYPICAL_MINUTES
+    terms = {"n": F.lit(1).cast("long"), "x": x, "y": y, "xx": x * x, "xy": x * y}
+    return features.withColumns({"bucket": time_bucket(time_col, bucket_seconds),
+                                 **{name: F.when(sample, term).otherwise(0) for name, term in terms.items()}})
+
+
+def sample_sums(features: DataFrame, time_col: str, bucket_seconds: int = DEFAULT_TIME_BUCKET_SECONDS) -> DataFrame:
+    """Sums over the END samples of each ``(cell, sector)`` and time bucket (columns of ``SAMPLE_SUMS``)."""
+    return add_sums(_with_terms(features, time_col, bucket_seconds).where("n > 0"))
+
+
+def add_sums(sums: DataFrame) -> DataFrame:
+    """One row per group and bucket from several."""
+    return sums.groupBy(*GROUP, "bucket").agg(*[F.sum(s).alias(s) for s in SUMS])
+
+
 def online_predictions(features: DataFrame, time_col: str = "event_time",
-                       bucket_seconds: int = DEFAULT_TIME_BUCKET_SECONDS) -> DataFrame:
+                       bucket_seconds: int = DEFAULT_TIME_BUCKET_SECONDS,
+                       before: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Predict every START row from the END samples strictly before it in its group.
 
     Order within a group is ``(time_col, END before START, ride_id)``.
-    Returns ``ride_id, <time_col>, predicted_minutes`` per START row
-    (copies included) plus the group columns.
+    ``before`` has the sums of samples that precede all rows (see
+    :func:`sample_sums`). Returns ``ride_id, <time_col>, predicted_minutes``
+    per START row (copies included) plus the group columns and those in ``keep``.
     """
-    is_sample = ~F.col("is_start") & F.col("minutes").isNotNull()
-    rows = features.withColumn("_s", is_sample)
-    centre = (rows.where("_s").groupBy(*GROUP)
-              .agg(F.avg("km").alias("_cx"), F.avg("minutes").alias("_cy")))
-    # One row per (cell, sector): bounded by the grid, so always broadcast.
-    rows = (rows.join(F.broadcast(centre), GROUP, "left")
-            .withColumn("_bucket", time_bucket(time_col, bucket_seconds)))
-    dx = F.when(F.col("_s"), F.col("km") - F.col("_cx")).otherwise(F.lit(0.0))
-    dy = F.when(F.col("_s"), F.col("minutes") - F.col("_cy")).otherwise(F.lit(0.0))
-    rows = rows.select("*", F.col("_s").cast("long").alias("_n"), dx.alias("_dx"), dy.alias("_dy"))
-    stats = ["_n", "_dx", "_dy", "_dxx", "_dxy"]
-    rows = rows.withColumn("_dxx", F.col("_dx") * F.col("_dx")).withColumn("_dxy", F.col("_dx") * F.col("_dy"))
-
-    per_bucket = rows.groupBy(*GROUP, "_bucket").agg(*[F.sum(s).alias(f"_b{s}") for s in stats])
-    before = Window.partitionBy(*GROUP).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*GROUP, "_bucket", *[
-        F.coalesce(F.sum(f"_b{s}").over(before), F.lit(0)).alias(f"_c{s}") for s in stats])
-    within = (Window.partitionBy(*GROUP, "_bucket")
+    rows = _with_terms(features, time_col, bucket_seconds)
+    per_bucket = add_sums(rows)
+    if before is not None:
+        per_bucket = per_bucket.unionByName(before.select(*GROUP, "bucket", *SUMS))
+    earlier = Window.partitionBy(*GROUP).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*GROUP, "bucket", *[F.coalesce(F.sum(s).over(earlier), F.lit(0)).alias(f"{s}_before") for s in SUMS])
+    within = (Window.partitionBy(*GROUP, "bucket")
               .orderBy(time_col, "is_start", "ride_id")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = {s: F.col(f"_c{s}") + F.sum(s).over(within) for s in stats}
-    pred = predict_minutes(cum["_n"], cum["_dx"], cum["_dy"], cum["_dxx"], cum["_dxy"],
-                           F.col("_cx"), F.col("_cy"), F.col("km"))
-    return (rows.join(carry, [*GROUP, "_bucket"])
-            .withColumn("predicted_minutes", pred)
+    sums = [F.col(f"{s}_before") + F.sum(s).over(within) for s in SUMS]
+    return (rows.join(carry, [*GROUP, "bucket"])
+            .withColumn("predicted_minutes", predict_minutes(*sums, F.col("km")))
             .where(F.col("is_start"))
-            .select("ride_id", time_col, *GROUP, "predicted_minutes"))
+            .select("ride_id", time_col, *GROUP, "predicted_minutes", *keep))

@@ -16,6 +16,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +54,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [status.getPath().getName() for status in listed]
+
+
 def read_numbered_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written by :func:`write_batch` with their batch id in ``_batch`` (empty if none yet)."""
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
@@ -97,18 +107,18 @@ def run_with_restarts(start_query: Callable[[], StreamingQuery], attempts: int =
                       delay_seconds: float = 10.0) -> StreamingQuery:
     """Run a stream until it ends, restarting it from its checkpoint after a failure.
 
-    ``start_query`` starts the query (with its checkpoint location set);
-    a failed run is restarted up to ``attempts`` times, ``delay_seconds``
-    apart. The checkpoint makes every restart resume without loss or
-    duplicates.
+    ``start_query`` starts the query (with its checkpoint location set). A run
+    that fails is started again up to ``attempts`` times, ``delay_seconds`` apart,
+    and resumes without loss or duplicates. A query that can't be started, for
+    instance because a path or a setting is wrong, is not tried again.
     """
-    for attempt in range(attempts + 1):
+    for _ in range(attempts):
         try:
             query = start_query()
             query.awaitTermination()
             return query
-        except Exception:
-            if attempt == attempts:
-                raise
+        except StreamingQueryException:
             time.sleep(delay_seconds)
-    raise RuntimeError("unreachable")
+    query = start_query()
+    query.awaitTermination()
+    return query

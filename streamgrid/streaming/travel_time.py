@@ -1,48 +1,39 @@
 """Online travel-time prediction and the served model table over Structured Streaming.
 
-Rides arrive in ingest order. Per ``(cell, sector)`` the state holds the
-regression's sufficient statistics (count, means, centred second moments),
-updated with Chan's merge so they stay accurate over long streams; groups
-are spread over a fixed number of state shards and handled together with
-grouped cumulative sums. Within a micro-batch a group's rows are ordered by
-(ingest time, END before START, ride id); every START row is predicted from
-the samples strictly before it.
+Rides are ordered by arrival. Each pickup is predicted at once, from the
+drop-offs that precede it and were read so far. If one that precedes it is read
+later, as when two events arrive at the same time and fall into two
+micro-batches, a correction follows. :func:`read_predictions` gives the
+predictions as they stand, which are the same for any micro-batches.
+
+The regression's sums are kept per ``(cell, sector)`` and time bucket, so a
+micro-batch reads sums for all time before its first bucket and single events
+only from there on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamgrid.operators import rides as ride_ops
 from streamgrid.operators import travel_time as tt
+from streamgrid.operators.ordered import DEFAULT_TIME_BUCKET_SECONDS
 from streamgrid.sinks.keyed import KeyedTable
 from streamgrid.sources.tables import read_stream_table
 from streamgrid.streaming import runner
+from streamgrid.streaming.state import DailyRows, StateTable
 
 PREDICTION_OUT = T.StructType([
     T.StructField("ride_id", T.LongType()),
     T.StructField("ingest_time", T.TimestampType()),
+    T.StructField("cell", T.IntegerType()),
+    T.StructField("sector", T.IntegerType()),
     T.StructField("predicted_minutes", T.IntegerType()),
+    T.StructField("corrects", T.BooleanType()),
 ])
-# One state row per shard: the sufficient statistics of every (cell, sector) in it.
-SHARD_MODEL_STATE = T.StructType([
-    T.StructField("cell", T.ArrayType(T.IntegerType())),
-    T.StructField("sector", T.ArrayType(T.IntegerType())),
-    T.StructField("n", T.ArrayType(T.LongType())),
-    T.StructField("mean_x", T.ArrayType(T.DoubleType())),
-    T.StructField("mean_y", T.ArrayType(T.DoubleType())),
-    T.StructField("m2_x", T.ArrayType(T.DoubleType())),
-    T.StructField("c_xy", T.ArrayType(T.DoubleType())),
-])
-STATE_FIELDS = ["cell", "sector", "n", "mean_x", "mean_y", "m2_x", "c_xy"]
-DEFAULT_SHARDS = 16
+EVENTS = "ride_id long, is_start boolean, ingest_time timestamp, cell int, sector int, km double, minutes double"
 
 
 def _features_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -50,87 +41,51 @@ def _features_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return tt.trip_features(ride_ops.cleanse(rides), keep=("ingest_time",))
 
 
-def _predict_shard(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Predict a shard's START rows and fold its END samples into the per-group statistics.
-
-    All groups of the shard are handled at once with grouped cumulative sums;
-    each group's statistics are centred on its first sample and merged with
-    the state (Chan's formulas), so long streams keep their precision.
-    """
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(["cell", "sector", "ingest_time", "is_start", "ride_id"],
-                            kind="mergesort").reset_index(drop=True)
-    if state.exists:
-        known = pd.DataFrame({f: list(v) for f, v in zip(STATE_FIELDS, state.get)})
-    else:
-        known = pd.DataFrame({f: pd.Series(dtype="float64") for f in STATE_FIELDS})
-    known = known.astype({"cell": "int64", "sector": "int64", "n": "int64"})
-    rows = rows.astype({"cell": "int64", "sector": "int64"})
-    rows = rows.merge(known, on=["cell", "sector"], how="left", sort=False)
-    rows["n"] = rows["n"].fillna(0).astype("int64")
-    for f in ("mean_x", "mean_y", "m2_x", "c_xy"):
-        rows[f] = rows[f].fillna(0.0)
-    sample = (~rows["is_start"].astype(bool) & rows["minutes"].notna()).to_numpy()
-    x = rows["km"].to_numpy(dtype=float)
-    y = rows["minutes"].fillna(0.0).to_numpy(dtype=float)
-    keys = [rows["cell"], rows["sector"]]
-    # Groups without history are centred on their first sample of this batch.
-    fresh = (rows["n"].to_numpy() == 0)
-    first_x = pd.Series(np.where(sample, x, np.nan)).groupby(keys).transform("first").to_numpy()
-    first_y = pd.Series(np.where(sample, y, np.nan)).groupby(keys).transform("first").to_numpy()
-    mx0 = np.where(fresh, np.nan_to_num(first_x), rows["mean_x"].to_numpy())
-    my0 = np.where(fresh, np.nan_to_num(first_y), rows["mean_y"].to_numpy())
-    dx = np.where(sample, x - mx0, 0.0)
-    dy = np.where(sample, y - my0, 0.0)
-    cum = pd.DataFrame({"s": sample.astype("int64"), "dx": dx, "dy": dy, "dxx": dx * dx,
-                        "dxy": dx * dy}).groupby(keys).cumsum()
-    n = rows["n"].to_numpy() + cum["s"].to_numpy()
-    sx, sy = cum["dx"].to_numpy(), cum["dy"].to_numpy()
-    sxx = rows["m2_x"].to_numpy() + cum["dxx"].to_numpy()
-    sxy = rows["c_xy"].to_numpy() + cum["dxy"].to_numpy()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        mx, my = sx / n, sy / n
-        var_x = sxx / n - mx * mx
-        slope = (sxy / n - mx * my) / var_x
-        value = (my0 + my) + slope * (x - (mx0 + mx))
-        pred = np.floor(np.maximum(0.0, value) + tt.FLOOR_EPSILON)
-        mean_x, mean_y = mx0 + mx, my0 + my
-        m2_x, c_xy = sxx - sx * sx / n, sxy - sx * sy / n
-    ok = (n >= 2) & (var_x >= tt.MIN_VARIANCE)
-    predicted = np.where(ok, pred, tt.NO_PREDICTION)
-
-    last = ~pd.Series(list(zip(rows["cell"], rows["sector"]))).duplicated(keep="last").to_numpy() & (n > 0)
-    updated = pd.DataFrame({"cell": rows["cell"].to_numpy()[last], "sector": rows["sector"].to_numpy()[last],
-                            "n": n[last], "mean_x": mean_x[last], "mean_y": mean_y[last],
-                            "m2_x": m2_x[last], "c_xy": c_xy[last]})
-    merged = pd.concat([known, updated], ignore_index=True).drop_duplicates(["cell", "sector"], keep="last")
-    state.update(tuple(merged[f].tolist() for f in STATE_FIELDS))
-
-    starts = rows["is_start"].astype(bool).to_numpy()
-    if starts.any():
-        yield pd.DataFrame({"ride_id": rows["ride_id"][starts].astype("int64").values,
-                            "ingest_time": rows["ingest_time"][starts].values,
-                            "predicted_minutes": predicted[starts].astype("int32")})
-
-
 def travel_time_stream(spark: SparkSession, source: str, output_path: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, trigger: str | None = "1 second",
-                       shards: int = DEFAULT_SHARDS):
-    """Predict every pickup from the drop-offs read before it; append one row per START row.
-
-    ``(cell, sector)`` groups are spread over ``shards`` state keys by hash,
-    so each micro-batch makes one Python call per shard, not per group.
-    Model state and source offsets are checkpointed with every micro-batch
-    (each second by default); a restarted job resumes from the checkpoint
-    and neither loses nor repeats output.
+                       bucket_seconds: int = DEFAULT_TIME_BUCKET_SECONDS):
+    """Predict every pickup from the drop-offs that arrived before it; read the result with :func:`read_predictions`.
+
+    Sums, events and source offsets are kept in ``checkpoint`` with every
+    micro-batch (each second by default). A restarted job resumes from there, and a
+    repeated micro-batch replaces what it wrote, so no output is lost or repeated.
     """
-    feats = _features_stream(spark, source, max_files_per_trigger).select(
-        F.pmod(F.xxhash64("cell", "sector"), F.lit(shards)).cast("int").alias("shard"),
-        "cell", "sector", "ride_id", "is_start", "ingest_time", "km", "minutes")
-    preds = feats.groupBy("shard").applyInPandasWithState(
-        _predict_shard, PREDICTION_OUT, SHARD_MODEL_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = preds.writeStream.outputMode("append").foreachBatch(runner.batch_writer(output_path))
-    return runner.start(writer, checkpoint, trigger)
+    sums = StateTable(f"{checkpoint}/sums", tt.SAMPLE_SUMS, tt.add_sums)
+    events = DailyRows(f"{checkpoint}/events", "ingest_time", EVENTS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        new = batch.select("ride_id", "is_start", "ingest_time", "cell", "sector", "km", "minutes").persist()
+        first = new.agg(F.min(F.unix_micros("ingest_time"))).first()[0]
+        if first is not None:
+            # Events in buckets before the first new one's count by their sums alone.
+            bucket = first // (bucket_seconds * 1_000_000)
+            before = sums.read(session, batch_id).where(F.col("bucket") < bucket)
+            known = events.read(session, bucket * bucket_seconds * 1_000_000, batch_id).withColumn("is_new", F.lit(False))
+            predictions = tt.online_predictions(known.unionByName(new.withColumn("is_new", F.lit(True))), "ingest_time",
+                                                bucket_seconds, before, keep=("is_new",))
+            samples = new.where("NOT is_start AND minutes IS NOT NULL")
+            since = samples.groupBy(*tt.GROUP).agg(F.min("ingest_time").alias("since"))
+            corrected = (predictions.where("NOT is_new").join(since, tt.GROUP).where("ingest_time >= since")
+                         .drop("since").distinct())
+            runner.write_batch(predictions.where("is_new").unionByName(corrected).withColumn("corrects", ~F.col("is_new"))
+                               .select(*PREDICTION_OUT.names), output_path, batch_id)
+        sums.write(tt.sample_sums(new, "ingest_time", bucket_seconds), batch_id)
+        events.write(new, batch_id)
+        new.unpersist()
+
+    features = _features_stream(spark, source, max_files_per_trigger)
+    return runner.start(features.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_predictions(spark: SparkSession, output_path: str) -> DataFrame:
+    """``ride_id, ingest_time, predicted_minutes`` of every pickup read so far, corrections applied."""
+    key = ["ride_id", "ingest_time", *tt.GROUP]
+    rows = runner.read_numbered_batches(spark, output_path, PREDICTION_OUT)
+    latest = (rows.where("corrects").groupBy(*key)
+              .agg(F.max_by("predicted_minutes", runner.BATCH).alias("corrected")))
+    return (rows.where("NOT corrects").join(latest, key, "left")
+            .select("ride_id", "ingest_time", F.coalesce("corrected", "predicted_minutes").alias("predicted_minutes")))
 
 
 MODEL_TABLE = "cell int, sector int, n long, slope double, intercept double"

@@ -131,6 +131,27 @@ def _stream_jobs(sub) -> None:
         s, a.output, a.quarantine, a.checkpoint, topic=a.topic, bootstrap_servers=a.bootstrap_servers,
         export_path=a.topic_export, max_files_per_trigger=a.max_files_per_trigger, trigger=a.trigger))
 
+    p = sub.add_parser("publish-cleansed-stream", help="publish rides in the city as they arrive")
+    p.add_argument("--input", required=True)
+    p.add_argument("--unpublishable", required=True, help="table for rides that can't be encoded")
+    p.add_argument("--topic", default=jobs.CLEANSED_TOPIC)
+    p.add_argument("--bootstrap-servers")
+    p.add_argument("--topic-export")
+    _stream_common(p)
+    p.set_defaults(run=lambda s, a: sm.publish_cleansed_stream(
+        s, a.input, a.unpublishable, a.checkpoint, topic=a.topic, bootstrap_servers=a.bootstrap_servers,
+        export_path=a.topic_export, max_files_per_trigger=a.max_files_per_trigger, trigger=a.trigger))
+
+    p = sub.add_parser("popular-places-topic-stream", help="popular places from a topic of cleansed rides")
+    p.add_argument("--output", required=True)
+    p.add_argument("--topic", default=jobs.CLEANSED_TOPIC)
+    p.add_argument("--bootstrap-servers")
+    p.add_argument("--topic-export")
+    _stream_common(p)
+    p.set_defaults(run=lambda s, a: sm.popular_places_topic_stream(
+        s, a.output, a.checkpoint, topic=a.topic, bootstrap_servers=a.bootstrap_servers,
+        export_path=a.topic_export, trigger=a.trigger))
+
     p = sub.add_parser("popular-places-stream")
     p.add_argument("--input", required=True)
     p.add_argument("--output", required=True)

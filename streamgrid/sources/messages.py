@@ -41,7 +41,7 @@ def read_topic(spark: SparkSession, topic: str, *, bootstrap_servers: str | None
         return _from_kafka(reader.load())
     if export_path is None:
         raise ValueError("give bootstrap_servers or export_path")
-    return spark.read.schema(schemas.RIDE_MESSAGE).parquet(export_path)
+    return spark.read.schema(schemas.RIDE_MESSAGE).option("recursiveFileLookup", "true").parquet(export_path)
 
 
 def read_topic_stream(spark: SparkSession, topic: str, *, bootstrap_servers: str | None = None,
@@ -62,7 +62,7 @@ def read_topic_stream(spark: SparkSession, topic: str, *, bootstrap_servers: str
         return _from_kafka(reader.load())
     if export_path is None:
         raise ValueError("give bootstrap_servers or export_path")
-    reader = spark.readStream.schema(schemas.RIDE_MESSAGE)
+    reader = spark.readStream.schema(schemas.RIDE_MESSAGE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(export_path)

@@ -22,7 +22,7 @@ from streamgrid.functions import geo
 from streamgrid.operators import documents as docs
 from streamgrid.operators import rides as ride_ops
 from streamgrid.sinks import search_index
-from streamgrid.sources.tables import read_stream_table
+from streamgrid.sources.tables import read_ride_events, read_stream_table
 from streamgrid.streaming import runner
 
 WATERMARK_DELAY = "60 seconds"
@@ -68,18 +68,18 @@ def ride_cleansing_stream(spark: SparkSession, source: str, output_path: str, qu
     return runner.start(rides.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def _event_cells_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    rides = (read_stream_table(spark, source, "ride_events", max_files_per_trigger)
-             .withColumn("event_time", geo.event_time())
+def _window_counts(rides: DataFrame) -> DataFrame:
+    """Counts of a ride stream's final windows."""
+    timed = (rides.withColumn("event_time", geo.event_time())
              .where(F.col("event_time").isNotNull())
              .withWatermark("event_time", WATERMARK_DELAY))
-    return ride_ops.event_cells(ride_ops.cleanse(rides)).select("event_time", "cell", "is_start")
+    return ride_ops.window_counts(ride_ops.event_cells(ride_ops.cleanse(timed)).select("event_time", "cell", "is_start"))
 
 
 def cell_window_counts_stream(spark: SparkSession, source: str, output_path: str, checkpoint: str,
                               max_files_per_trigger: int | None = None, trigger: str | None = None):
     """Append each final ``(cell, is_start, window)`` count once the watermark passes the window."""
-    counts = ride_ops.window_counts(_event_cells_stream(spark, source, max_files_per_trigger))
+    counts = _window_counts(read_stream_table(spark, source, "ride_events", max_files_per_trigger))
     writer = counts.writeStream.outputMode("append").foreachBatch(runner.batch_writer(output_path))
     return runner.start(writer, checkpoint, trigger)
 
@@ -92,28 +92,38 @@ def popular_places_stream(spark: SparkSession, source: str, output_path: str, ch
     """Append each final popular window once and send it to the search index.
 
     Documents go to ``transport_factory`` (one bulk request per document)
-    and, when ``index_folder`` is given, to bulk files per micro-batch.
+    and, when ``index_folder`` is given, to bulk files per micro-batch. Their ids
+    follow from the window, so a window that is sent again replaces its document.
     """
-    counts = ride_ops.window_counts(_event_cells_stream(spark, source, max_files_per_trigger))
-    popular = ride_ops.popular(counts, threshold)
+    rides = read_stream_table(spark, source, "ride_events", max_files_per_trigger)
+    return emit_popular_places(rides, output_path, checkpoint, index_folder, transport_factory, trigger, threshold)
+
+
+def _send(popular: DataFrame, batch_id: int, index_folder: str | None,
+          transport_factory: Callable[[], Callable[[str], None]] | None) -> None:
+    bulk = docs.bulk_rows(popular, with_id=True)
+    if index_folder:
+        search_index.write_bulk_files(bulk, f"{index_folder}/batch={batch_id}", mode="overwrite")
+    if transport_factory:
+        search_index.send_bulk(bulk, transport_factory, batch_size=1)
+
 
+def emit_popular_places(rides: DataFrame, output_path: str, checkpoint: str, index_folder: str | None = None,
+                        transport_factory: Callable[[], Callable[[str], None]] | None = None,
+                        trigger: str | None = None, threshold: int = ride_ops.POPULAR_THRESHOLD):
+    """:func:`popular_places_stream` over any stream of rides."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         runner.write_batch(batch, output_path, batch_id)
-        bulk = docs.bulk_rows(batch)
-        if index_folder:
-            search_index.write_bulk_files(bulk, f"{index_folder}/batch={batch_id}", mode="overwrite")
-        if transport_factory:
-            search_index.send_bulk(bulk, transport_factory, batch_size=1)
+        _send(batch, batch_id, index_folder, transport_factory)
         batch.unpersist()
 
-    writer = popular.writeStream.outputMode("append").foreachBatch(write)
-    return runner.start(writer, checkpoint, trigger)
+    popular = ride_ops.popular(_window_counts(rides), threshold)
+    return runner.start(popular.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
 
 
-def _open_window_counts(spark: SparkSession, source: str, watermark_ms: int) -> DataFrame:
+def _open_window_counts(rides: DataFrame, watermark_ms: int) -> DataFrame:
     """Batch counts of the windows that the watermark has not passed yet."""
-    rides = spark.read.schema(schemas.RIDE_EVENT).parquet(source)
     earliest = F.timestamp_millis(F.lit(watermark_ms)) - F.expr(f"INTERVAL {ride_ops.WINDOW}")
     cells = ride_ops.event_cells(ride_ops.cleanse(rides)).select("event_time", "cell", "is_start")
     return ride_ops.window_counts(cells.where(F.col("event_time") >= earliest)).where(
@@ -126,7 +136,7 @@ def complete_cell_window_counts(spark: SparkSession, source: str, output_path: s
     The stream may resume later and be completed again: :func:`read_windows` gives each window once.
     """
     last, watermark_ms = runner.last_batch(spark, checkpoint)
-    rest = _open_window_counts(spark, source, watermark_ms)
+    rest = _open_window_counts(read_ride_events(spark, source), watermark_ms)
     runner.write_batch(rest.select(*CELL_COUNT_SCHEMA.names), output_path, _completion_after(last))
 
 
@@ -135,16 +145,20 @@ def complete_popular_places(spark: SparkSession, source: str, output_path: str,
                             transport_factory: Callable[[], Callable[[str], None]] | None = None,
                             threshold: int = ride_ops.POPULAR_THRESHOLD) -> None:
     """At the end of the input, write the still-open popular windows and index them."""
+    complete_emitted_places(read_ride_events(spark, source), output_path, checkpoint, index_folder, transport_factory, threshold)
+
+
+def complete_emitted_places(rides: DataFrame, output_path: str, checkpoint: str, index_folder: str | None = None,
+                            transport_factory: Callable[[], Callable[[str], None]] | None = None,
+                            threshold: int = ride_ops.POPULAR_THRESHOLD) -> None:
+    """:func:`complete_popular_places` with all rides that the stream has read."""
+    spark = rides.sparkSession
     last, watermark_ms = runner.last_batch(spark, checkpoint)
     completion = _completion_after(last)
-    runner.write_batch(ride_ops.popular(_open_window_counts(spark, source, watermark_ms), threshold),
-                       output_path, completion)
+    runner.write_batch(ride_ops.popular(_open_window_counts(rides, watermark_ms), threshold), output_path, completion)
     rest = (runner.read_numbered_batches(spark, output_path, POPULAR_SCHEMA)
             .where(F.col(runner.BATCH) == completion).drop(runner.BATCH))
-    if index_folder:
-        search_index.write_bulk_files(docs.bulk_rows(rest), f"{index_folder}/batch={completion}", mode="overwrite")
-    if transport_factory:
-        search_index.send_bulk(docs.bulk_rows(rest), transport_factory, batch_size=1)
+    _send(rest, completion, index_folder, transport_factory)
 
 
 def _completion_after(batch_id: int) -> int:

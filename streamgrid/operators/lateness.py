@@ -59,3 +59,39 @@ def late_drops(rides: DataFrame, window: str = ride_ops.WINDOW, slide: str = rid
             .where(F.col("watermark_us").isNotNull() & (F.col("_end_us") <= F.col("watermark_us")))
             .select("ride_id", "is_start", "ingest_time", "event_time", "cell",
                     (F.col("_end_us") / 1000).cast("bigint").alias("window_end_ms")))
+
+
+def late_corrections(rides: DataFrame, threshold: int = ride_ops.POPULAR_THRESHOLD, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Popular windows with late events: the columns of ``popular_places`` and ``on_time_cnt``.
+
+    A live job has counted between ``on_time_cnt`` and ``cnt`` events; below
+    ``threshold`` it may have left the place out altogether.
+    """
+    cells = ride_ops.event_cells(ride_ops.cleanse(rides, grid), grid).select("event_time", "cell", "is_start")
+    full = ride_ops.window_counts(cells).where(F.col("cnt") >= threshold)
+    keys = ["cell", "is_start", "window_end_ms"]
+    late = late_drops(rides, grid=grid).groupBy(*keys).agg(F.count(F.lit(1)).alias("late"))
+    return (full.join(late, keys)
+            .select(geo.cell_center_lon("cell", grid).alias("lon"), geo.cell_center_lat("cell", grid).alias("lat"),
+                    "window_end_ms", "is_start", "cnt", (F.col("cnt") - F.col("late")).alias("on_time_cnt")))
+
+
+def late_summary(rides: DataFrame, slide: str = ride_ops.SLIDE, delay_seconds: int = DEFAULT_DELAY_SECONDS,
+                 grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Per UTC hour of arrival: cleansed events, those dropped from a closed window, and how late these were.
+
+    Lateness is the time by which an event's own time lies behind the greatest one that
+    had arrived before. The median and the 95th percentile are values that occur.
+    """
+    delay_us, slide_us = delay_seconds * 1_000_000, interval_seconds(slide) * 1_000_000
+    events = ride_ops.event_cells(ride_ops.cleanse(arrival_watermark(rides, delay_seconds), grid), grid,
+                                  keep=("ingest_time", "watermark_us"))
+    event_us = F.unix_micros("event_time")
+    first_end = (F.floor(event_us / F.lit(slide_us)) + 1) * slide_us
+    late = F.when(first_end <= F.col("watermark_us"), (F.col("watermark_us") + delay_us - event_us) / F.lit(1e6))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ingest_time") / 3600) * 3600)
+    return (events.select(hour.alias("arrival_hour"), late.alias("late")).groupBy("arrival_hour")
+            .agg(F.count(F.lit(1)).alias("events"), F.count("late").alias("dropped"),
+                 F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY late)").alias("median_late_seconds"),
+                 F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY late)").alias("p95_late_seconds"),
+                 F.max("late").alias("max_late_seconds")))

@@ -103,3 +103,17 @@ def trips(rides: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     minutes = (F.unix_millis("end_time") - F.unix_millis("start_time")) / F.lit(60000.0)
     return agg.select("ride_id", "taxi_id", "start_time", "end_time", "has_start", "has_end",
                       "event_rows", minutes.alias("minutes"), "in_city")
+
+
+def first_arrivals(rides: DataFrame, arrival: str = "ingest_time") -> DataFrame:
+    """Ride events without copies and re-sent rows: of rows that differ only in ``arrival``, the first to arrive.
+
+    Nulls equal each other, and so do NaNs and zeros of either sign. There is
+    no limit on how much later a row may be sent again. Columns are unchanged.
+    """
+    content = [c for c in rides.columns if c != arrival]
+    # Grouping unifies the zeros, so coordinates are taken from the row that stays.
+    floats = [c for c, kind in rides.dtypes if kind in ("float", "double")]
+    first = F.min(F.struct(arrival, *floats)).alias("_first")
+    kept = rides.groupBy(*content).agg(first)
+    return kept.select(*[F.col(f"_first.{c}") if c == arrival or c in floats else F.col(c) for c in rides.columns])

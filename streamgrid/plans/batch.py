@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamgrid.functions.codec import encode_ride_record
 from streamgrid.operators import documents as docs
-from streamgrid.operators import lateness, patterns, proximity, rides as ride_ops, travel_time as tt
+from streamgrid.operators import fleet, lateness, patterns, proximity, rides as ride_ops, travel_time as tt
 from streamgrid.sources import messages as msg
 from streamgrid.sources.tables import read_table, table_path
 
@@ -113,14 +113,19 @@ def query_ride_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pairs(spark, data_dir)
 
 
+def _near_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    ends = proximity.drop_offs(_rides(spark, data_dir), "end_time")
+    return proximity.near_pairs(ends, query_point_parse(spark, data_dir), "end_time")
+
+
 def nearest_taxi_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query, each drop-off strictly closer than all earlier ones."""
-    return proximity.nearest_reports(_pairs(spark, data_dir), "end_time")
+    return proximity.nearest_reports(_near_pairs(spark, data_dir), "end_time")
 
 
 def nearest_taxi_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query, the closest drop-off since registration."""
-    return proximity.nearest_final(_pairs(spark, data_dir), "end_time")
+    return proximity.nearest_final(_near_pairs(spark, data_dir), "end_time")
 
 
 # --- travel time ---------------------------------------------------------------
@@ -209,3 +214,20 @@ def control_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trip, joining its pickup and drop-off events."""
     return ride_ops.trips(_rides(spark, data_dir))
+
+
+# --- fleet and late events ----------------------------------------------------
+
+def taxi_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips started and ended and minutes driven per taxi and UTC hour."""
+    return fleet.hourly_activity(_rides(spark, data_dir))
+
+
+def next_pickup_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where taxis wait longest for their next passenger, per drop-off cell."""
+    return fleet.pickup_waits(_rides(spark, data_dir))
+
+
+def late_ride_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival, how many events a 60-second watermark drops and how late they were."""
+    return lateness.late_summary(_rides(spark, data_dir))

@@ -14,7 +14,7 @@ from streamgrid.operators import rides as ride_ops
 from streamgrid.plans import jobs
 from streamgrid.session import new_run_dir
 from streamgrid.sinks.keyed import KeyedTable
-from streamgrid.sources.tables import read_table, table_path
+from streamgrid.sources.tables import read_ride_events, read_table, table_path
 
 
 def ride_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +47,18 @@ def popular_places_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.publish_cleansed_job(spark, read_table(spark, data_dir, "ride_events"), export_path=topic,
                               unpublishable_path=new_run_dir(spark, "unpublishable-rides"))
     return jobs.popular_places_from_topic(spark, export_path=topic)
+
+
+def ride_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of ride events without copies and re-sent rows that other jobs read."""
+    clean = new_run_dir(spark, "clean-ride-events")
+    jobs.clean_events_job(spark, table_path(data_dir, "ride_events"), clean)
+    return read_ride_events(spark, clean)
+
+
+def late_place_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popular windows that late events changed, after their index documents were replaced or added."""
+    corrections = new_run_dir(spark, "late-place-corrections")
+    index = KeyedTable(new_run_dir(spark, "popular-places-index"), ["doc_id"], "doc_id string, doc string")
+    jobs.late_corrections_job(spark, table_path(data_dir, "ride_events"), corrections, index, version=1)
+    return spark.read.parquet(corrections)

@@ -101,6 +101,66 @@ SELECT ride_id, is_start, ingest_time, event_time, (gx + 288 * gy)::INTEGER AS c
 FROM ({_WINDOW_ENDS.format(events=_events(_cleansed('marked')))})
 WHERE wm_us IS NOT NULL AND end_us <= wm_us"""
 
+LATE_PLACE_CORRECTIONS = f"""
+SELECT (-74.25 + (cell % 288 + 0.5) / 512)::FLOAT AS lon, (40.5 + (cell // 288 + 0.5) / 512)::FLOAT AS lat,
+  window_end_ms, is_start, cnt, cnt - late AS on_time_cnt
+FROM ({CELL_WINDOW_COUNTS}) JOIN (
+  SELECT cell, is_start, window_end_ms, count(*) AS late FROM ({LATE_RIDE_DROPS}) GROUP BY ALL)
+  USING (cell, is_start, window_end_ms)
+WHERE cnt >= 20"""
+
+LATE_RIDE_SUMMARY = f"""
+WITH before AS (
+  SELECT DISTINCT r.ingest_time, (SELECT max(epoch_us(CASE WHEN o.is_start THEN o.start_time ELSE o.end_time END))
+                                  FROM ride_events o WHERE o.ingest_time < r.ingest_time) AS greatest_us
+  FROM ride_events r),
+events AS (
+  SELECT epoch_us(ingest_time) // 3600000000 AS h,
+    CASE WHEN (t_us // 300000000 + 1) * 300000000 <= greatest_us - 60000000 THEN (greatest_us - t_us) / 1e6 END AS late
+  FROM ({_events(RIDE_CLEANSING)}) JOIN before USING (ingest_time)),
+ranked AS (SELECT *, cume_dist() OVER (PARTITION BY h, late IS NULL ORDER BY late) AS share FROM events)
+SELECT to_timestamp(h * 3600) AS arrival_hour, count(*) AS events, count(late) AS dropped,
+  min(late) FILTER (share >= 0.5) AS median_late_seconds, min(late) FILTER (share >= 0.95) AS p95_late_seconds,
+  max(late) AS max_late_seconds
+FROM ranked GROUP BY h"""
+
+RIDE_EVENT_DEDUP = """
+SELECT * EXCLUDE (nth) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ride_id, taxi_id, driver_id, is_start, start_time, end_time,
+    start_lon, start_lat, end_lon, end_lat, passenger_cnt ORDER BY ingest_time) AS nth
+  FROM ride_events)
+WHERE nth = 1"""
+
+TAXI_HOURLY_ACTIVITY = """
+WITH firsts AS (
+  SELECT *, epoch_us(start_time) AS s, epoch_us(end_time) AS e FROM ride_events WHERE is_start OR end_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ride_id, is_start ORDER BY ingest_time) = 1),
+parts AS (
+  SELECT taxi_id, s // 3600000000 AS h, 1 AS started, 0 AS ended, 0 AS us FROM firsts WHERE is_start
+  UNION ALL SELECT taxi_id, e // 3600000000, 0, 1, 0 FROM firsts WHERE NOT is_start
+  UNION ALL SELECT taxi_id, h, 0, 0, least(e, (h + 1) * 3600000000) - greatest(s, h * 3600000000)
+  FROM (SELECT *, unnest(range(s // 3600000000, (e - 1) // 3600000000 + 1)) AS h FROM firsts WHERE NOT is_start AND e > s))
+SELECT taxi_id, to_timestamp(h * 3600) AS hour, sum(started)::BIGINT AS trips_started, sum(ended)::BIGINT AS trips_ended,
+  (sum(us) / 6e7)::DOUBLE AS minutes_driven
+FROM parts GROUP BY taxi_id, h"""
+
+NEXT_PICKUP_WAITS = f"""
+WITH ends AS (
+  SELECT * FROM ride_events WHERE NOT is_start AND end_time IS NOT NULL AND {_IN_BOX.format(p='end_')}
+  QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time) = 1),
+nexts AS (
+  SELECT e.ride_id, min(p.start_time) AS next_time
+  FROM ends e JOIN ride_events p ON p.is_start AND p.taxi_id = e.taxi_id AND p.ride_id <> e.ride_id AND p.start_time >= e.end_time
+  GROUP BY e.ride_id),
+waits AS (
+  SELECT {_GX.format(lon='end_lon::DOUBLE')} AS gx, {_GY.format(lat='end_lat::DOUBLE')} AS gy,
+    (epoch_us(next_time) - epoch_us(end_time)) / 6e7 AS wait
+  FROM ends LEFT JOIN nexts USING (ride_id)),
+ranked AS (SELECT *, cume_dist() OVER (PARTITION BY gx, gy, wait IS NULL ORDER BY wait) AS share FROM waits)
+SELECT (-74.25 + (gx + 0.5) / 512)::FLOAT AS lon, (40.5 + (gy + 0.5) / 512)::FLOAT AS lat,
+  count(*) AS dropoffs, count(wait) AS followed, min(wait) FILTER (share >= 0.5) AS median_wait_minutes
+FROM ranked GROUP BY gx, gy"""
+
 _UTC_TEXT = "strftime(timezone('UTC', {c}), '%Y-%m-%dT%H:%M:%SZ')"
 
 _ENCODED = f"""ride_id::VARCHAR || ',' || taxi_id::VARCHAR || ',' || CASE WHEN is_start THEN 'START' ELSE 'END' END
@@ -318,6 +378,11 @@ FROM ride_events GROUP BY ride_id"""
 
 BY_QUERY = {
     "ride_trips": RIDE_TRIPS,
+    "ride_event_dedup": RIDE_EVENT_DEDUP,
+    "taxi_hourly_activity": TAXI_HOURLY_ACTIVITY,
+    "next_pickup_waits": NEXT_PICKUP_WAITS,
+    "late_ride_summary": LATE_RIDE_SUMMARY,
+    "late_place_corrections": LATE_PLACE_CORRECTIONS,
     "ride_event_archive": RIDE_EVENT_ARCHIVE,
     "popular_places_index_export": POPULAR_PLACES_INDEX_EXPORT,
     "popular_places_index_upsert": POPULAR_PLACES_INDEX_UPSERT,

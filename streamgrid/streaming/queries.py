@@ -3,7 +3,8 @@
 Query lines and ride events are read as one stream. A query takes effect from
 its arrival (``registered_at``) and sees the drop-offs that arrive at or after
 it (``ingest_time``). Each micro-batch pairs its new drop-offs with all known
-queries and its new queries with the drop-offs read before. Queries and
+queries and its new queries with the drop-offs read before; nearest-taxi reports need
+only the pairs that can be closer than what was reported. Queries and
 drop-offs are kept as tables in the checkpoint folder. No row waits for the other
 input, so every pair is made once, in the micro-batch that reads its later half.
 """
@@ -65,14 +66,11 @@ def _arrivals(spark: SparkSession, rides_source: str, lines_source: str,
         queries.select(F.struct(*queries.columns).alias("query")), allowMissingColumns=True)
 
 
-def _new_pairs(batch: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
-    """The pairs that a micro-batch completes."""
-    old_ends, new_ends = runner.write_and_split(
-        batch.where("drop_off IS NOT NULL").select("drop_off.*"), f"{checkpoint}/drop-offs", batch_id)
-    old_queries, new_queries = runner.write_and_split(
-        batch.where("query IS NOT NULL").select("query.*"), f"{checkpoint}/queries", batch_id)
-    return (proximity.pair_queries(new_ends, old_queries.unionByName(new_queries), "ingest_time")
-            .unionByName(proximity.pair_queries(old_ends, new_queries, "ingest_time")))
+def _arrived(batch: DataFrame, batch_id: int, checkpoint: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Drop-offs read before and new ones, and the same of the queries."""
+    ends = runner.write_and_split(batch.where("drop_off IS NOT NULL").select("drop_off.*"), f"{checkpoint}/drop-offs", batch_id)
+    queries = runner.write_and_split(batch.where("query IS NOT NULL").select("query.*"), f"{checkpoint}/queries", batch_id)
+    return *ends, *queries
 
 
 def query_ride_distances_stream(spark: SparkSession, rides_source: str, lines_source: str, output_path: str,
@@ -80,7 +78,10 @@ def query_ride_distances_stream(spark: SparkSession, rides_source: str, lines_so
                                 trigger: str | None = None):
     """Append every (query, drop-off) pair with the drop-off's arrival at or after the query's."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        runner.write_batch(_new_pairs(batch, batch_id, checkpoint), output_path, batch_id)
+        old_ends, new_ends, old_queries, new_queries = _arrived(batch, batch_id, checkpoint)
+        pairs = (proximity.pair_queries(new_ends, old_queries.unionByName(new_queries), "ingest_time")
+                 .unionByName(proximity.pair_queries(old_ends, new_queries, "ingest_time")))
+        runner.write_batch(pairs, output_path, batch_id)
 
     arrivals = _arrivals(spark, rides_source, lines_source, max_files_per_trigger)
     return runner.start(arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
@@ -98,9 +99,12 @@ def nearest_taxi_stream(spark: SparkSession, rides_source: str, lines_source: st
     order = ["ingest_time", "ride_id", "is_new"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pairs = _new_pairs(batch, batch_id, checkpoint).where(F.col("km") < float("inf"))
+        old_ends, new_ends, old_queries, new_queries = _arrived(batch, batch_id, checkpoint)
         reported = (runner.read_numbered_batches(spark, output_path, PAIR_OUT)
                     .where(F.col(runner.BATCH) < batch_id).drop(runner.BATCH))
+        pairs = proximity.near_pairs(new_ends, old_queries.unionByName(new_queries), "ingest_time", reports=reported)
+        if not new_queries.isEmpty():
+            pairs = pairs.unionByName(proximity.near_pairs(old_ends, new_queries, "ingest_time"))
         lows = record_lows(pairs.withColumn("is_new", F.lit(True)).unionByName(
             reported.withColumn("is_new", F.lit(False))), ["query_id"], "km", order, time_bucket("ingest_time"))
         runner.write_batch(lows.where("is_new").select(*PAIR_OUT.names), output_path, batch_id)

@@ -8,6 +8,7 @@ them that don't overlap are its pivots. One edit can only break one pivot, and
 the other is then among the indexed pairs of the word whose own pairs reach
 further into the frequent ones. So a join of pivots with indexed pairs misses no
 near words, while the frequent pairs, which most words share, are never joined.
+One edit also leaves two thirds of the word as they were, so the join asks for that too.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgrid.llm.storage import python_ready, stored
@@ -79,6 +80,14 @@ def rare_pairs(word: str, frequency: dict[str, int]) -> list[tuple[str, int, boo
     return [(pairs[i], i, i in pivots[1:]) for i in indexed]
 
 
+def _kept_keys(pair: str, at: Column, letters: Column) -> Column:
+    """A row for each third of a word: what it shares with a near word of so many letters, if the edit is in that third."""
+    first, last = F.floor(letters / 3).cast("int"), F.floor(2 * letters / 3).cast("int")
+    kept = [(F.lit(""), F.right("word", letters - first)), (F.left("word", last), F.lit("")),
+            (F.left("word", first), F.right("word", letters - last))]
+    return F.explode(F.array(*[F.xxhash64(pair, at, letters, F.lit(i), *ends) for i, ends in enumerate(kept)])).alias("key")
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``word, near, near_n`` for every two of ``words`` (columns ``word, n``) that differ by one letter, both ways round.
 
@@ -104,14 +113,14 @@ def near_words(words: DataFrame) -> DataFrame:
     moves = F.array(*[F.struct(F.lit(more).alias("more"), F.lit(by).alias("by"))
                       for more, by in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))])
     pivots = (indexed.where("pivot").withColumn("move", F.explode(moves))
-              .select("word", "n", "pair", (F.col("at") + F.col("move.by")).alias("at"),
-                      (F.col("letters") + F.col("move.more")).alias("letters")))
-    others = indexed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "pair", "at", "letters")
-    found = (pivots.join(others, ["pair", "at", "letters"]).where("word != near")
-             .where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n"))
-    flipped = found.select(F.col("near").alias("word"), F.col("near_n").alias("n"),
-                           F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return found.unionByName(flipped).distinct().select("word", "near", "near_n")
+              .select("word", "n", _kept_keys("pair", F.col("at") + F.col("move.by"), F.col("letters") + F.col("move.more"))))
+    others = indexed.select(F.col("word").alias("near"), F.col("n").alias("near_n"),
+                            _kept_keys("pair", F.col("at"), F.col("letters")))
+    found = (pivots.join(others, "key").where("word != near")
+             .where(F.levenshtein("word", "near", 1) == 1))
+    ways = F.array(F.struct("word", "near", "near_n"),
+                   F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    return found.select(F.explode(ways).alias("way")).select("way.*").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:

@@ -80,10 +80,11 @@ def _alike(pairs: DataFrame, texts: DataFrame, words_per_edit: int) -> DataFrame
     both = (pairs.distinct().join(texts.select("id", "words"), "id")
             .join(texts.select(F.col("id").alias("earlier"), F.col("words").alias("other")), "earlier"))
     edits = F.floor(F.least(F.size("words"), F.size("other")) / words_per_edit).cast("int")
-    known = F.array_union("words", "other")
     close = both.where((F.size(F.array_except("words", "other")) <= edits) & (F.size(F.array_except("other", "words")) <= edits))
-    distance = F.levenshtein(_as_characters(F.col("words"), known), _as_characters(F.col("other"), known))
-    return close.where(distance <= edits).select("id").distinct()
+    # Written, so that the union isn't made again for every word that is looked up in it.
+    close = stored(close.select("id", "words", "other", edits.alias("edits"), F.array_union("words", "other").alias("known")), "close-lines")
+    distance = F.levenshtein(_as_characters(F.col("words"), F.col("known")), _as_characters(F.col("other"), F.col("known")))
+    return close.where(distance <= F.col("edits")).select("id").distinct()
 
 
 def _near(lines: DataFrame, keys: DataFrame, frequencies: bytes, words_per_edit: int) -> DataFrame:

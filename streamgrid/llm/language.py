@@ -28,6 +28,7 @@ ORDER = 4
 BITS = np.uint64(16)
 BEGIN, SPACE = 1, 32
 UNKNOWN = "und"
+CHUNK_CHARACTERS = 200_000  # scored at once; each takes a row of numbers
 SHORT = 200  # characters; shorter texts vary more
 TYPICAL = 0.995  # share of labelled texts that set the rejection limit
 DEPENDENCE = 0.3  # neighbouring characters aren't independent evidence
@@ -92,7 +93,7 @@ class LanguageModel:
     def entropies(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per symbol for each text and language, and the number of symbols."""
         sums, sizes = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
-        for low, high in chunks([len(t) for t in texts], 1_000_000):
+        for low, high in chunks([len(t) for t in texts], CHUNK_CHARACTERS):
             grams, text_no = character_grams(texts[low:high])
             starts = np.flatnonzero(np.diff(text_no, prepend=-1))
             if len(starts):
@@ -147,13 +148,14 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", rows_per_lang
 
     A text's hash decides whether it is in the sample. A fifth of the sample
     isn't counted and sets the rejection limit. Rows without text or label
-    are ignored.
+    are ignored. Without any labelled text the model knows no language: every
+    text is then ``und`` with score 0, and none is rejected as unknown.
     """
     python_ready(docs.sparkSession)
     rows = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
     share = {r["lang"]: rows_per_language / r["count"] for r in rows.groupBy("lang").count().collect()}
     if not share:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([], [], np.empty(0))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     limits = F.create_map(*(F.lit(x) for kv in share.items() for x in (kv[0], 1e6 * kv[1])))
     sample = stored(rows.withColumn("draw", draw).where(F.col("draw") < limits[F.col("lang")]), "language-sample")
@@ -199,6 +201,9 @@ def _predict(shared):
 
 def language(text: str, model: LanguageModel, like: DataFrame) -> Column:
     """Struct ``lang_pred, score, accepted, entropy, size`` for a text column of ``like``."""
+    if not model.languages:
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("accepted"),
+                        F.lit(0.0).alias("entropy"), F.lit(0).cast("long").alias("size"))
     python_ready(like.sparkSession)
     shared = like.sparkSession.sparkContext.broadcast(model)  # as large as the bounded sample makes it
     predict = F.pandas_udf(_predict(shared), "lang_pred string, score double, accepted boolean, entropy double, size long")

@@ -216,6 +216,12 @@ def ride_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ride_ops.trips(_rides(spark, data_dir))
 
 
+def query_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each standing query is served: rides that ended since, and the wait for the first report."""
+    ends = proximity.drop_offs(_rides(spark, data_dir))
+    return proximity.query_coverage(ends, proximity.query_points(read_table(spark, data_dir, "query_lines")))
+
+
 # --- fleet and late events ----------------------------------------------------
 
 def taxi_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -257,6 +257,12 @@ QUERY_RIDE_DISTANCES = pairs_sql("end_time")
 NEAREST_TAXI_REPORTS = reports_sql("end_time")
 NEAREST_TAXI_FINAL = final_sql("end_time")
 
+QUERY_COVERAGE = f"""
+SELECT q.query_id, count(DISTINCT p.ride_id) AS candidates,
+  (epoch_us(min(p.end_time)) - epoch_us(min(q.registered_at))) / 1e6 AS seconds_to_first_report
+FROM ({QUERY_POINT_PARSE}) q LEFT JOIN ({QUERY_RIDE_DISTANCES}) p ON p.query_id = q.query_id AND p.km < 'infinity'
+GROUP BY q.query_id"""
+
 # Features with the drop-off as anchor: distance, compass bearing to the pickup,
 # its 45-degree sector, the drop-off cell and (on END rows) travel minutes.
 _FEATURES = f"""
@@ -402,6 +408,7 @@ BY_QUERY = {
     "query_ride_distances": QUERY_RIDE_DISTANCES,
     "nearest_taxi_reports": NEAREST_TAXI_REPORTS,
     "nearest_taxi_final": NEAREST_TAXI_FINAL,
+    "query_coverage": QUERY_COVERAGE,
     "trip_features": TRIP_FEATURES,
     "travel_time_models": TRAVEL_TIME_MODELS,
     "travel_time_predictions": TRAVEL_TIME_PREDICTIONS,

@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 from streamgrid.operators import patterns as pat
 from streamgrid.sinks.keyed import KeyedTable
 from streamgrid.sources.tables import read_stream_table
+from streamgrid.sources.text_files import read_text_stream
 from streamgrid.streaming import runner
+from streamgrid.streaming.state import StateTable
 
 WORD_COUNT_OUT = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -55,6 +57,14 @@ def word_count_processing_time(spark: SparkSession, source: str, output_path: st
     return _word_counts(lines, "read_at", output_path, checkpoint, window, trigger)
 
 
+def word_count_text_folder(spark: SparkSession, folder: str, output_path: str, checkpoint: str,
+                           window: str = pat.WORD_WINDOW, max_files_per_trigger: int | None = None,
+                           trigger: str | None = None):
+    """Word counts of a growing folder of text files, per window of the clock time at which each line is read."""
+    lines = read_text_stream(spark, folder, max_files_per_trigger).select("line", F.current_timestamp().alias("read_at"))
+    return _word_counts(lines, "read_at", output_path, checkpoint, window, trigger)
+
+
 def read_word_counts(spark: SparkSession, output_path: str) -> DataFrame:
     """The counts of all micro-batches so far, one row per window and word."""
     return (runner.read_batches(spark, output_path, WORD_COUNT_OUT)
@@ -83,15 +93,20 @@ def running_totals_stream(spark: SparkSession, source: str, output_path: str, ch
     """One running total per record, in ``seq`` order per key, appended per micro-batch.
 
     The source must deliver each key's records in ``seq`` order across
-    micro-batches; within a micro-batch any order is fine. What each
-    micro-batch adds to its keys is kept as a table in the checkpoint folder.
+    micro-batches; within a micro-batch any order is fine. The totals so far
+    are kept as a table in the checkpoint folder.
     """
+    def add_totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+    so_far = StateTable(f"{checkpoint}/totals", "key string, total long", add_totals)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier, _ = runner.write_and_split(pat.keyed_totals(batch), f"{checkpoint}/totals", batch_id)
-        carry = earlier.groupBy(F.col("key").alias("_key")).agg(F.sum("total").alias("_before"))
+        carry = so_far.read(batch.sparkSession, batch_id).select(F.col("key").alias("_key"), F.col("total").alias("_before"))
         totals = (pat.running_totals(batch).join(carry, F.col("key").eqNullSafe(F.col("_key")), "left")
                   .withColumn("total", F.col("total") + F.coalesce("_before", F.lit(0))))
         runner.write_batch(totals.select(*RUNNING_OUT.names), output_path, batch_id)
+        so_far.write(pat.keyed_totals(batch), batch_id)
 
     kv = read_stream_table(spark, source, "key_values", max_files_per_trigger)
     return runner.start(kv.writeStream.foreachBatch(write), checkpoint, trigger)
@@ -104,10 +119,6 @@ TAG_OUT = T.StructType([
     T.StructField("message", T.StringType()),
     T.StructField("corrects", T.BooleanType()),
 ])
-LISTED = T.StructType([
-    T.StructField("value", T.StringType()),
-    T.StructField("listed_at", T.LongType()),
-])
 
 
 def control_tagging_stream(spark: SparkSession, control_source: str, data_source: str, output_path: str,
@@ -115,31 +126,38 @@ def control_tagging_stream(spark: SparkSession, control_source: str, data_source
                            trigger: str | None = None):
     """Tag data values against the control values listed before them, as two streams.
 
-    Listings and data rows are kept as tables in the checkpoint folder. A
-    data row is tagged by the listings read so far. When a control row with its
-    value and a smaller ``seq`` is read later, a row that ``corrects`` the
-    message follows. :func:`read_tagged` gives the messages as they stand.
+    The first listing of each value and the data rows are kept as tables in the
+    checkpoint folder. A data row is tagged by the listings read so far. When a
+    control row with its value and a smaller ``seq`` is read later, a row that
+    ``corrects`` the message follows; only then are earlier data rows read again.
+    :func:`read_tagged` gives the messages as they stand.
     """
+    def first_listings(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("value").agg(F.min("listed_at").alias("listed_at"))
+
+    listings = StateTable(f"{checkpoint}/listed", "value string, listed_at long", first_listings)
     control = read_stream_table(spark, control_source, "control_words", max_files_per_trigger)
     data = read_stream_table(spark, data_source, "data_words", max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         control, data = batch.where("is_control"), batch.where("NOT is_control").select("seq", "value")
-        runner.write_batch(control.groupBy("value").agg(F.min("seq").alias("listed_at")),
-                           f"{checkpoint}/listed", batch_id)
-        earlier, _ = runner.write_and_split(data, f"{checkpoint}/data", batch_id)
-        before = F.col(runner.BATCH) < batch_id
-        listed = (runner.read_numbered_batches(batch.sparkSession, f"{checkpoint}/listed", LISTED)
-                  .where(F.col(runner.BATCH) <= batch_id).groupBy("value")
-                  .agg(F.min("listed_at").alias("listed_at"), F.min(F.when(before, F.col("listed_at"))).alias("known_at")))
-        tagged = pat.control_messages(control).unionByName(pat.tag_data(data, listed.drop("known_at")))
+        new = first_listings(control.select("value", F.col("seq").alias("listed_at")))
+        known = listings.read(batch.sparkSession, batch_id)
+        tagged = pat.control_messages(control).unionByName(pat.tag_data(data, first_listings(known.unionByName(new))))
         # Only a listing before all known ones of its value can change a message.
-        sooner = listed.where("known_at IS NULL OR listed_at < known_at")
-        overtaken = earlier.join(sooner, "value").where("seq > listed_at AND (known_at IS NULL OR seq <= known_at)")
-        corrections = overtaken.select("seq", F.concat(F.lit(pat.CONTROLLED_PREFIX), "value").alias("message")).distinct()
-        runner.write_batch(tagged.withColumn("corrects", F.lit(False)).unionByName(
-            corrections.withColumn("corrects", F.lit(True))), output_path, batch_id)
+        sooner = (new.join(known.withColumnRenamed("listed_at", "known_at"), "value", "left")
+                  .where("known_at IS NULL OR listed_at < known_at"))
+        messages = tagged.withColumn("corrects", F.lit(False))
+        if not sooner.isEmpty():
+            earlier = (runner.read_numbered_batches(batch.sparkSession, f"{checkpoint}/data", data.schema)
+                       .where(F.col(runner.BATCH) < batch_id))
+            overtaken = earlier.join(sooner, "value").where("seq > listed_at AND (known_at IS NULL OR seq <= known_at)")
+            message = F.concat(F.lit(pat.CONTROLLED_PREFIX), "value").alias("message")
+            messages = messages.unionByName(overtaken.select("seq", message).distinct().withColumn("corrects", F.lit(True)))
+        runner.write_batch(messages, output_path, batch_id)
+        runner.write_batch(data, f"{checkpoint}/data", batch_id)
+        listings.write(new, batch_id)
         batch.unpersist()
 
     both = control.withColumn("is_control", F.lit(True)).unionByName(data.withColumn("is_control", F.lit(False)))

@@ -4,8 +4,9 @@ Query lines and ride events are read as one stream. A query takes effect from
 its arrival (``registered_at``) and sees the drop-offs that arrive at or after
 it (``ingest_time``). Each micro-batch pairs its new drop-offs with all known
 queries and its new queries with the drop-offs read before; nearest-taxi reports need
-only the pairs that can be closer than what was reported. Queries and
-drop-offs are kept as tables in the checkpoint folder. No row waits for the other
+only the pairs that can be closer than what was reported. Queries, reports and
+drop-offs are kept as tables in the checkpoint folder; of the drop-offs, a new query
+reads only the days since its registration. No row waits for the other
 input, so every pair is made once, in the micro-batch that reads its later half.
 """
 
@@ -19,7 +20,9 @@ from streamgrid.operators import proximity
 from streamgrid.operators.ordered import record_lows, time_bucket
 from streamgrid.sinks.keyed import KeyedTable
 from streamgrid.sources.tables import read_stream_table
+from streamgrid.sources.text_files import number_lines, read_text_stream
 from streamgrid.streaming import runner
+from streamgrid.streaming.state import DailyRows, StateTable
 
 QUERY_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
@@ -27,6 +30,11 @@ QUERY_SCHEMA = T.StructType([
     T.StructField("lon", T.FloatType()),
     T.StructField("lat", T.FloatType()),
 ])
+TEXT_QUERY_SCHEMA = T.StructType([
+    T.StructField("line_no", T.LongType()),
+    T.StructField("lon", T.FloatType()),
+    T.StructField("lat", T.FloatType()),
+])
 PAIR_OUT = T.StructType([
     T.StructField("query_id", T.LongType()),
     T.StructField("ride_id", T.LongType()),
@@ -34,6 +42,8 @@ PAIR_OUT = T.StructType([
     T.StructField("ingest_time", T.TimestampType()),
     T.StructField("km", T.FloatType()),
 ])
+DROP_OFFS = "ride_id long, taxi_id long, ingest_time timestamp, end_lon float, end_lat float"
+QUERIES = "query_id long, registered_at timestamp, lon float, lat float"
 BEST_TABLE = "query_id long, ride_id long, taxi_id long, ingest_time timestamp, km float"
 
 
@@ -56,6 +66,31 @@ def query_registry_stream(spark: SparkSession, source: str, queries_path: str, q
     return runner.start(parsed.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def query_text_folder_stream(spark: SparkSession, folder: str, queries_path: str, quarantine_path: str,
+                             checkpoint: str, max_files_per_trigger: int | None = None,
+                             trigger: str | None = None):
+    """Register the points typed in a growing folder of text files, each under its line number in the folder.
+
+    Points go to the query table, other lines with their number to quarantine. Files must appear in the
+    order of their names. How many lines were read is kept in the checkpoint folder, so a
+    restarted job, or a repeated micro-batch, gives every line the number it had.
+    """
+    read_so_far = StateTable(f"{checkpoint}/lines-read", "lines long",
+                             lambda rows: rows.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("lines")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        before = read_so_far.read(batch.sparkSession, batch_id).first()["lines"]
+        parsed = proximity.parse_query_lines(number_lines(batch, before))
+        runner.write_batch(parsed.where("_pt.ok").select("line_no", "_pt.lon", "_pt.lat"), queries_path, batch_id)
+        runner.write_batch(parsed.where("NOT _pt.ok").select("line_no", "line"), quarantine_path, batch_id)
+        read_so_far.write(batch.agg(F.count(F.lit(1)).alias("lines")), batch_id)
+        batch.unpersist()
+
+    lines = read_text_stream(spark, folder, max_files_per_trigger)
+    return runner.start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
 def _arrivals(spark: SparkSession, rides_source: str, lines_source: str,
               max_files_per_trigger: int | None) -> DataFrame:
     """Drop-offs and accepted queries as one stream; each row has either ``drop_off`` or ``query``."""
@@ -66,11 +101,22 @@ def _arrivals(spark: SparkSession, rides_source: str, lines_source: str,
         queries.select(F.struct(*queries.columns).alias("query")), allowMissingColumns=True)
 
 
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _arrived(batch: DataFrame, batch_id: int, checkpoint: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Drop-offs read before and new ones, and the same of the queries."""
-    ends = runner.write_and_split(batch.where("drop_off IS NOT NULL").select("drop_off.*"), f"{checkpoint}/drop-offs", batch_id)
-    queries = runner.write_and_split(batch.where("query IS NOT NULL").select("query.*"), f"{checkpoint}/queries", batch_id)
-    return *ends, *queries
+    """Drop-offs read before that new queries can see, new drop-offs, queries read before and new queries."""
+    spark = batch.sparkSession
+    drop_offs = DailyRows(f"{checkpoint}/drop-offs", "ingest_time", DROP_OFFS)
+    registered = StateTable(f"{checkpoint}/queries", QUERIES, _as_they_are)
+    new_ends, new_queries = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("drop_off", "query"))
+    since = new_queries.agg(F.min(F.unix_micros("registered_at"))).first()[0]
+    old_ends = spark.createDataFrame([], DROP_OFFS) if since is None else drop_offs.read(spark, since, batch_id)
+    old_queries = registered.read(spark, batch_id)
+    drop_offs.write(new_ends, batch_id)
+    registered.write(new_queries, batch_id)
+    return old_ends, new_ends, old_queries, new_queries
 
 
 def query_ride_distances_stream(spark: SparkSession, rides_source: str, lines_source: str, output_path: str,
@@ -78,10 +124,12 @@ def query_ride_distances_stream(spark: SparkSession, rides_source: str, lines_so
                                 trigger: str | None = None):
     """Append every (query, drop-off) pair with the drop-off's arrival at or after the query's."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         old_ends, new_ends, old_queries, new_queries = _arrived(batch, batch_id, checkpoint)
         pairs = (proximity.pair_queries(new_ends, old_queries.unionByName(new_queries), "ingest_time")
                  .unionByName(proximity.pair_queries(old_ends, new_queries, "ingest_time")))
         runner.write_batch(pairs, output_path, batch_id)
+        batch.unpersist()
 
     arrivals = _arrivals(spark, rides_source, lines_source, max_files_per_trigger)
     return runner.start(arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
@@ -97,22 +145,25 @@ def nearest_taxi_stream(spark: SparkSession, rides_source: str, lines_source: st
     it is read later, :func:`read_nearest_reports` leaves out the report that it overtakes.
     """
     order = ["ingest_time", "ride_id", "is_new"]
+    reports = StateTable(f"{checkpoint}/reports", BEST_TABLE, _as_they_are)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         old_ends, new_ends, old_queries, new_queries = _arrived(batch, batch_id, checkpoint)
-        reported = (runner.read_numbered_batches(spark, output_path, PAIR_OUT)
-                    .where(F.col(runner.BATCH) < batch_id).drop(runner.BATCH))
+        reported = reports.read(batch.sparkSession, batch_id)
         pairs = proximity.near_pairs(new_ends, old_queries.unionByName(new_queries), "ingest_time", reports=reported)
         if not new_queries.isEmpty():
             pairs = pairs.unionByName(proximity.near_pairs(old_ends, new_queries, "ingest_time"))
         lows = record_lows(pairs.withColumn("is_new", F.lit(True)).unionByName(
             reported.withColumn("is_new", F.lit(False))), ["query_id"], "km", order, time_bucket("ingest_time"))
-        runner.write_batch(lows.where("is_new").select(*PAIR_OUT.names), output_path, batch_id)
+        found = lows.where("is_new").select(*PAIR_OUT.names).persist()
+        runner.write_batch(found, output_path, batch_id)
+        reports.write(found, batch_id)
         if table is not None:
-            known = (runner.read_numbered_batches(spark, output_path, PAIR_OUT)
-                     .where(F.col(runner.BATCH) <= batch_id))
-            changed = known.where(F.col(runner.BATCH) == batch_id).select("query_id").distinct()
-            table.upsert(proximity.nearest_final(known.join(changed, "query_id", "left_semi"), "ingest_time"), batch_id)
+            known = reported.unionByName(found).join(found.select("query_id").distinct(), "query_id", "left_semi")
+            table.upsert(proximity.nearest_final(known, "ingest_time"), batch_id)
+        found.unpersist()
+        batch.unpersist()
 
     arrivals = _arrivals(spark, rides_source, lines_source, max_files_per_trigger)
     return runner.start(arrivals.writeStream.foreachBatch(write), checkpoint, trigger)

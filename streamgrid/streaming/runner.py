@@ -76,16 +76,6 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return read_numbered_batches(spark, path, schema).drop(BATCH)
 
 
-def write_and_split(df: DataFrame, path: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Write a micro-batch's rows to a table of everything seen; return the rows seen before and the new ones.
-
-    Later batches are left out of both, so a replayed micro-batch sees what it saw the first time.
-    """
-    write_batch(df, path, batch_id)
-    seen = read_numbered_batches(df.sparkSession, path, df.schema)
-    return seen.where(F.col(BATCH) < batch_id).drop(BATCH), seen.where(F.col(BATCH) == batch_id).drop(BATCH)
-
-
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(df, path, batch_id)

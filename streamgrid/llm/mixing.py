@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from streamgrid.llm.storage import stored
 
-SLICES = 4096  # of an epoch; only one slice of each leaf is ever sorted
-
 
 def _name(level: str) -> Column:
     return F.coalesce(F.col(level).cast("string"), F.lit("unknown"))
@@ -51,6 +49,9 @@ def _divide(nodes: DataFrame, parent: Sequence[str], level: str) -> DataFrame:
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]],
                  total_tokens: float, max_epochs: int) -> DataFrame:
     """``leaves`` (the levels and ``tokens``) with ``budget``, the tokens that each may contribute."""
+    for level in levels:  # a node of weight 0 can't use its siblings' or its parent's share either
+        out = [name for name, weight in weights.get(level, {}).items() if weight <= 0]
+        leaves = leaves.where(~F.col(level).isin(out)) if out else leaves
     leaves = leaves.withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs)))
     budgets = leaves.select(F.lit(0).alias("root"), F.lit(float(total_tokens)).alias("budget")).distinct()
     path = ["root"]

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from streamgrid.llm.storage import python_ready
 from streamgrid.llm.word_hashes import chunks, inside, window_hashes, word_hashes
 
-PIECE_WORDS = 4
 ITEMS_AT_ONCE = 20_000
 # Every ASCII character but letters and digits stands between words.
 BETWEEN_WORDS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
@@ -62,9 +61,9 @@ class Search:
         items, edits, names, found = [], [], [], {}
         for name, low, high in zip(ids, bounds[:-1], bounds[1:], strict=True):
             size = int(high - low)
-            if size < PIECE_WORDS:
+            if not size:
                 continue
-            room = min(int(size * error_rate), size // PIECE_WORDS - 1)
+            room = int(size * error_rate)
             cuts = np.linspace(0, size, room + 2).astype(int)
             for start, end in zip(cuts[:-1], cuts[1:], strict=True):
                 key = window_hashes(words[low + start:low + end], int(end - start))[0]
@@ -143,10 +142,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     """``doc_id, item_id, edits, end_word``: one row for each row of ``docs`` and item that it contains.
 
     Words are runs of letters and digits without regard to case. Up to
-    ``error_rate`` of an item's words may differ, as long as every piece keeps
-    four words; items of fewer than four words are not looked for. ``edits``
-    is the number of words that differ, ``end_word`` the position after the
-    match. Null texts contain nothing; a null id stays null; other columns are
+    ``error_rate`` of an item's words may differ; short items, down to a single
+    word, are looked for like all others, and one without words is nowhere.
+    ``edits`` is the number of words that differ, ``end_word`` the position after
+    the match. Null texts contain nothing; a null id stays null; other columns are
     ignored. The benchmark is searched for in blocks of bounded size.
     """
     spark = docs.sparkSession

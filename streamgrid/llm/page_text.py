@@ -10,6 +10,7 @@ same part of the page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -30,7 +31,10 @@ al como con del el en es la las los no o para por que se su un una y
 """.split())
 WORD = re.compile(r"[^\W\d_]+")
 
-SKIPPED = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "select", "textarea", "button"}
+SKIPPED = {"script", "style", "template", "noscript", "title", "svg", "iframe", "object", "select", "textarea", "button"}
+# These parts begin behind an unclosed control, not inside it.
+BEHIND_CONTROLS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "article", "main", "section", "nav", "header", "footer", "aside", "form"}
+CONTROLS = {"button", "select"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "em", "font", "i", "img", "kbd", "label", "mark", "q", "s", "samp",
           "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 ARTICLE_PARTS = {"article", "main"}
@@ -44,8 +48,9 @@ disclaimer disqus footer login masthead menu modal nav navbar navigation newslet
 pagination popup promo promotion related reply replies respond share sharing sidebar signup social sponsor sponsored
 subscribe toolbar widget
 """.split())
-# Names of parts whose article elements aren't the page's own article; "has-comments" isn't one.
-FOREIGN_NAME = re.compile(r"(?<!\S)(comments?|disqus|related|reply|replies|respond)(?![a-z])")
+# Parts whose article elements aren't the page's own article, by tag and by name; "has-comments" isn't one.
+FOREIGN_PARTS = {"aside", "nav", "footer"}
+FOREIGN_NAME = re.compile(r"(?<!\S)((comments?|disqus|related|reply|replies|respond)(?![a-z])|sidebar(?!\S))")
 NAME = re.compile(r"[a-z]+")
 
 
@@ -65,6 +70,7 @@ class Blocks(HTMLParser):
         self.parts: list[tuple[str, int, bool | None]] = [("body", 0, None)]
         self.foreign = 0  # depth of the outermost open part with articles of others, 0 if there is none
         self.count, self.skipped, self.links = 0, "", 0
+        self.inside: Counter[str] = Counter()  # parts opened within what is skipped
         self.blocks = [Block(0, None)]
 
     def _cut(self) -> None:
@@ -78,7 +84,7 @@ class Blocks(HTMLParser):
         around = self.parts[-1][2]
         named = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
         names = NAME.findall(named)
-        if not self.foreign and FOREIGN_NAME.search(named):
+        if not self.foreign and (tag in FOREIGN_PARTS or FOREIGN_NAME.search(named)):
             self.foreign = len(self.parts)
         if tag in ARTICLE_PARTS and attrs.get("role") not in OTHER_ROLES:
             # Names like "has-sidebar" say little about an article, but a comment may be marked as one of its own.
@@ -88,17 +94,21 @@ class Blocks(HTMLParser):
         return False if tag == "header" and not around else around
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body":
+        if tag == "body" or self.skipped in CONTROLS and tag in BEHIND_CONTROLS:
             self.skipped = ""
         if self.skipped:
+            self.inside[tag] += tag in PARTS
             return
         if tag in SKIPPED:
             self.skipped = tag
+            self.inside.clear()
         elif tag == "a":
             self.links = 1
         elif tag not in INLINE:
             self.links = 0
-            if tag in PARTS:
+            if self.parts[-1][0] == "p":  # a paragraph ends where the next block begins
+                self.parts.pop()
+            if tag in PARTS or tag == "p" and self._article(tag, dict(attrs)) is False:
                 article = self._article(tag, dict(attrs))
                 marked = article is not self.parts[-1][2] or tag in ARTICLE_PARTS
                 self.count += marked
@@ -110,6 +120,10 @@ class Blocks(HTMLParser):
             self._cut()
 
     def handle_endtag(self, tag: str) -> None:
+        if self.skipped and tag != self.skipped and tag in {name for name, _, _ in self.parts[1:]}:
+            if not self.inside[tag]:  # the part around it ends, so it does too
+                self.skipped = ""
+            self.inside[tag] -= 1
         if self.skipped:
             self.skipped = "" if tag == self.skipped else self.skipped
         elif tag == "a":

@@ -40,6 +40,20 @@ NOTICES: dict[str, list[str]] = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Released under the GPL, version 2 or later.",
     ],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "Released under the LGPL, version 2.1 or later.",
+    ],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "Released under the AGPL, version 3 or later.",
+    ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ],
     "bsd": [
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
@@ -57,9 +71,30 @@ NOTICES: dict[str, list[str]] = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
     "public-domain": ["This work has been released into the public domain.", "Dedicated to the public domain under CC0 1.0."],
     "all-rights-reserved": ["All rights reserved.", "Copyright. All rights reserved. No part may be reproduced without permission."],
 }
+# Identifiers by which source files name their licence in one line.
+SPDX = {
+    "apache-2.0": ["Apache-2.0"], "mit": ["MIT"], "isc": ["ISC"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"], "mpl-2.0": ["MPL-2.0"],
+    "gpl": ["GPL-2.0", "GPL-3.0"], "lgpl": ["LGPL-2.1", "LGPL-3.0"], "agpl": ["AGPL-3.0"],
+}
+for _family, _identifiers in SPDX.items():
+    NOTICES[_family] += [f"SPDX-License-Identifier: {identifier}" for identifier in _identifiers]
+# Word pairs that deny a licence.
+DENIALS = [f"{no} {verb}" for no in ("not", "never") for verb in ("licensed", "released", "dedicated", "subject", "under", "in")]
 ORDINARY = "none"
 
 
@@ -144,9 +179,15 @@ def _stated(paragraphs: DataFrame, model: LicenceModel, similarity: float) -> Da
     """The ``paragraphs`` (with ``terms``) that state a licence."""
     likely = model.scored(paragraphs).where(F.col("certainty") >= model.certainty)
     notices = model.notices.groupBy("licence").agg(F.collect_list("notice").alias("notices"))
-    closest = F.array_max(F.transform("notices", lambda n: _held(n, F.col("terms"))))
-    return (likely.join(F.broadcast(notices), "licence").withColumn("similarity", closest)
-            .where(F.col("similarity") >= similarity).drop("notices", "terms"))
+    every = model.notices.agg(F.collect_list("notice").alias("every"))
+
+    def closest(among: str) -> Column:
+        return F.array_max(F.transform(among, lambda n: _held(n, F.col("terms"))))
+
+    # Another family's notice that fits better has the words that tell the two apart.
+    return (likely.where(~F.arrays_overlap("terms", F.array(*map(F.lit, DENIALS))))
+            .join(F.broadcast(notices), "licence").withColumn("similarity", closest("notices")).where(F.col("similarity") >= similarity)
+            .join(F.broadcast(every)).where(F.col("similarity") >= closest("every")).drop("notices", "every", "terms"))
 
 
 def _wrapped(texts: DataFrame, longest: int) -> DataFrame:

@@ -4,15 +4,19 @@ How many words may differ grows with the length of a line. An edit touches at
 most two of a line's pairs of neighbouring words, so of two lines that are
 ``k`` edits apart, the ``2 k + 1`` pairs that come first in any common order
 have one in common. Rare pairs come first here: few lines share them by
-chance. Lines that share one are compared word by word, first with the
-earliest of those that have the pair, then, if that one differs, with the rest.
+chance. Lines that share one are compared, first with the earliest of those
+that have the pair, then, as long as all differ, with more and more of the rest.
+
+Most lines that share a pair by chance differ in length or in their sketch, 64 bits
+of which a word flips one. An edit changes two bits at most, so only the words of
+lines with similar sketches have to be fetched and compared.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamgrid.llm.storage import stored
@@ -24,6 +28,7 @@ RANK_BIT = 44
 LAST_PAIR = 2**63 - 1  # stands behind all pairs, so lines of few different words have one in common as well
 CHARACTERS = 0xD7FF  # below the surrogates
 BROADCAST_ROWS = 1_000_000
+GROWTH = 8  # of the number of earlier lines that a line is compared with at once
 
 
 def _small(df: DataFrame, name: str) -> DataFrame:
@@ -41,73 +46,133 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("more_key"))
 
 
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
+def _bucket(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
-def _frequencies(lines: DataFrame) -> bytes:
+def _frequencies(lines: DataFrame) -> list[int]:
     """For each bucket of words, the logarithm of its count in a sixteenth of the lines."""
     words = lines.where("key % 16 = 0").select(F.explode(F.split("line", " ")).alias("word"))
-    ranks = bytearray(BUCKETS)
-    for bucket, count in words.groupBy(_bucket(F.col("word"))).count().collect():
+    ranks = [0] * BUCKETS
+    for bucket, count in words.groupBy(_bucket(F.xxhash64("word"))).count().collect():
         ranks[bucket] = min(127, int(4 * math.log2(count + 1)))
-    return bytes(ranks)
+    return ranks
 
 
-def _rare_pairs(words: Column, frequencies: bytes, words_per_edit: int) -> Column:
-    """The pairs of neighbouring words of which two alike lines share at least one."""
-    mask = (1 << HASH_BITS) - 1
+def _ranked(words: Column, frequencies: list[int]) -> Column:
+    """A number for each word, smaller for rare ones."""
+    # One constant array, made once for each task.
+    ranks = F.split(F.lit(",".join(str(rank << RANK_BIT) for rank in frequencies)), ",").cast("array<long>")
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return F.transform(hashes, lambda h: F.get(ranks, _bucket(h)).bitwiseOR(F.shiftrightunsigned(h, 64 - HASH_BITS)))
 
-    def ranked(word: Column) -> Column:
-        rank = F.ascii(F.substring(F.lit(frequencies), _bucket(word) + 1, F.lit(1)).cast("string")).cast("long")
-        return F.shiftleft(rank, RANK_BIT).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS))
 
-    values = F.transform(words, ranked)
-    pairs = F.zip_with(F.slice(values, F.lit(1), F.size(words) - 1), F.slice(values, F.lit(2), F.size(words)),
-                       lambda a, b: a + b + a.bitwiseAND(F.lit(mask)) * 2)
-    edits = F.floor(F.size(words) / words_per_edit).cast("int")
+def _rare_pairs(values: Column, words_per_edit: int) -> Column:
+    """The pairs of neighbouring words, given by their numbers, of which two alike lines share at least one."""
+    mask = F.lit((1 << HASH_BITS) - 1)
+    pairs = F.zip_with(F.slice(values, F.lit(1), F.size(values) - 1), F.slice(values, F.lit(2), F.size(values)),
+                       lambda a, b: a + b + a.bitwiseAND(mask) * 2)
+    edits = F.floor(F.size(values) / words_per_edit).cast("int")
     return F.slice(F.concat(F.sort_array(F.array_distinct(pairs)), F.array(F.lit(LAST_PAIR))), F.lit(1), 2 * edits + 1)
 
 
-def _as_characters(words: Column, known: Column) -> Column:
-    """A string with one character for each word, its place in ``known``."""
-    places = F.transform(words, lambda w: F.lpad(F.hex(F.array_position(known, w) % CHARACTERS + 1), 4, "0"))
+def _sketch(values: Column) -> Column:
+    """64 bits, of which each word flips the one that its number names."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(values, F.lit(0).cast("long"),
+                       lambda bits, value: bits.bitwiseXOR(F.call_function("shiftleft", one, value.bitwiseAND(F.lit(63)).cast("int"))))
+
+
+def _distinct_lines(lines: DataFrame, words_per_edit: int) -> DataFrame:
+    """Each line once: ``id``, key, ``first`` place and whether it is ``repeated``; with what finds lines like it if it is long enough."""
+    frequencies = _frequencies(lines)
+    words = F.split("line", " ")
+    numbered = lines.withColumn("values", F.when(F.size(words) >= words_per_edit, _ranked(words, frequencies)))
+    signed = numbered.select("place", *KEY, F.struct(F.size("values").alias("size"), _sketch(F.col("values")).alias("sketch"),
+                                                     _rare_pairs(F.col("values"), words_per_edit).alias("pairs")).alias("signs"))
+    once = signed.groupBy(*KEY).agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("signs").alias("signs"))
+    return stored(once.select(F.monotonically_increasing_id().alias("id"), *KEY, "first",
+                              (F.col("first") != F.col("last")).alias("repeated"), "signs.*"), "distinct-lines")
+
+
+def _codes(words: Column) -> Column:
+    """A number for each word. Few words share one."""
+    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(CHARACTERS)))
+
+
+def _as_characters(numbers: Column) -> Column:
+    """A string with one character for each of the numbers below ``CHARACTERS``."""
+    places = F.transform(numbers, lambda number: F.lpad(F.hex(number + 1), 4, "0"))
     return F.decode(F.unhex(F.array_join(places, "")), "UTF-16BE")
 
 
+def _texts(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """``id, words`` of the member lines, and ``characters`` that stand for the words."""
+    named = _small(members.select("id", *KEY).distinct(), "compared-lines")
+    # A line that occurs often is fetched once.
+    once = lines.select(*KEY, "line").join(named, KEY).groupBy("id").agg(F.first("line").alias("line"))
+    words = F.split("line", " ")
+    return stored(once.select("id", words.alias("words"), _as_characters(_codes(words)).alias("characters")), "line-texts")
+
+
 def _alike(pairs: DataFrame, texts: DataFrame, words_per_edit: int) -> DataFrame:
     """Each ``id`` of ``pairs`` that is few enough edits away from an ``earlier`` line."""
-    both = (pairs.distinct().join(texts.select("id", "words"), "id")
-            .join(texts.select(F.col("id").alias("earlier"), F.col("words").alias("other")), "earlier"))
+    pairs = stored(pairs.distinct(), "similar-lines")
+    ids = _small(pairs.select("id").union(pairs.select("earlier")).distinct(), "compared-lines")
+    texts = texts.join(ids, "id", "left_semi")
+    both = (pairs.join(texts, "id")
+            .join(texts.select(F.col("id").alias("earlier"), F.col("words").alias("other"), F.col("characters").alias("others")), "earlier"))
     edits = F.floor(F.least(F.size("words"), F.size("other")) / words_per_edit).cast("int")
-    close = both.where((F.size(F.array_except("words", "other")) <= edits) & (F.size(F.array_except("other", "words")) <= edits))
+    # Words that share a code can only make lines look closer. The distance is -1 beyond the bound.
+    close = both.withColumn("edits", edits).where(F.call_function("levenshtein", "characters", "others", "edits") >= 0)
+    known = F.array_union("words", "other")
+    clash = F.size(known) != F.size(F.array_union(_codes(F.col("words")), _codes(F.col("other"))))
     # Written, so that the union isn't made again for every word that is looked up in it.
-    close = stored(close.select("id", "words", "other", edits.alias("edits"), F.array_union("words", "other").alias("known")), "close-lines")
-    distance = F.levenshtein(_as_characters(F.col("words"), F.col("known")), _as_characters(F.col("other"), F.col("known")))
-    return close.where(distance <= F.col("edits")).select("id").distinct()
-
-
-def _near(lines: DataFrame, keys: DataFrame, frequencies: bytes, words_per_edit: int) -> DataFrame:
-    """Keys of the lines that resemble an earlier line without being equal to it."""
-    pairs = keys.where("pairs IS NOT NULL").select("key", F.explode("pairs").alias("pair"))
-    shared = _small(pairs.groupBy("pair").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-                    .where("low != high").select("pair"), "shared-pairs")
-    open_keys = _small(pairs.join(shared, "pair").select("key").distinct(), "open-lines")
-    texts = lines.join(open_keys, "key", "left_semi").groupBy(*KEY).agg(F.min("place").alias("first"), F.first("line").alias("line"))
-    texts = stored(texts.select(F.monotonically_increasing_id().alias("id"), *KEY, "first",
-                                F.split("line", " ").alias("words")), "line-texts")
-    members = stored(texts.select("id", "first", F.size("words").alias("size"),
-                                  F.explode(_rare_pairs(F.col("words"), frequencies, words_per_edit)).alias("pair"))
-                     .join(shared, "pair"), "pair-lines")
-    heads = members.groupBy("pair").agg(F.min(F.struct("first", "id")).alias("head"))
-    with_head = members.join(heads, "pair").where("id != head.id").select("id", F.col("head.id").alias("earlier"))
-    near = stored(_alike(with_head, texts, words_per_edit), "near-heads")
-    rest = members.join(near, "id", "left_anti").join(heads, "pair").where("id != head.id")
-    others = members.select("pair", F.col("id").alias("earlier"), F.col("first").alias("before"), F.col("size").alias("length"))
-    among = (rest.join(others, "pair").where((F.col("before") < F.col("first")) & (F.col("earlier") != F.col("head.id"))
-                                             & (F.abs(F.col("size") - F.col("length")) * words_per_edit <= F.least("size", "length")))
-             .select("id", "earlier"))
-    return near.unionByName(_alike(among, texts, words_per_edit)).join(texts, "id").select(*KEY)
+    close = stored(close.withColumn("clash", clash).select("id", "edits", *[
+        F.when(F.col("clash"), column).alias(name) for name, column in (("known", known), ("words", F.col("words")), ("other", F.col("other")))]), "close-lines")
+    exact = [_as_characters(F.transform(words, lambda w: F.array_position("known", w) % CHARACTERS)) for words in ("words", "other")]
+    return stored(close.where(F.col("known").isNull() | (F.levenshtein(*exact) <= F.col("edits"))).select("id").distinct(), "near-lines")
+
+
+def _members(distinct: DataFrame, words_per_edit: int) -> DataFrame:
+    """Lines by shared ``pair``, with their ``rank`` in order of first place; without those that no other one equals in length."""
+    same_pair = Window.partitionBy("pair")
+    shared = (distinct.where("pairs IS NOT NULL").select("id", F.explode("pairs").alias("pair"))
+              .withColumns({"low": F.min("id").over(same_pair), "high": F.max("id").over(same_pair)})
+              .where("low != high").select("pair", "id"))
+    by_size = same_pair.orderBy("size")
+    shorter, longer = F.lag("size").over(by_size), F.lead("size").over(by_size)
+    partner = ((F.col("size") - shorter <= F.floor(shorter / words_per_edit))
+               | (longer - F.col("size") <= F.floor(F.col("size") / words_per_edit)))
+    return stored(shared.join(distinct.select("id", *KEY, "first", "size", "sketch"), "id")
+                  .withColumn("partner", partner).where("partner").drop("partner")
+                  .withColumn("rank", F.row_number().over(same_pair.orderBy("first"))).drop("first"), "pair-lines")
+
+
+def _near(distinct: DataFrame, lines: DataFrame, words_per_edit: int) -> DataFrame:
+    """``id`` of the lines that resemble an earlier line without being equal to it.
+
+    A line is compared with the first that has the same pair, then with the next few, then with
+    more and more. So one of many lines that are all alike is soon found, and not compared with all.
+    """
+    members = _members(distinct, words_per_edit)
+    texts = _texts(lines, members)
+    members = members.drop(*KEY)
+    edits = F.floor(F.least("size", "length") / words_per_edit)
+    similar = ((F.abs(F.col("size") - F.col("length")) <= edits)
+               & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("bits"))) <= 2 * edits))
+    near, rest, low, high = distinct.select("id").limit(0), members, 1, 1
+    last = members.agg(F.max("rank")).first()[0] or 0
+    while low < last:
+        earlier = members.where(F.col("rank").between(low, high)).select(
+            "pair", F.col("id").alias("earlier"), F.col("rank").alias("before"), F.col("size").alias("length"), F.col("sketch").alias("bits"))
+        pairs = rest.join(earlier, "pair").where((F.col("before") < F.col("rank")) & similar)
+        found = _alike(pairs.select("id", "earlier"), texts, words_per_edit)
+        near = near.unionByName(found)
+        rest = stored(rest.where(F.col("rank") > high + 1).join(found, "id", "left_anti"), "open-lines")
+        last = rest.agg(F.max("rank")).first()[0] or 0
+        low, high = high + 1, high * GROWTH + 1
+    return near
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words_per_edit: int = 10) -> DataFrame:
@@ -124,25 +189,24 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     result.
     """
     lines = _lines(docs, doc_id, text)
-    words = F.split("line", " ")
-    frequencies = _frequencies(lines)
-    pairs = F.when(F.size(words) >= words_per_edit, _rare_pairs(words, frequencies, words_per_edit))
-    keys = stored(lines.select("place", *KEY, pairs.alias("pairs")), "lines")
-    near = _small(_near(lines, keys, frequencies, words_per_edit), "near-lines").withColumn("near", F.lit(True))
-    first = keys.groupBy(*KEY).agg(F.min("place").alias("first"))
-    judged = keys.select("place", *KEY).join(first, KEY).join(near, KEY, "left")
-    repeated = F.coalesce("near", F.lit(False)) | (F.col("place") != F.col("first"))
+    distinct = _distinct_lines(lines, words_per_edit)
+    near = _near(distinct, lines, words_per_edit).withColumn("near", F.lit(True))
+    # Lines that stay wherever they occur aren't needed any more.
+    again = _small(distinct.select("id", *KEY, "first", "repeated").join(near, "id", "left").where("near OR repeated")
+                   .select(*KEY, F.when(F.col("near").isNull(), F.col("first")).alias("stays")), "repeated-lines")
+    removed = lines.select("place", *KEY).join(again, KEY).where(~F.col("place").eqNullSafe(F.col("stays")))
     # Repeated rows name each place more than once.
-    found = (judged.groupBy(F.concat_ws(":", "place.print", F.col("place.doc_id").cast("string")).alias("__row"))
-             .agg(F.size(F.collect_set("place.line_no")).cast("long").alias("__lines"),
-                  F.collect_set(F.when(repeated, F.col("place.line_no"))).alias("__removed")))
+    found = _small(removed.groupBy(F.concat_ws(":", "place.print", F.col("place.doc_id").cast("string")).alias("__row"))
+                   .agg(F.collect_set("place.line_no").alias("__removed")), "removed-lines")
     split = F.split(F.col(text), "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "__removed")
     flags = F.array_sort(F.concat(F.transform(stay, lambda i: F.struct(i.alias("i"), F.lit(True).alias("stays"))),
                                   F.transform("__removed", lambda i: F.struct(i.alias("i"), F.lit(False).alias("stays")))))
     kept = F.array_join(F.zip_with(split, flags, lambda line, flag: F.when(flag["stays"], line)), "\n")
     row = F.concat_ws(":", F.xxhash64(F.col(text)), F.col(doc_id).cast("string"))
-    counts = {"n_lines": F.coalesce("__lines", F.lit(0)), "n_removed": F.coalesce(F.size("__removed"), F.lit(0)).cast("long")}
+    filled = F.size(F.filter(split, lambda line: F.trim(line) != ""))
+    counts = {"n_lines": F.when(F.col(text).isNull(), 0).otherwise(filled).cast("long"),
+              "n_removed": F.coalesce(F.size("__removed"), F.lit(0)).cast("long")}
     return (docs.drop(*counts).withColumn("__row", row).join(found, "__row", "left").withColumns(counts)
             .withColumn(text, F.when(F.col("n_removed") > 0, kept).otherwise(F.col(text)))
             .select(*(c for c in docs.columns if c not in counts), *counts))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from streamgrid.llm import repeated_lines
 from streamgrid.llm.benchmark_leaks import benchmark_leaks, drop_leaked, edit_distance_within
 from streamgrid.llm.chat import conversations, read_back, reply_paths
 from streamgrid.llm.exact_copies import drop_exact_copies, exact_copies
@@ -94,6 +95,21 @@ def test_repeated_lines_allow_more_edits_in_longer_lines(spark):
     assert strict.where("n_removed > 0").count() == 0
 
 
+def test_many_alike_lines_are_not_compared_with_each_other(spark, monkeypatch):
+    """Every other made-up line differs too much from the first one, but all of those resemble the second."""
+    base, compared, alike = sentence(21, 40).split(), [], repeated_lines._alike
+    rows = [(i, " ".join([*(["one", "two", "three", "four", "five"] if i % 2 else base[:5]), *base[5:39], f"last{i}"])) for i in range(60)]
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return alike(pairs, *rest)
+
+    monkeypatch.setattr(repeated_lines, "_alike", counted)
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r["doc_id"] for r in got.where("n_removed = 0").collect()) == [0, 1]
+    assert sum(compared) < 400
+
+
 def test_edit_distance_matches_the_plain_table():
     draw = random.Random(3)
     for _ in range(200):

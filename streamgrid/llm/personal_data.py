@@ -54,6 +54,7 @@ CUES = {
     "phone": r"phone|\btel|call|mobile|fax|anruf|appel|llam",
 }
 CONTEXT = 40  # characters before a span
+TASK_ROWS = 50_000  # proposals that one task learns from
 FEATURES = ["kind_number", "digits", "letters", "others", "groups", "longest_group", "sum_holds", "small_parts", "cued"]
 
 
@@ -155,17 +156,17 @@ class SpanModel:
         return self.trees.transform(rows).withColumn("score", vector_to_array("probability")[1])
 
 
-def train(proposals: DataFrame, sample: int = 20_000, precision: float = 0.95, trees: int = 10) -> SpanModel | None:
-    """Fit the trees on at most ``sample`` proposals, and set the limits on a quarter of these that the trees don't see.
+def train(proposals: DataFrame, precision: float = 0.95, trees: int = 10) -> SpanModel | None:
+    """Fit the trees on three quarters of all proposals, and set the limits on the quarter that the trees don't see.
 
     A kind's limit is the lowest score above which at least ``precision`` of its
     held-out proposals are confirmed. None if the proposals are all confirmed or
     all not.
     """
     draw = F.xxhash64("row", "kind", "start")
-    rows = stored(proposals.orderBy(draw, "row", "kind", "start").limit(sample)
+    rows = stored(proposals.orderBy(draw, "row", "kind", "start")
                   .withColumns({"label": F.col("confirmed").cast("double"), "held_out": F.pmod(draw, F.lit(4)) == 0})
-                  .coalesce(1), "proposals")
+                  .coalesce(1 + proposals.count() // TASK_ROWS), "proposals")
     learnt = rows.where("NOT held_out")
     if learnt.select("label").distinct().count() < 2:
         return None

@@ -8,11 +8,13 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamgrid.llm import lexical_search
 from streamgrid.llm.language import identify, keep_known_languages, train
 from streamgrid.llm.lexical_search import best_documents
-from streamgrid.llm.personal_data import KINDS, personal_data
+from streamgrid.llm.personal_data import FEATURES, KINDS, personal_data
+from streamgrid.llm.personal_data import train as train_spans
 from streamgrid.llm.repeated_lines import drop_repeated_lines
 from streamgrid.llm.spelling import corpus_words, spelling_variants
 
@@ -132,6 +134,18 @@ def test_trees_add_what_strict_patterns_miss(spark):
     assert spans[0] == [("card", 7, True)] and spans[1] == []
 
 
+def test_trees_and_limits_come_from_all_proposals(spark):
+    """The made-up addresses come last in the order in which proposals are drawn, behind 21,000 cards."""
+    features = [F.lit(1.0).alias(name) for name in FEATURES if name != "digits"]
+    rows = spark.range(100_000).select(F.col("id").alias("row"), F.lit(0).alias("start"), (F.col("id") % 2 == 0).alias("confirmed"),
+                                       (F.col("id") % 2).cast("double").alias("digits"), *features)
+    draw = F.xxhash64("row", "kind", "start")
+    cards = rows.where("row < 42000").withColumn("kind", F.lit("card")).where(draw < 0)
+    addresses = rows.withColumn("kind", F.lit("ip")).where(draw > 2**63 - 2**58)
+    assert cards.count() > 20_000
+    assert set(train_spans(cards.union(addresses), trees=1).limits) == {"card", "ip"}
+
+
 def test_languages_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "", None), (3, None, None)], "doc_id long, text string, lang string")
     for rows in (docs, docs.limit(0)):

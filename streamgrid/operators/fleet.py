@@ -2,7 +2,9 @@
 
 One taxi id can hold a large share of all events. Its rows are therefore cut
 into periods before they are put in order, and a small table with a row or two per taxi and
-period carries what follows from one period to the one before.
+period carries what follows from one period to the one before. What follows a row is
+read with the latest row first, as a frame that grows costs one step for each row, and
+one that shrinks is made again for each.
 """
 
 from __future__ import annotations
@@ -52,11 +54,11 @@ def hourly_activity(rides: DataFrame) -> DataFrame:
 
 def _with_other(pickups: DataFrame, keys: list[str]) -> DataFrame:
     """Pickups with ``other``, the first later one (``at, ride_id``) of another ride."""
-    order = Window.partitionBy(*keys).orderBy("at", "ride_id")
-    changes = F.lag("ride_id").over(order) != F.col("ride_id")
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("at"), F.desc("ride_id"))
+    changes = F.lead("ride_id").over(latest_first) != F.col("ride_id")
     # Where a run of pickups of one ride ends, the next run has the other ride.
     return (pickups.withColumn("_changed", F.when(changes, F.struct("at", "ride_id")))
-            .withColumn("other", F.min("_changed").over(order.rowsBetween(1, Window.unboundedFollowing))).drop("_changed"))
+            .withColumn("other", F.min("_changed").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))).drop("_changed"))
 
 
 def next_pickups(drop_offs: DataFrame, pickups: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
@@ -75,11 +77,11 @@ def next_pickups(drop_offs: DataFrame, pickups: DataFrame, period_seconds: int =
     rows = (drop_offs.withColumns({"period": period, "is_pickup": F.lit(False)})
             .unionByName(_with_other(pickups, keys).withColumn("is_pickup", F.lit(True)), allowMissingColumns=True))
     marks = rows.select(*keys).distinct()
-    later = Window.partitionBy("taxi_id").orderBy("period").rangeBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("taxi_id").orderBy(F.desc("period")).rangeBetween(Window.unboundedPreceding, -1)
     following = (marks.unionByName(_with_other(first, ["taxi_id"]), allowMissingColumns=True)
                  .withColumn("later", F.min(F.when(F.col("at").isNotNull(), F.struct("at", "ride_id", "other"))).over(later))
                  .where("at IS NULL").select(*keys, "later"))
-    here = Window.partitionBy(*keys).orderBy("at", "is_pickup").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    here = Window.partitionBy(*keys).orderBy(F.desc("at"), F.desc("is_pickup")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     candidates = F.array(F.struct("here.at", "here.ride_id"), "here.other", F.struct("later.at", "later.ride_id"), "later.other")
     other_rides = F.filter(candidates, lambda c: c.ride_id != F.col("ride_id"))
     return (rows.withColumn("here", F.min(F.when(F.col("is_pickup"), F.struct("at", "ride_id", "other"))).over(here))

@@ -43,6 +43,14 @@ def test_next_pickup_is_of_another_ride_in_any_period(spark):
     assert rows(got.select("taxi_id", "ride_id", "at", "next_us")) == sorted(expected, key=str)
 
 
+def test_a_busy_taxi_takes_one_step_for_each_row(spark, capsys):
+    """A frame that ends with its partition would be made again for each row."""
+    pickups = spark.range(10).selectExpr("1L AS taxi_id", "id AS ride_id", "id AS at")
+    fleet.next_pickups(pickups, pickups).explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding$()" in plan and "unboundedfollowing$()" not in plan
+
+
 def test_minutes_are_divided_over_hours(spark):
     def end(ride_id, minutes, arrival=0):
         return (ride_id, 5, None, False, T0, T0 + dt.timedelta(minutes=minutes), 0.0, 0.0, 0.0, 0.0, 1,

@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000  # of text hashed at once; each byte takes many in memory
 WHITE_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -198,3 +198,11 @@ def test_late_lines_still_count(spark):
     sp.word_count_stream(spark, src.folder, out, ck, max_files_per_trigger=1)
     got = sorted((r["window_start"], r["word"], r["cnt"]) for r in sp.read_word_counts(spark, out).collect())
     assert [(w, c) for _, w, c in got] == [("a", 1), ("a", 2), ("b", 1)]
+
+
+def test_repeated_batch_without_rows_replaces_the_first_attempt(spark, tmp_path):
+    path, rows = str(tmp_path / "out"), spark.range(3)
+    runner.write_batch(rows.union(rows), path, 0)
+    runner.write_batch(rows, path, 1)
+    runner.write_batch(rows.limit(0), path, 0)
+    assert sorted(r["id"] for r in runner.read_batches(spark, path, rows.schema).collect()) == [0, 1, 2]

@@ -154,6 +154,7 @@ def nearest_taxi_stream(spark: SparkSession, rides_source: str, lines_source: st
         pairs = proximity.near_pairs(new_ends, old_queries.unionByName(new_queries), "ingest_time", reports=reported)
         if not new_queries.isEmpty():
             pairs = pairs.unionByName(proximity.near_pairs(old_ends, new_queries, "ingest_time"))
+        pairs.persist()
         lows = record_lows(pairs.withColumn("is_new", F.lit(True)).unionByName(
             reported.withColumn("is_new", F.lit(False))), ["query_id"], "km", order, time_bucket("ingest_time"))
         found = lows.where("is_new").select(*PAIR_OUT.names).persist()
@@ -162,8 +163,8 @@ def nearest_taxi_stream(spark: SparkSession, rides_source: str, lines_source: st
         if table is not None:
             known = reported.unionByName(found).join(found.select("query_id").distinct(), "query_id", "left_semi")
             table.upsert(proximity.nearest_final(known, "ingest_time"), batch_id)
-        found.unpersist()
-        batch.unpersist()
+        for rows in (found, pairs, batch):
+            rows.unpersist()
 
     arrivals = _arrivals(spark, rides_source, lines_source, max_files_per_trigger)
     return runner.start(arrivals.writeStream.foreachBatch(write), checkpoint, trigger)

@@ -63,13 +63,14 @@ def travel_time_stream(spark: SparkSession, source: str, output_path: str, check
             before = sums.read(session, batch_id).where(F.col("bucket") < bucket)
             known = events.read(session, bucket * bucket_seconds * 1_000_000, batch_id).withColumn("is_new", F.lit(False))
             predictions = tt.online_predictions(known.unionByName(new.withColumn("is_new", F.lit(True))), "ingest_time",
-                                                bucket_seconds, before, keep=("is_new",))
+                                                bucket_seconds, before, keep=("is_new",)).persist()
             samples = new.where("NOT is_start AND minutes IS NOT NULL")
             since = samples.groupBy(*tt.GROUP).agg(F.min("ingest_time").alias("since"))
             corrected = (predictions.where("NOT is_new").join(since, tt.GROUP).where("ingest_time >= since")
                          .drop("since").distinct())
             runner.write_batch(predictions.where("is_new").unionByName(corrected).withColumn("corrects", ~F.col("is_new"))
                                .select(*PREDICTION_OUT.names), output_path, batch_id)
+            predictions.unpersist()
         sums.write(tt.sample_sums(new, "ingest_time", bucket_seconds), batch_id)
         events.write(new, batch_id)
         new.unpersist()

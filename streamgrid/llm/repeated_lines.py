@@ -25,7 +25,7 @@ KEY = ["key", "more_key"]  # together 128 bits
 BUCKETS = 1 << 16  # of words, to tell frequent from rare ones
 HASH_BITS = 40  # of a word; its frequency takes the bits from RANK_BIT on
 RANK_BIT = 44
-LAST_PAIR = 2**63 - 1  # stands behind all pairs, so lines of few different words have one in common as well
+LAST_PAIR = 2**63 - 1  # stands behind all pairs
 CHARACTERS = 0xD7FF  # below the surrogates
 BROADCAST_ROWS = 1_000_000
 GROWTH = 8  # of the number of earlier lines that a line is compared with at once
@@ -63,17 +63,22 @@ def _ranked(words: Column, frequencies: list[int]) -> Column:
     """A number for each word, smaller for rare ones."""
     # One constant array, made once for each task.
     ranks = F.split(F.lit(",".join(str(rank << RANK_BIT) for rank in frequencies)), ",").cast("array<long>")
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return F.transform(hashes, lambda h: F.get(ranks, _bucket(h)).bitwiseOR(F.shiftrightunsigned(h, 64 - HASH_BITS)))
+    return F.transform(words, lambda word: F.coalesce(F.get(ranks, _bucket(F.xxhash64(word))), F.lit(0)).bitwiseOR(
+        F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS)))
 
 
 def _rare_pairs(values: Column, words_per_edit: int) -> Column:
     """The pairs of neighbouring words, given by their numbers, of which two alike lines share at least one."""
     mask = F.lit((1 << HASH_BITS) - 1)
-    pairs = F.zip_with(F.slice(values, F.lit(1), F.size(values) - 1), F.slice(values, F.lit(2), F.size(values)),
-                       lambda a, b: a + b + a.bitwiseAND(mask) * 2)
+    # The last word has no neighbour. Without nulls, Spark sorts plain numbers.
+    pairs = F.zip_with(values, F.slice(values, F.lit(2), F.size(values)),
+                       lambda a, b: F.coalesce(a + b + a.bitwiseAND(mask) * 2, F.lit(LAST_PAIR)))
     edits = F.floor(F.size(values) / words_per_edit).cast("int")
-    return F.slice(F.concat(F.sort_array(F.array_distinct(pairs)), F.array(F.lit(LAST_PAIR))), F.lit(1), 2 * edits + 1)
+    ordered = F.sort_array(F.array_distinct(pairs))
+    # If at most every fourth word is edited, some pair stays, however often a line repeats its words.
+    # With more edits, alike lines may have only the last pair in common.
+    known = F.size(ordered) - (1 if words_per_edit >= 4 else 0)
+    return F.slice(ordered, F.lit(1), F.least(2 * edits + 1, known))
 
 
 def _sketch(values: Column) -> Column:
@@ -95,24 +100,19 @@ def _distinct_lines(lines: DataFrame, words_per_edit: int) -> DataFrame:
                               (F.col("first") != F.col("last")).alias("repeated"), "signs.*"), "distinct-lines")
 
 
-def _codes(words: Column) -> Column:
-    """A number for each word. Few words share one."""
-    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(CHARACTERS)))
-
-
 def _as_characters(numbers: Column) -> Column:
-    """A string with one character for each of the numbers below ``CHARACTERS``."""
-    places = F.transform(numbers, lambda number: F.lpad(F.hex(number + 1), 4, "0"))
-    return F.decode(F.unhex(F.array_join(places, "")), "UTF-16BE")
+    """A string with one character for each of the numbers, the same for numbers that differ by a multiple of ``CHARACTERS``."""
+    alphabet = F.split(F.lit("".join(map(chr, range(1, CHARACTERS + 1)))), "")
+    return F.array_join(F.transform(numbers, lambda number: F.get(alphabet, F.pmod(number, F.lit(CHARACTERS)).cast("int"))), "")
 
 
 def _texts(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """``id, words`` of the member lines, and ``characters`` that stand for the words."""
+    """``id, line`` of the member lines, and ``characters`` that stand for the words. Few words share one."""
     named = _small(members.select("id", *KEY).distinct(), "compared-lines")
     # A line that occurs often is fetched once.
     once = lines.select(*KEY, "line").join(named, KEY).groupBy("id").agg(F.first("line").alias("line"))
-    words = F.split("line", " ")
-    return stored(once.select("id", words.alias("words"), _as_characters(_codes(words)).alias("characters")), "line-texts")
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    return stored(once.select("id", "line", _as_characters(hashes).alias("characters")), "line-texts")
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, words_per_edit: int) -> DataFrame:
@@ -121,31 +121,30 @@ def _alike(pairs: DataFrame, texts: DataFrame, words_per_edit: int) -> DataFrame
     ids = _small(pairs.select("id").union(pairs.select("earlier")).distinct(), "compared-lines")
     texts = texts.join(ids, "id", "left_semi")
     both = (pairs.join(texts, "id")
-            .join(texts.select(F.col("id").alias("earlier"), F.col("words").alias("other"), F.col("characters").alias("others")), "earlier"))
-    edits = F.floor(F.least(F.size("words"), F.size("other")) / words_per_edit).cast("int")
-    # Words that share a code can only make lines look closer. The distance is -1 beyond the bound.
+            .join(texts.select(F.col("id").alias("earlier"), F.col("line").alias("other"), F.col("characters").alias("others")), "earlier"))
+    edits = F.floor(F.least(F.length("characters"), F.length("others")) / words_per_edit).cast("int")
+    # Words that share a character can only make lines look closer. The distance is -1 beyond the bound.
     close = both.withColumn("edits", edits).where(F.call_function("levenshtein", "characters", "others", "edits") >= 0)
-    known = F.array_union("words", "other")
-    clash = F.size(known) != F.size(F.array_union(_codes(F.col("words")), _codes(F.col("other"))))
+    words, other = F.split("line", " "), F.split("other", " ")
+    known = F.array_union(words, other)
+    clash = F.size(known) != F.size(F.array_distinct(F.split(F.concat("characters", "others"), "")))
     # Written, so that the union isn't made again for every word that is looked up in it.
     close = stored(close.withColumn("clash", clash).select("id", "edits", *[
-        F.when(F.col("clash"), column).alias(name) for name, column in (("known", known), ("words", F.col("words")), ("other", F.col("other")))]), "close-lines")
-    exact = [_as_characters(F.transform(words, lambda w: F.array_position("known", w) % CHARACTERS)) for words in ("words", "other")]
+        F.when(F.col("clash"), column).alias(name) for name, column in (("known", known), ("words", words), ("other", other))]), "close-lines")
+    exact = [_as_characters(F.transform(words, lambda w: F.array_position("known", w))) for words in ("words", "other")]
     return stored(close.where(F.col("known").isNull() | (F.levenshtein(*exact) <= F.col("edits"))).select("id").distinct(), "near-lines")
 
 
 def _members(distinct: DataFrame, words_per_edit: int) -> DataFrame:
     """Lines by shared ``pair``, with their ``rank`` in order of first place; without those that no other one equals in length."""
     same_pair = Window.partitionBy("pair")
-    shared = (distinct.where("pairs IS NOT NULL").select("id", F.explode("pairs").alias("pair"))
-              .withColumns({"low": F.min("id").over(same_pair), "high": F.max("id").over(same_pair)})
-              .where("low != high").select("pair", "id"))
     by_size = same_pair.orderBy("size")
     shorter, longer = F.lag("size").over(by_size), F.lead("size").over(by_size)
     partner = ((F.col("size") - shorter <= F.floor(shorter / words_per_edit))
                | (longer - F.col("size") <= F.floor(F.col("size") / words_per_edit)))
+    shared = (distinct.where("pairs IS NOT NULL").select("id", "size", F.explode("pairs").alias("pair"))
+              .withColumn("partner", partner).where("partner").select("pair", "id"))
     return stored(shared.join(distinct.select("id", *KEY, "first", "size", "sketch"), "id")
-                  .withColumn("partner", partner).where("partner").drop("partner")
                   .withColumn("rank", F.row_number().over(same_pair.orderBy("first"))).drop("first"), "pair-lines")
 
 

@@ -110,6 +110,14 @@ def test_many_alike_lines_are_not_compared_with_each_other(spark, monkeypatch):
     assert sum(compared) < 400
 
 
+def test_lines_of_few_different_words_are_compared_only_if_they_share_some(spark):
+    rows = [(i, " ".join([f"left{i % 29}", f"right{i % 29}"] * 10 + [f"end{i}"] * (i > 28))) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    distinct = repeated_lines._distinct_lines(repeated_lines._lines(docs, "doc_id", "text"), 10)
+    assert {r["first"]["doc_id"] for r in distinct.join(repeated_lines._members(distinct, 10), "id").select(distinct["first"]).collect()} == {0, 29}
+    assert [r["doc_id"] for r in drop_repeated_lines(docs).where("n_removed > 0").collect()] == [29]
+
+
 def test_edit_distance_matches_the_plain_table():
     draw = random.Random(3)
     for _ in range(200):

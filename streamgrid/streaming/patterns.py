@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,7 @@ from streamgrid.sources.text_files import read_text_stream
 from streamgrid.streaming import runner
 from streamgrid.streaming.state import StateTable
 
+COUNTS_PER_TASK = 250_000
 WORD_COUNT_OUT = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),
@@ -67,8 +70,13 @@ def word_count_text_folder(spark: SparkSession, folder: str, output_path: str, c
 
 def read_word_counts(spark: SparkSession, output_path: str) -> DataFrame:
     """The counts of all micro-batches so far, one row per window and word."""
-    return (runner.read_batches(spark, output_path, WORD_COUNT_OUT)
-            .groupBy("window_start", "window_end", "word").agg(F.sum("cnt").alias("cnt")))
+    keys = ["window_start", "window_end", "word"]
+    counts = runner.read_batches(spark, output_path, WORD_COUNT_OUT)
+    # With a fixed number of tasks, the memory of each would grow with the table.
+    tasks = math.ceil(counts.count() / COUNTS_PER_TASK)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        counts = counts.repartition(tasks, *keys)
+    return counts.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
 
 
 def keyed_totals_update_stream(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,

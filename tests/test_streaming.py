@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamgrid import schemas
 from streamgrid.operators import patterns, proximity
@@ -206,3 +207,15 @@ def test_repeated_batch_without_rows_replaces_the_first_attempt(spark, tmp_path)
     runner.write_batch(rows, path, 1)
     runner.write_batch(rows.limit(0), path, 0)
     assert sorted(r["id"] for r in runner.read_batches(spark, path, rows.schema).collect()) == [0, 1, 2]
+
+
+def test_word_counts_of_a_large_table_are_added_up_in_more_tasks(spark, monkeypatch):
+    """A task that adds up counts gets about as many of them however many there are."""
+    out, end = scratch("out") + "/t", T0 + dt.timedelta(seconds=5)
+    for batch_id in range(2):
+        rows = [(T0, end, f"w{i}", i + batch_id) for i in range(600)]
+        runner.write_batch(spark.createDataFrame(rows, sp.WORD_COUNT_OUT), out, batch_id)
+    monkeypatch.setattr(sp, "COUNTS_PER_TASK", 20)
+    got = sp.read_word_counts(spark, out).withColumn("task", F.spark_partition_id()).collect()
+    assert {r["word"]: r["cnt"] for r in got} == {f"w{i}": 2 * i + 1 for i in range(600)}
+    assert len({r["task"] for r in got}) > 50

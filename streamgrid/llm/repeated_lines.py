@@ -8,8 +8,10 @@ chance. Lines that share one are compared, first with the earliest of those
 that have the pair, then, as long as all differ, with more and more of the rest.
 
 Most lines that share a pair by chance differ in length or in their sketch, 64 bits
-of which a word flips one. An edit changes two bits at most, so only the words of
-lines with similar sketches have to be fetched and compared.
+of which a word flips one. An edit changes two bits at most. Sketches of long lines, and of
+those that repeat their words, are alike by chance. So the lines that are left are
+told apart by how many of their words fall into each of a few classes, before the words
+themselves are fetched and compared.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ RANK_BIT = 44
 LAST_PAIR = 2**63 - 1  # stands behind all pairs
 CHARACTERS = 0xD7FF  # below the surrogates
 BROADCAST_ROWS = 1_000_000
+WORD_CLASSES = 32  # each has an ASCII character from @ on
 GROWTH = 8  # of the number of earlier lines that a line is compared with at once
 
 
@@ -107,19 +110,41 @@ def _as_characters(numbers: Column) -> Column:
 
 
 def _texts(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """``id, line`` of the member lines, and ``characters`` that stand for the words. Few words share one."""
+    """``id, line`` of the member lines, ``characters`` that stand for the words, and the ``sizes`` of their classes of words.
+
+    Few words share a character.
+    """
     named = _small(members.select("id", *KEY).distinct(), "compared-lines")
     # A line that occurs often is fetched once.
     once = lines.select(*KEY, "line").join(named, KEY).groupBy("id").agg(F.first("line").alias("line"))
-    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
-    return stored(once.select("id", "line", _as_characters(hashes).alias("characters")), "line-texts")
+    hashed = once.withColumn("hashes", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    classes = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(WORD_CLASSES)) + ord("@"))), "")
+    spelt = hashed.select("id", "line", _as_characters(F.col("hashes")).alias("characters"), classes.alias("classes"))
+    others = [F.length(F.replace("classes", F.lit(chr(ord("@") + i)), F.lit(""))) for i in range(WORD_CLASSES)]
+    sizes = F.array(*[F.least(F.length("classes") - other, F.lit(2**15 - 1)).cast("short") for other in others])
+    return stored(spelt.select("id", "line", "characters", F.length("classes").alias("size"), sizes.alias("sizes")), "line-texts")
+
+
+def _named_in(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` that ``pairs`` name."""
+    ids = _small(pairs.select("id").union(pairs.select("earlier")).distinct(), "compared-lines")
+    return texts.join(ids, "id", "left_semi")
+
+
+def _of_similar_words(pairs: DataFrame, texts: DataFrame, words_per_edit: int) -> DataFrame:
+    """``pairs`` without those whose lines differ in more words than edits can explain."""
+    pairs = stored(pairs.distinct(), "similar-lines")
+    sizes = _named_in(pairs, texts.select("id", "size", "sizes"))
+    both = pairs.join(sizes, "id").join(sizes.select(F.col("id").alias("earlier"), F.col("size").alias("length"), F.col("sizes").alias("others")), "earlier")
+    apart = F.aggregate(F.zip_with("sizes", "others", lambda a, b: F.abs(a.cast("int") - b)), F.lit(0), lambda total, n: total + n)
+    # An edit takes a word from one class and adds one to another at most.
+    return both.where(apart <= 2 * F.floor(F.least("size", "length") / words_per_edit)).select("id", "earlier")
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, words_per_edit: int) -> DataFrame:
     """Each ``id`` of ``pairs`` that is few enough edits away from an ``earlier`` line."""
-    pairs = stored(pairs.distinct(), "similar-lines")
-    ids = _small(pairs.select("id").union(pairs.select("earlier")).distinct(), "compared-lines")
-    texts = texts.join(ids, "id", "left_semi")
+    pairs = stored(_of_similar_words(pairs, texts, words_per_edit), "compared-pairs")
+    texts = _named_in(pairs, texts.select("id", "line", "characters"))
     both = (pairs.join(texts, "id")
             .join(texts.select(F.col("id").alias("earlier"), F.col("line").alias("other"), F.col("characters").alias("others")), "earlier"))
     edits = F.floor(F.least(F.length("characters"), F.length("others")) / words_per_edit).cast("int")

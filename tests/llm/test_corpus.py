@@ -118,6 +118,18 @@ def test_lines_of_few_different_words_are_compared_only_if_they_share_some(spark
     assert [r["doc_id"] for r in drop_repeated_lines(docs).where("n_removed > 0").collect()] == [29]
 
 
+def test_lines_of_other_repeated_words_are_told_apart_before_their_texts_are_fetched(spark):
+    """Repeated an even number of times, the words of these made-up lines leave no trace in a sketch."""
+    rows = [(i, " ".join([f"word{i}"] * 20 + ["one", "pair"])) for i in range(6)] + [(6, " ".join(["word0"] * 18 + ["one", "pair"]))]
+    lines = repeated_lines._lines(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    distinct = repeated_lines._distinct_lines(lines, 10)
+    assert distinct.select("sketch").distinct().count() == 1
+    texts = repeated_lines._texts(lines, distinct)
+    ids = {r["id"]: r["first"]["doc_id"] for r in distinct.collect()}
+    pairs = spark.createDataFrame([(a, b) for a in ids for b in ids if ids[a] > ids[b]], "id long, earlier long")
+    assert [(ids[r["id"]], ids[r["earlier"]]) for r in repeated_lines._of_similar_words(pairs, texts, 10).collect()] == [(6, 0)]
+
+
 def test_edit_distance_matches_the_plain_table():
     draw = random.Random(3)
     for _ in range(200):

@@ -80,6 +80,14 @@ def test_few_pairs_are_compared(spark, sf01):
     assert proximity.near_pairs(ends, queries, "end_time").count() < every / 20
 
 
+def test_later_drop_offs_form_pairs_only_if_they_are_closer(spark):
+    """All of these made-up drop-offs but the last lie in one small area, none closer than the first."""
+    ends = [(i, 1, T0 + dt.timedelta(hours=i), -73.98 + i / 1e6, 40.75) for i in range(50)] + [(50, 1, T0 + dt.timedelta(hours=50), -73.981, 40.75)]
+    ends = spark.createDataFrame(ends, "ride_id long, taxi_id long, end_time timestamp, end_lon float, end_lat float")
+    queries = spark.createDataFrame([(1, T0, -73.9812, 40.75)], "query_id long, registered_at timestamp, lon float, lat float")
+    assert sorted(r["ride_id"] for r in proximity.near_pairs(ends, queries, "end_time").collect()) == [0, 50]
+
+
 def test_corrections_complete_an_index_of_on_time_counts(spark, sf01):
     """The index first holds what a live job counted on time; then corrections are replaced or added."""
     rides = table_path(sf01, "ride_events")
